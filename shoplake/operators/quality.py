@@ -113,35 +113,51 @@ QUALITY_LAYERS = ("source", "bronze", "silver", "gold", "reporting")
 REPORT_SCHEMA = "layer string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
 
 
+def _column_failures(df: DataFrame, column: str, rules: list[Rule]) -> DataFrame:
+    """Failure counts of every rule on one column, as rows.
+
+    A column with a uniqueness rule is grouped once by its values (partial
+    aggregation, one shuffle); its NULL count and values outside an accepted
+    list are read off the same grouped rows. Other columns need no shuffle.
+    """
+    c = F.col(column)
+    grouped_by_value = any(r.check == "unique" for r in rules)
+
+    def accepted(vals):
+        outside = c.isNotNull() & ~c.isin(*vals)
+        if grouped_by_value:
+            return F.count(F.when(outside, F.lit(1)))
+        return F.count_distinct(F.when(outside, c))
+
+    if grouped_by_value:
+        grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        measures = {
+            "unique": F.count(F.when(c.isNotNull() & (F.col("_n") > 1), F.lit(1))),
+            "not_null": F.coalesce(F.sum(F.when(c.isNull(), F.col("_n"))), F.lit(0)),
+        }
+        source = grouped
+    else:
+        measures = {"not_null": F.count(F.when(c.isNull(), F.lit(1)))}
+        source = df
+    aggs = []
+    for i, r in enumerate(rules):
+        m = accepted(r.values) if r.check == "accepted_values" else measures[r.check]
+        aggs.append(m.cast("bigint").alias(f"f{i}"))
+    row = source.agg(*aggs)
+    stack = F.explode(F.array(*[
+        F.struct(F.lit(r.column).alias("column_name"), F.lit(r.check).alias("check_name"),
+                 F.col(f"f{i}").alias("failures"))
+        for i, r in enumerate(rules)
+    ])).alias("s")
+    return row.select(stack).select("s.*")
+
+
 def _table_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Failure counts of all rules on one table, as rows, in one plan."""
-    parts = []
-    simple = [r for r in rules if r.check in ("not_null", "accepted_values")]
-    if simple:
-        aggs = []
-        for i, r in enumerate(simple):
-            c = F.col(r.column)
-            if r.check == "not_null":
-                aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"f{i}"))
-            else:
-                aggs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(*r.values), c)).alias(f"f{i}"))
-        row = df.agg(*aggs)
-        stack = F.explode(F.array(*[
-            F.struct(F.lit(r.column).alias("column_name"), F.lit(r.check).alias("check_name"),
-                     F.col(f"f{i}").cast("bigint").alias("failures"))
-            for i, r in enumerate(simple)
-        ])).alias("s")
-        parts.append(row.select(stack).select("s.*"))
+    by_column: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.check == "unique":
-            dup = (
-                df.where(F.col(r.column).isNotNull()).groupBy(r.column)
-                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-                .select(F.lit(r.column).alias("column_name"), F.lit("unique").alias("check_name"), "failures")
-            )
-            parts.append(dup)
-    return reduce(DataFrame.unionByName, parts)
+        by_column.setdefault(r.column, []).append(r)
+    return reduce(DataFrame.unionByName, [_column_failures(df, c, rs) for c, rs in by_column.items()])
 
 
 def quality_report(tables: dict[str, DataFrame], rules=RULES, layer: str | None = None) -> DataFrame:

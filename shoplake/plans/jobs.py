@@ -149,7 +149,7 @@ def refresh_resume_after_stop(spark, source_dir, target: str = DEFAULT_TARGET):
 
 def _report_frames(spark, source_dir, target):
     root = warehouse_root(spark)
-    refresh.refresh_layers(spark, source_dir, root, target=target, gate=False, only_stale=True)
+    refresh.refresh_layers(spark, source_dir, root, target=target, gate=False, only_stale=True, check=False)
     wh = Warehouse(spark, root, target)
     frames = LayerFrames(spark, source_dir, wh, target)
     tables = {s: frames.source(s) for s in refresh.SOURCES}
@@ -348,7 +348,7 @@ def normalize_event_times(spark, source_dir):
 
 
 def normalize_event_times_strict(spark, source_dir):
-    return events.normalize_event_times(_events(spark, source_dir), strict=True)
+    return events.normalize_event_times_strict(_events(spark, source_dir))
 
 
 def event_surrogate_keys(spark, source_dir):

@@ -50,13 +50,14 @@ def _passed_by_table(rows) -> dict[str, bool]:
 
 
 def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYERS, target: str = "prod",
-                   gate: bool = True, only_stale: bool = False) -> list[tuple]:
+                   gate: bool = True, only_stale: bool = False, check: bool = True) -> list[tuple]:
     """Rebuild the given layers in order; returns (layer, table_name, row_count, passed) rows.
 
     After each checked layer (all but bronze) its assertions run; with ``gate`` a
     failure stops the run before the next layer, leaving the failing layer
     published and later layers as they were. With ``only_stale`` a table whose
-    stored inputs are unchanged since it was written is kept as it is.
+    stored inputs are unchanged since it was written is kept as it is. With
+    ``check`` false nothing is checked (``passed`` is NULL) and nothing stops.
     """
     for layer in layers:
         if layer not in LAYERS:
@@ -75,7 +76,7 @@ def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYER
                 continue
             info = wh.write(frames.build(spec.name), spec.name, ns, inputs=stamps)
             written.append((spec.name, info["rows"], True))
-        if layer == "bronze":
+        if layer == "bronze" or not check:
             results += [(layer, n, rows, None) for n, rows, _ in written]
             continue
         report = check_layer(wh, frames, layer)

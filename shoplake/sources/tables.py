@@ -132,6 +132,9 @@ class Warehouse:
                 return info
         return None
 
+    def path_exists(self, path: str) -> bool:
+        return self._fs.exists(path)
+
     def exists(self, name: str, namespace: str) -> bool:
         return self.current(name, namespace) is not None
 
