@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as q
+
 
 def baskets(valid_sales: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) pairs of valid items with both ids."""
@@ -75,3 +77,28 @@ def frequent_product_sets(valid_sales: DataFrame, min_orders: int = 5) -> DataFr
         .unionByName(pairs.select(F.array("product_a", "product_b").alias("products"), F.lit(2).alias("size"), "orders"))
         .unionByName(triples.select(F.array("a", "b", "c").alias("products"), F.lit(3).alias("size"), "orders"))
     )
+
+
+# Reference SQL (DuckDB): plain self-joins over all basket pairs and triples.
+_BASKETS = f"""b AS (
+  SELECT DISTINCT order_id, product_id FROM order_items
+  WHERE id IS NOT NULL AND {q.norm('status')} IS NOT NULL AND {q.norm('status')} NOT IN ('cancelled', 'returned')
+    AND order_id IS NOT NULL AND product_id IS NOT NULL)"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_BASKETS}
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+FREQUENT_PRODUCT_SETS_SQL = f"""
+WITH {_BASKETS}
+SELECT [product_id] AS products, 1 AS size, count(*) AS orders FROM b GROUP BY product_id HAVING count(*) >= 5
+UNION ALL
+SELECT [x.product_id, y.product_id], 2, count(*) FROM b x JOIN b y ON x.order_id = y.order_id
+  AND x.product_id < y.product_id GROUP BY x.product_id, y.product_id HAVING count(*) >= 5
+UNION ALL
+SELECT [x.product_id, y.product_id, z.product_id], 3, count(*) FROM b x
+  JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  JOIN b z ON y.order_id = z.order_id AND y.product_id < z.product_id
+  GROUP BY x.product_id, y.product_id, z.product_id HAVING count(*) >= 5
+"""

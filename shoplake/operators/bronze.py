@@ -5,6 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL over the raw sources, one per bronze table.
+BRONZE_ORDERS_SQL = """
+SELECT order_id, user_id, status, gender, created_at, returned_at, shipped_at, delivered_at, num_of_item
+FROM shop_orders
+"""
+BRONZE_USERS_SQL = """
+SELECT id AS user_id, first_name, last_name, email, age, gender, state, street_address, postal_code,
+       city, country, latitude, longitude, traffic_source, created_at
+FROM shop_users
+"""
+BRONZE_ORDER_ITEMS_SQL = """
+SELECT id AS order_item_id, order_id, user_id, product_id, inventory_item_id, status, created_at,
+       shipped_at, delivered_at, returned_at, sale_price
+FROM order_items
+"""
+BRONZE_PRODUCTS_SQL = """
+SELECT id AS product_id, cost, category, name AS product_name, brand, retail_price, department, sku,
+       distribution_center_id
+FROM products
+"""
+
 
 def bronze_orders(orders: DataFrame) -> DataFrame:
     return orders.select(

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, rounded_ratio
-from shoplake.operators.silver import valid_items
+from shoplake.functions import sqltext as q
+from shoplake.operators.silver import STG_ORDER_ITEMS_SQL, STG_USERS_SQL, valid_items
 
 # Lifetime-spend thresholds of the value segments, highest first.
 SEGMENTS = (("VIP", 1000), ("High Value", 500), ("Mid Value", 100))
@@ -139,3 +140,65 @@ def user_cohorts(stg_items: DataFrame) -> DataFrame:
         from_cents("_rev").alias("cohort_revenue"),
         F.col("cohort_orders").cast("bigint").alias("cohort_orders"),
     )
+
+
+# Reference SQL (DuckDB) over the raw sources, in the plain form: one pass per
+# measure, joins where the Spark plan uses windows.
+_STG = f"stg AS ({STG_ORDER_ITEMS_SQL})"
+_VALID = f"v AS (SELECT * FROM stg WHERE {q.VALID})"
+
+DAILY_REVENUE_BODY = f"""
+SELECT order_date, count(DISTINCT order_id) AS total_orders, count(DISTINCT user_id) AS unique_customers,
+       {q.from_cents('sum(' + q.cents('sale_price') + ')')} AS total_revenue,
+       {q.from_cents('sum(' + q.cents('gross_margin') + ')')} AS total_gross_margin,
+       {q.ratio('sum(' + q.cents('sale_price') + ')', 'count(sale_price)')} AS avg_sale_price,
+       {q.ratio('sum(' + q.cents('gross_margin') + ')', 'sum(' + q.cents('sale_price') + ')', 10000)} AS gross_margin_pct
+FROM v GROUP BY order_date
+"""
+DAILY_REVENUE_SQL = f"WITH {_STG}, {_VALID} {DAILY_REVENUE_BODY}"
+
+PRODUCT_PERFORMANCE_BODY = f"""
+SELECT product_id, product_name, product_brand, product_category, department,
+       count(*) AS total_items_sold, count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT user_id) AS unique_buyers,
+       {q.from_cents('sum(' + q.cents('sale_price') + ')')} AS total_revenue,
+       {q.from_cents('sum(' + q.cents('gross_margin') + ')')} AS total_gross_margin,
+       {q.ratio('sum(' + q.cents('sale_price') + ')', 'count(sale_price)')} AS avg_sale_price,
+       {q.ratio('sum(' + q.cents('retail_price') + ')', 'count(retail_price)')} AS avg_retail_price,
+       {q.ratio('sum(' + q.cents('gross_margin') + ')', 'sum(' + q.cents('sale_price') + ')', 10000)} AS gross_margin_pct
+FROM v GROUP BY product_id, product_name, product_brand, product_category, department
+"""
+PRODUCT_PERFORMANCE_SQL = f"WITH {_STG}, {_VALID} {PRODUCT_PERFORMANCE_BODY}"
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH {_STG}, {_VALID},
+stats AS (
+  SELECT user_id, count(DISTINCT order_id) AS total_orders, sum({q.cents('sale_price')}) AS spent,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM v GROUP BY user_id),
+u AS ({STG_USERS_SQL})
+SELECT u.user_id, u.email, u.age, u.gender, u.country, u.city, u.traffic_source, u.registration_date,
+       s.total_orders, {q.from_cents('s.spent')} AS total_spent,
+       {q.ratio('s.spent', 's.total_orders')} AS avg_order_value,
+       s.first_order_date, s.last_order_date,
+       CAST(date_diff('day', s.first_order_date, s.last_order_date) AS BIGINT) AS customer_lifespan_days,
+       CASE WHEN s.spent >= 100000 THEN 'VIP' WHEN s.spent >= 50000 THEN 'High Value'
+            WHEN s.spent >= 10000 THEN 'Mid Value' WHEN s.spent > 0 THEN 'Low Value'
+            ELSE 'No Purchase' END AS customer_segment
+FROM u LEFT JOIN stats s ON u.user_id = s.user_id
+"""
+
+USER_COHORTS_SQL = f"""
+WITH {_STG}, {_VALID},
+first_month AS (SELECT user_id, min(order_month) AS cohort_month FROM v WHERE user_id IS NOT NULL GROUP BY user_id),
+activity AS (
+  SELECT user_id, order_month AS activity_month, sum({q.cents('sale_price')}) AS rev,
+         count(DISTINCT order_id) AS orders
+  FROM v WHERE user_id IS NOT NULL GROUP BY user_id, order_month)
+SELECT f.cohort_month, a.activity_month,
+       CAST(date_diff('month', f.cohort_month, a.activity_month) AS BIGINT) AS months_since_first_order,
+       count(DISTINCT a.user_id) AS active_users, {q.from_cents('sum(a.rev)')} AS cohort_revenue,
+       CAST(sum(a.orders) AS BIGINT) AS cohort_orders
+FROM first_month f JOIN activity a ON f.user_id = a.user_id
+GROUP BY f.cohort_month, a.activity_month
+"""

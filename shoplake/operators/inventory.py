@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, norm, rounded_ratio, utc_date
+from shoplake.functions import sqltext as q
 
 
 def inventory_on_hand_by_product(inventory: DataFrame) -> DataFrame:
@@ -67,3 +68,32 @@ def inventory_sale_mismatch(order_items: DataFrame, inventory: DataFrame) -> Dat
         F.when(F.col("_found") & F.col("_sold").isNull(), F.lit("not_sold")),
     ))
     return joined.select("id", "inventory_item_id", F.explode(problems).alias("problem"))
+
+
+# Reference SQL (DuckDB) over the raw sources.
+INVENTORY_ON_HAND_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*) AS stocked, count(sold_at) AS sold, count(*) - count(sold_at) AS on_hand,
+       {q.ratio('sum(epoch_us(sold_at) - epoch_us(created_at))', '86400000000 * count(sold_at)', 100)}
+         AS avg_days_to_sell
+FROM inventory_items GROUP BY product_id
+"""
+
+INVENTORY_SELL_THROUGH_BY_CATEGORY_SQL = f"""
+SELECT {q.month('created_at')} AS stock_month, product_category, product_distribution_center_id,
+       count(*) AS stocked, count(sold_at) AS sold, {q.ratio('count(sold_at)', 'count(*)', 10000)} AS sell_through_pct,
+       {q.from_cents('sum(' + q.cents('cost') + ')')} AS stock_cost
+FROM inventory_items GROUP BY 1, 2, 3
+"""
+
+INVENTORY_SALE_MISMATCH_SQL = f"""
+WITH i AS (SELECT id, inventory_item_id, product_id FROM order_items
+           WHERE id IS NOT NULL AND {q.norm('status')} IS NOT NULL AND {q.norm('status')} <> 'cancelled'),
+j AS (SELECT i.*, u.id AS unit_id, u.product_id AS unit_product, u.sold_at
+      FROM i LEFT JOIN inventory_items u ON i.inventory_item_id = u.id)
+SELECT id, inventory_item_id, 'missing_unit' AS problem FROM j WHERE unit_id IS NULL
+UNION ALL
+SELECT id, inventory_item_id, 'other_product' FROM j
+  WHERE unit_id IS NOT NULL AND product_id IS NOT NULL AND unit_product <> product_id
+UNION ALL
+SELECT id, inventory_item_id, 'not_sold' FROM j WHERE unit_id IS NOT NULL AND sold_at IS NULL
+"""

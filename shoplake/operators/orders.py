@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import rounded_ratio
+from shoplake.functions import sqltext as q
+from shoplake.operators.silver import STG_ORDERS_SQL
 
 
 def order_status_counts(stg_orders: DataFrame) -> DataFrame:
@@ -60,3 +62,35 @@ def order_item_count_mismatch(orders: DataFrame, order_items: DataFrame) -> Data
         "order_id", "num_of_item", F.coalesce(F.col("item_rows"), F.lit(0)).cast("bigint").alias("item_rows")
     )
     return joined.where(F.col("num_of_item").isNull() | (F.col("num_of_item") != F.col("item_rows")))
+
+
+# Reference SQL (DuckDB) over the raw sources.
+ORDER_STATUS_COUNTS_SQL = f"""
+WITH so AS ({STG_ORDERS_SQL})
+SELECT order_month, status, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS users,
+       count(DISTINCT order_id) FILTER (WHERE is_completed) AS completed
+FROM so GROUP BY order_month, status
+"""
+
+FULFILLMENT_LEAD_TIMES_SQL = f"""
+WITH so AS (SELECT DISTINCT * FROM ({STG_ORDERS_SQL})),
+x AS (SELECT *, epoch(shipped_at) - epoch(created_at) AS ship_s, epoch(delivered_at) - epoch(shipped_at) AS deliver_s
+      FROM so)
+SELECT order_month, count(DISTINCT order_id) AS orders,
+       count(*) FILTER (WHERE shipped_at IS NOT NULL) AS shipped,
+       {q.ratio('sum(CAST(ship_s AS BIGINT)) FILTER (WHERE shipped_at IS NOT NULL)',
+                '3600 * count(*) FILTER (WHERE shipped_at IS NOT NULL)', 100)} AS hours_to_ship,
+       count(*) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL) AS delivered,
+       {q.ratio('sum(CAST(deliver_s AS BIGINT)) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)',
+                '3600 * count(*) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)', 100)}
+         AS hours_to_deliver
+FROM x GROUP BY order_month
+"""
+
+ORDER_ITEM_COUNT_MISMATCH_SQL = """
+WITH h AS (SELECT DISTINCT order_id, num_of_item FROM shop_orders WHERE order_id IS NOT NULL),
+c AS (SELECT order_id, count(*) AS n FROM order_items WHERE id IS NOT NULL GROUP BY order_id)
+SELECT h.order_id, h.num_of_item, CAST(coalesce(c.n, 0) AS BIGINT) AS item_rows
+FROM h LEFT JOIN c ON h.order_id = c.order_id
+WHERE h.num_of_item IS NULL OR h.num_of_item <> coalesce(c.n, 0)
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import norm
+from shoplake.functions import sqltext as sq
+from shoplake.operators.silver import STG_ORDERS_SQL
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -230,3 +232,38 @@ def clean_order_items(order_items: DataFrame) -> DataFrame:
         .where(F.col("id").isNotNull() & F.col("sale_price").isNotNull() & F.col("created_at").isNotNull()
                & status.isNotNull() & status.isin(*SILVER_STATUSES))
     )
+
+
+# Reference SQL (DuckDB) over the raw sources.
+_ITEM_COLS = ("id, order_id, user_id, product_id, inventory_item_id, status, created_at, shipped_at, "
+              "delivered_at, returned_at, sale_price")
+CHECK_NOT_NULL_ORDER_ITEM_IDS_SQL = "SELECT * FROM order_items WHERE id IS NULL"
+CHECK_UNIQUE_ORDER_ITEM_IDS_SQL = (
+    "SELECT id, count(*) AS n_records FROM order_items WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1")
+CHECK_UNIQUE_ORDER_IDS_SQL = (
+    "SELECT order_id, count(*) AS n_records FROM shop_orders WHERE order_id IS NOT NULL "
+    "GROUP BY order_id HAVING count(*) > 1")
+CHECK_UNIQUE_USER_IDS_SQL = (
+    "SELECT id, count(*) AS n_records FROM shop_users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1")
+CHECK_UNIQUE_PRODUCT_IDS_SQL = (
+    "SELECT id, count(*) AS n_records FROM products WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1")
+CHECK_ORDER_STATUS_VALUES_SQL = (
+    "SELECT status, count(*) AS n_records FROM shop_orders WHERE status IS NOT NULL AND status NOT IN "
+    "('Shipped', 'Complete', 'Processing', 'Cancelled', 'Returned') GROUP BY status")
+CHECK_SILVER_ORDER_STATUS_VALUES_SQL = (
+    f"SELECT status, count(*) AS n_records FROM ({STG_ORDERS_SQL}) WHERE status IS NOT NULL AND status NOT IN "
+    "('shipped', 'complete', 'processing', 'cancelled', 'returned') GROUP BY status")
+CHECK_UNIQUE_EVENT_SESSION_SEQUENCE_SQL = (
+    "SELECT session_id, sequence_number FROM web_events GROUP BY session_id, sequence_number HAVING count(*) > 1")
+CHECK_UNIQUE_USER_EMAILS_SQL = (
+    f"SELECT {sq.norm('email')} AS email_key FROM shop_users GROUP BY 1 HAVING count(*) > 1")
+QUARANTINE_INVALID_ORDER_ITEMS_SQL = f"""
+WITH rep AS (SELECT id FROM order_items WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+SELECT {_ITEM_COLS}, 'null_id' AS reason FROM order_items WHERE id IS NULL
+UNION ALL SELECT {_ITEM_COLS}, 'repeated_id' FROM order_items WHERE id IN (SELECT id FROM rep)
+UNION ALL SELECT {_ITEM_COLS}, 'null_sale_price' FROM order_items WHERE sale_price IS NULL
+UNION ALL SELECT {_ITEM_COLS}, 'null_created_at' FROM order_items WHERE created_at IS NULL
+UNION ALL SELECT {_ITEM_COLS}, 'unknown_status' FROM order_items
+  WHERE {sq.norm('status')} IS NULL
+     OR {sq.norm('status')} NOT IN ('shipped', 'complete', 'processing', 'cancelled', 'returned')
+"""

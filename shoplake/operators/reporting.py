@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, rounded_ratio
-from shoplake.operators.gold import PRODUCT_KEYS
+from shoplake.functions import sqltext as q
+from shoplake.operators.gold import DAILY_REVENUE_BODY, PRODUCT_KEYS, PRODUCT_PERFORMANCE_BODY
+from shoplake.operators.silver import STG_ORDER_ITEMS_SQL
 from shoplake.operators.ranking import rows_before_lookup
 
 
@@ -58,3 +60,35 @@ def rpt_top_products(performance: DataFrame, n: int = 50) -> DataFrame:
         "total_gross_margin", "avg_sale_price", "gross_margin_pct", "revenue_rank",
         (F.col("_before") + 1).cast("bigint").alias("margin_rank"),
     )
+
+
+_DAILY = f"daily AS ({DAILY_REVENUE_BODY})"
+_PERF = f"pp AS ({PRODUCT_PERFORMANCE_BODY})"
+_BASE = f"stg AS ({STG_ORDER_ITEMS_SQL}), v AS (SELECT * FROM stg WHERE {q.VALID})"
+
+RPT_EXECUTIVE_SUMMARY_SQL = f"""
+WITH {_BASE}, {_DAILY},
+m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+         CAST(sum(total_orders) AS BIGINT) AS monthly_orders,
+         CAST(sum(unique_customers) AS BIGINT) AS monthly_active_customers,
+         sum({q.cents('total_revenue')}) AS rev, sum({q.cents('total_gross_margin')}) AS mar
+  FROM daily GROUP BY 1)
+SELECT order_month, monthly_orders, monthly_active_customers, {q.from_cents('rev')} AS monthly_revenue,
+       {q.from_cents('mar')} AS monthly_gross_margin, {q.ratio('rev', 'monthly_orders')} AS avg_order_value,
+       {q.ratio('mar', 'rev', 10000)} AS gross_margin_pct,
+       {q.ratio('rev - lag(rev) OVER (ORDER BY order_month NULLS FIRST)', 'lag(rev) OVER (ORDER BY order_month NULLS FIRST)', 10000)} AS mom_revenue_growth_pct
+FROM m
+"""
+
+RPT_TOP_PRODUCTS_SQL = f"""
+WITH {_BASE}, {_PERF},
+r AS (
+  SELECT *, rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS revenue_rank,
+         rank() OVER (ORDER BY total_gross_margin DESC NULLS LAST) AS margin_rank
+  FROM pp)
+SELECT product_id, product_name, product_brand, product_category, department, total_items_sold, total_orders,
+       unique_buyers, total_revenue, total_gross_margin, avg_sale_price, gross_margin_pct,
+       CAST(revenue_rank AS BIGINT) AS revenue_rank, CAST(margin_rank AS BIGINT) AS margin_rank
+FROM r WHERE revenue_rank <= 50
+"""

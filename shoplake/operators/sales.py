@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, norm, rounded_ratio, trim_ws, utc_date
-from shoplake.operators.gold import PRODUCT_KEYS
+from shoplake.functions import sqltext as q
+from shoplake.operators.gold import CUSTOMER_SUMMARY_SQL, PRODUCT_KEYS, PRODUCT_PERFORMANCE_BODY, USER_COHORTS_SQL
 from shoplake.operators.ranking import rows_before_lookup
-from shoplake.operators.silver import EXCLUDED_STATUSES
+from shoplake.operators.silver import EXCLUDED_STATUSES, STG_ORDER_ITEMS_SQL
 from shoplake.session import cut_lineage
 
 
@@ -311,3 +312,145 @@ def cohort_retention_rates(cohorts: DataFrame) -> DataFrame:
         "cohort_month", "months_since_first_order", "active_users", "cohort_size",
         rounded_ratio("active_users", "cohort_size", 10000).alias("retention_pct"),
     )
+
+
+# Reference SQL (DuckDB) over the raw sources.
+_FACTS = f"""facts AS (
+  SELECT id, order_id, user_id, product_id, {q.norm('status')} AS status, sale_price,
+         {q.cents('sale_price')} AS price_cents, created_at, {q.day('created_at')} AS order_date,
+         {q.month('created_at')} AS order_month
+  FROM order_items WHERE id IS NOT NULL),
+sales AS (SELECT * FROM facts WHERE {q.VALID})"""
+_WITH_PRODUCTS = f"""sp AS (
+  SELECT s.*, p.category AS product_category, p.name AS product_name, p.brand AS product_brand, p.department,
+         {q.cents('s.sale_price - coalesce(p.cost, 0)')} AS margin_cents
+  FROM sales s LEFT JOIN products p ON s.product_id = p.id)"""
+
+MONTHLY_CATEGORY_REVENUE_SQL = f"""
+WITH {_FACTS}, {_WITH_PRODUCTS}
+SELECT order_month, department, product_category, count(*) AS items,
+       {q.from_cents('sum(price_cents)')} AS revenue, {q.from_cents('sum(margin_cents)')} AS gross_margin,
+       {q.ratio('sum(margin_cents)', 'sum(price_cents)', 10000)} AS gross_margin_pct
+FROM sp GROUP BY order_month, department, product_category
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH stg AS ({STG_ORDER_ITEMS_SQL}), v AS (SELECT * FROM stg WHERE {q.VALID}), pp AS ({PRODUCT_PERFORMANCE_BODY}),
+r AS (SELECT *, (SELECT count(*) FROM pp b WHERE b.product_category IS NOT DISTINCT FROM a.product_category
+                 AND (a.total_revenue IS NULL AND b.total_revenue IS NOT NULL OR b.total_revenue > a.total_revenue)) + 1
+                AS category_rank FROM pp a)
+SELECT product_category, product_id, product_name, total_revenue, CAST(category_rank AS BIGINT) AS category_rank
+FROM r WHERE category_rank <= 5
+"""
+
+BRAND_REVENUE_RANKING_SQL = f"""
+WITH {_FACTS}, {_WITH_PRODUCTS},
+b AS (SELECT product_brand, count(*) AS items, count(DISTINCT user_id) AS buyers, sum(price_cents) AS rev
+      FROM sp GROUP BY product_brand)
+SELECT product_brand, items, buyers, {q.from_cents('rev')} AS revenue,
+       CAST(rank() OVER (ORDER BY rev DESC NULLS LAST) AS BIGINT) AS brand_rank
+FROM b
+"""
+
+RETURN_RATE_BY_CATEGORY_SQL = f"""
+WITH {_FACTS}
+SELECT p.department, p.category AS product_category, count(*) AS items,
+       count(*) FILTER (WHERE f.status = 'returned') AS returned,
+       {q.ratio("count(*) FILTER (WHERE f.status = 'returned')", 'count(*)', 10000)} AS return_pct
+FROM facts f LEFT JOIN products p ON f.product_id = p.id
+WHERE f.status IS NOT NULL
+GROUP BY p.department, p.category
+"""
+
+REVENUE_BY_TRAFFIC_SOURCE_SQL = f"""
+WITH {_FACTS}, u AS (SELECT id, {q.norm('traffic_source')} AS traffic_source FROM shop_users WHERE id IS NOT NULL)
+SELECT u.traffic_source, count(DISTINCT s.user_id) AS buyers, count(DISTINCT s.order_id) AS orders,
+       {q.from_cents('sum(s.price_cents)')} AS revenue
+FROM sales s LEFT JOIN u ON s.user_id = u.id
+GROUP BY u.traffic_source
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {_FACTS}, u AS (SELECT id, {q.trim('country')} AS country FROM shop_users WHERE id IS NOT NULL)
+SELECT CAST(year({q.ts('s.created_at')}) AS BIGINT) AS order_year, u.country,
+       count(DISTINCT s.user_id) AS buyers, count(DISTINCT s.order_id) AS orders,
+       {q.from_cents('sum(s.price_cents)')} AS revenue
+FROM sales s LEFT JOIN u ON s.user_id = u.id
+GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""
+WITH {_FACTS},
+t AS (SELECT * FROM sales WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT user_id, min(order_date) AS first_day FROM t GROUP BY user_id)
+SELECT t.order_date,
+       count(DISTINCT t.user_id) FILTER (WHERE t.order_date = f.first_day) AS new_buyers,
+       count(DISTINCT t.user_id) FILTER (WHERE t.order_date <> f.first_day) AS returning_buyers,
+       {q.from_cents('sum(t.price_cents) FILTER (WHERE t.order_date = f.first_day)')} AS new_revenue,
+       {q.from_cents('sum(t.price_cents) FILTER (WHERE t.order_date <> f.first_day)')} AS returning_revenue
+FROM t JOIN f ON t.user_id = f.user_id
+GROUP BY t.order_date
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {_FACTS},
+b AS (SELECT order_id, count(*) AS basket_size, sum(price_cents) AS rev FROM sales
+      WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT basket_size, count(*) AS orders, {q.from_cents('sum(rev)')} AS revenue,
+       {q.ratio('sum(rev)', 'count(*)')} AS avg_order_value
+FROM b GROUP BY basket_size
+"""
+
+REPEAT_PURCHASE_RATE_BY_COHORT_SQL = f"""
+WITH {_FACTS},
+u AS (SELECT user_id, min(order_month) AS cohort_month, count(DISTINCT order_id) AS orders
+      FROM sales WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT cohort_month, count(*) AS buyers, count(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       {q.ratio('count(*) FILTER (WHERE orders >= 2)', 'count(*)', 10000)} AS repeat_pct
+FROM u GROUP BY cohort_month
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH {_FACTS},
+u AS (SELECT user_id, CAST(date_diff('day', max(order_date), DATE '2026-01-01') AS BIGINT) AS recency_days,
+             count(DISTINCT order_id) AS frequency, sum(price_cents) AS spent
+      FROM sales WHERE user_id IS NOT NULL GROUP BY user_id),
+n AS (SELECT count(*) AS n FROM u)
+SELECT a.user_id, a.recency_days, a.frequency, {q.from_cents('a.spent')} AS monetary,
+  CAST(1 + floor(5 * (SELECT count(*) FROM u b WHERE (b.recency_days IS NULL AND a.recency_days IS NOT NULL)
+                      OR b.recency_days > a.recency_days) / n.n) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (SELECT count(*) FROM u b WHERE b.frequency < a.frequency) / n.n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (SELECT count(*) FROM u b WHERE (b.spent IS NULL AND a.spent IS NOT NULL)
+                      OR b.spent < a.spent) / n.n) AS INTEGER) AS m_score
+FROM u a, n
+"""
+
+REGISTRATION_TO_FIRST_PURCHASE_SQL = f"""
+WITH {_FACTS},
+r AS (SELECT id AS user_id, min(created_at) AS reg FROM shop_users WHERE id IS NOT NULL GROUP BY id
+      HAVING min(created_at) IS NOT NULL),
+f AS (SELECT user_id, min(created_at) AS first FROM sales WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+      GROUP BY user_id)
+SELECT {q.month('r.reg')} AS registration_month, count(*) AS users, count(f.first) AS buyers,
+       {q.ratio("sum(date_diff('day', " + q.day('r.reg') + ", " + q.day('f.first') + "))", 'count(f.first)', 100)}
+         AS avg_days_to_first_purchase
+FROM r LEFT JOIN f ON r.user_id = f.user_id
+GROUP BY 1
+"""
+
+CUSTOMER_SEGMENT_COUNTS_SQL = f"""
+WITH cs AS ({CUSTOMER_SUMMARY_SQL})
+SELECT customer_segment, count(*) AS customers,
+       {q.from_cents('coalesce(sum(' + q.cents('total_spent') + '), 0)')} AS total_spent,
+       {q.ratio('count(*)', '(SELECT count(*) FROM cs)', 10000)} AS share_pct
+FROM cs GROUP BY customer_segment
+"""
+
+COHORT_RETENTION_RATES_SQL = f"""
+WITH uc AS ({USER_COHORTS_SQL}),
+rows AS (SELECT * FROM uc WHERE cohort_month IS NOT NULL AND activity_month IS NOT NULL),
+size AS (SELECT cohort_month, active_users AS cohort_size FROM rows WHERE months_since_first_order = 0)
+SELECT r.cohort_month, r.months_since_first_order, r.active_users, s.cohort_size,
+       {q.ratio('r.active_users', 's.cohort_size', 10000)} AS retention_pct
+FROM rows r LEFT JOIN size s ON r.cohort_month = s.cohort_month
+"""

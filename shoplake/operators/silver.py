@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import month_start, norm, trim_ws, utc_date
+from shoplake.functions import sqltext as q
 
 # Statuses that count an order as completed, compared with the lower-cased raw text.
 COMPLETED_STATUSES = ("complete", "shipped")
@@ -92,3 +93,31 @@ def valid_items(stg_items: DataFrame) -> DataFrame:
     """Items that count as sales: a known status other than cancelled or returned."""
     status = F.col("status")
     return stg_items.where(status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES))
+
+
+# Reference SQL (DuckDB) over the raw sources.
+STG_ORDERS_SQL = f"""
+SELECT order_id, user_id, {q.norm('status')} AS status, {q.norm('gender')} AS gender, created_at, returned_at,
+       shipped_at, delivered_at, num_of_item, {q.day('created_at')} AS order_date,
+       {q.month('created_at')} AS order_month, CAST(year({q.ts('created_at')}) AS BIGINT) AS order_year,
+       coalesce(lower(status) IN ('complete', 'shipped'), false) AS is_completed
+FROM shop_orders WHERE order_id IS NOT NULL AND user_id IS NOT NULL
+"""
+STG_USERS_SQL = f"""
+SELECT id AS user_id, {q.trim('first_name')} AS first_name, {q.trim('last_name')} AS last_name,
+       {q.norm('email')} AS email, age, {q.norm('gender')} AS gender, {q.trim('state')} AS state,
+       {q.trim('city')} AS city, {q.trim('country')} AS country, {q.norm('traffic_source')} AS traffic_source,
+       latitude, longitude, created_at, {q.day('created_at')} AS registration_date,
+       {q.month('created_at')} AS registration_month,
+       CAST(year({q.ts('created_at')}) AS BIGINT) AS registration_year
+FROM shop_users WHERE id IS NOT NULL
+"""
+STG_ORDER_ITEMS_SQL = f"""
+SELECT i.id AS order_item_id, i.order_id, i.user_id, i.product_id, {q.norm('i.status')} AS status,
+       {q.r2('i.sale_price')} AS sale_price, {q.r2('p.cost')} AS product_cost,
+       {q.r2('i.sale_price - coalesce(p.cost, 0)')} AS gross_margin, p.category AS product_category,
+       p.name AS product_name, p.brand AS product_brand, {q.r2('p.retail_price')} AS retail_price,
+       p.department, i.created_at, {q.day('i.created_at')} AS order_date, {q.month('i.created_at')} AS order_month
+FROM order_items i LEFT JOIN products p ON i.product_id = p.id
+WHERE i.id IS NOT NULL
+"""

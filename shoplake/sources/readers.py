@@ -73,3 +73,8 @@ def read_sources_validated(spark: SparkSession, location: str, fail_on_missing:
         if missing:
             raise MissingColumnsError(f"declared columns missing: {missing}")
     return result
+
+
+# Reference SQL (DuckDB) for the pass-through sources.
+READ_EVENTS_SOURCE_SQL = "SELECT * FROM web_events"
+READ_INVENTORY_ITEMS_SOURCE_SQL = "SELECT * FROM inventory_items"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.datetimes import parse_datetime
-from shoplake.operators.events import deduplicate_events
+from shoplake.operators.events import EVENT_TIME_SQL, deduplicate_events
 from shoplake.operators.ranking import after_running_max
 from shoplake.sources.tables import Warehouse, resolve_namespace
 from shoplake.streaming.common import run_file_stream
@@ -103,3 +103,16 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
 
     run_file_stream(spark, events_path, EVENT_SCHEMA, process, checkpoint, max_files_per_trigger)
     return wh.read(table, ns)
+
+
+# Reference SQL (DuckDB): the final hourly table over the whole event table in id order.
+HOURLY_EVENT_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, created_at, session_id, event_type FROM web_events),
+t AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM d),
+m AS (SELECT *, max(event_time) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM t),
+a AS (SELECT * FROM m WHERE event_time IS NOT NULL AND (prev IS NULL OR event_time >= prev - INTERVAL 7 DAY))
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT id) AS events, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT id) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM a GROUP BY 1, 2
+"""

@@ -58,3 +58,16 @@ def stream_order_items_upsert(spark: SparkSession, items_path: str, root: str, c
     if not wh.exists(table, ns):
         return spark.createDataFrame([], ITEM_SCHEMA)
     return wh.read(table, ns)
+
+
+# Reference SQL (DuckDB): the winning row per id over the whole item table.
+ORDER_ITEMS_CURRENT_SQL = """
+SELECT id, order_id, user_id, product_id, inventory_item_id, status, created_at, shipped_at, delivered_at,
+       returned_at, sale_price
+FROM order_items WHERE id IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY created_at DESC NULLS LAST, status DESC NULLS LAST, sale_price DESC NULLS LAST,
+  order_id DESC NULLS LAST, user_id DESC NULLS LAST, product_id DESC NULLS LAST,
+  inventory_item_id DESC NULLS LAST, shipped_at DESC NULLS LAST, delivered_at DESC NULLS LAST,
+  returned_at DESC NULLS LAST) = 1
+"""
