@@ -159,9 +159,17 @@ def _report_frames(spark, source_dir, target):
 
 
 def quality_report(spark, source_dir, target: str = DEFAULT_TARGET):
-    """All 39 assertions over the sources and the stored layers (built ungated first)."""
+    """All 39 assertions over the sources and every layer table as its contract defines it.
+
+    The layer tables are evaluated as fused plans from the sources, so the report
+    reads the sources once per checked table and stores nothing; the refresh
+    jobs run the same assertions over the stored tables.
+    """
     configure(spark)
-    tables = _report_frames(spark, source_dir, target)
+    frames = LayerFrames(spark, source_dir, target=target)
+    tables = {s: frames.source(s) for s in refresh.SOURCES}
+    for name in SPECS:
+        tables[name] = frames.table(name)
     rows = quality.quality_report(tables).collect()
     return _rows(spark, rows, quality.REPORT_SCHEMA)
 

@@ -31,6 +31,12 @@ def days_filter(column: str, days: list) -> F.Column:
     return cond
 
 
+def read_staged_months(spark: SparkSession, staged: str, months, column: str = "order_month") -> DataFrame:
+    """Staged rows of the given months from every batch, listing only those month folders."""
+    paths = [f"{staged}/batch_id=*/{column}={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in months]
+    return spark.read.option("basePath", staged).parquet(*paths)
+
+
 def merge_days(stored: DataFrame | None, recomputed: DataFrame, days: list) -> DataFrame:
     """Stored rows of untouched days, plus the recomputed rows of touched days."""
     if stored is None:
@@ -50,17 +56,17 @@ def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFra
 
     def process(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("order_date", utc_date("created_at")).withColumn(
-            "order_month", month_start("order_date"))
-        (keyed.repartition("order_month").write.mode("overwrite").partitionBy("order_month")
-         .parquet(f"{staged}/batch_id={batch_id}"))
-        touched = spark.read.parquet(f"{staged}/batch_id={batch_id}").select("order_month", "order_date").distinct()
-        pairs = touched.collect()
-        if not pairs:
-            return
+            "order_month", month_start("order_date")).persist()
+        try:
+            pairs = keyed.select("order_month", "order_date").distinct().collect()
+            if not pairs:
+                return
+            keyed.write.mode("overwrite").partitionBy("order_month").parquet(f"{staged}/batch_id={batch_id}")
+        finally:
+            keyed.unpersist()
         days = sorted({r["order_date"] for r in pairs}, key=lambda d: (d is not None, d))
-        months = sorted({r["order_month"] for r in pairs}, key=lambda d: (d is not None, d))
-        items = (spark.read.option("basePath", staged).parquet(staged)
-                 .where(days_filter("order_month", months)).where(days_filter("order_date", days)))
+        months = {r["order_month"] for r in pairs}
+        items = read_staged_months(spark, staged, months).where(days_filter("order_date", days))
         items = items.select(*[c for c, _ in SOURCE_COLUMNS["order_items"]])
         recomputed = gold.daily_revenue(silver.stg_order_items(bronze.bronze_order_items(items), catalogue))
         current = wh.read(table, ns) if wh.exists(table, ns) else None

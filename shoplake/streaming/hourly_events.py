@@ -21,7 +21,7 @@ from shoplake.operators.events import EVENT_TIME_SQL, deduplicate_events
 from shoplake.operators.ranking import after_running_max
 from shoplake.sources.tables import Warehouse, resolve_namespace
 from shoplake.streaming.common import run_file_stream
-from shoplake.streaming.daily_revenue import days_filter
+from shoplake.streaming.daily_revenue import days_filter, read_staged_months
 
 EVENT_SCHEMA = (
     "id bigint, user_id bigint, sequence_number bigint, session_id string, created_at string, "
@@ -82,16 +82,17 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
         raw_max = batch.select(parse_datetime("created_at").alias("t")).agg(F.max("t").alias("max_time"))
         (raw_max.select(F.lit(batch_id).alias("batch_id"), "max_time").write.mode("overwrite")
          .parquet(f"{maxima}/batch_id={batch_id}"))
-        accepted = accept_in_order(batch, carried)
-        (accepted.repartition("event_month").write.mode("overwrite").partitionBy("event_month")
-         .parquet(f"{staged}/batch_id={batch_id}"))
-        pairs = spark.read.parquet(f"{staged}/batch_id={batch_id}").select("event_month", "event_date").distinct().collect()
-        if not pairs:
-            return
+        accepted = accept_in_order(batch, carried).persist()
+        try:
+            pairs = accepted.select("event_month", "event_date").distinct().collect()
+            if not pairs:
+                return
+            accepted.write.mode("overwrite").partitionBy("event_month").parquet(f"{staged}/batch_id={batch_id}")
+        finally:
+            accepted.unpersist()
         days = sorted({r["event_date"] for r in pairs})
-        months = sorted({r["event_month"] for r in pairs})
-        touched = (spark.read.option("basePath", staged).parquet(staged)
-                   .where(days_filter("event_month", months)).where(days_filter("event_date", days)))
+        months = {r["event_month"] for r in pairs}
+        touched = read_staged_months(spark, staged, months, "event_month").where(days_filter("event_date", days))
         recomputed = hourly_counts(touched)
         current = wh.read(table, ns) if wh.exists(table, ns) else None
         if current is not None:
