@@ -13,6 +13,8 @@ def run_file_stream(spark: SparkSession, path: str, schema: StructType | str,
                     max_files_per_trigger: int | None = None, name: str | None = None) -> None:
     """Process every Parquet file now under ``path`` in micro-batches, then stop.
 
+    Files are taken in modification-time order, which is their arrival order.
+
     Progress lives in ``checkpoint``: a stopped run resumes after the last
     committed batch, and a batch that was running when it stopped is replayed
     with the same id, so ``process`` must give the same result when replayed.
