@@ -17,7 +17,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
@@ -155,12 +155,12 @@ class Warehouse:
         base = self.table_path(name, namespace)
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/{version}"
-        # the row count is observed while writing, so no second pass is needed
-        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        (with_descriptions(df, column_docs).observe(observed, F.count(F.lit(1)).alias("rows")).write
+        (with_descriptions(df, column_docs).write
          .option("maxRecordsPerFile", max_records_per_file)
          .mode("errorifexists").parquet(path))
-        rows = int(observed.get["rows"])
+        # a count over Parquet footers only; observing the write instead would leave the
+        # session unable to serialise closures that capture it (e.g. fitted ML models)
+        rows = self.spark.read.parquet(path).count()
         info = {
             "table": name,
             "namespace": namespace,
