@@ -64,6 +64,10 @@ def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYER
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     wh = Warehouse(spark, root, target)
     frames = LayerFrames(spark, source_dir, wh, target)
+    if "bronze" in layers:
+        # every source must carry its declared columns before any table is replaced
+        for name in SOURCES:
+            frames.source(name)
     results: list[tuple] = []
     for layer in [lyr for lyr in LAYERS if lyr in layers]:
         written = []

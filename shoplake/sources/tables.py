@@ -59,6 +59,11 @@ class _FS:
             return []
         return sorted(s.getPath().getName() for s in self.fs.listStatus(self._Path(p)) if s.isDirectory())
 
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(self._Path(p)))
+
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self._Path(p))
         try:

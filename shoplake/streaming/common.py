@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,3 +32,56 @@ def run_file_stream(spark: SparkSession, path: str, schema: StructType | str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class BatchStage:
+    """Rows staged per micro-batch, append-only.
+
+    Each attempt at a batch writes a fresh folder ``batch_id=<n>/attempt=<id>`` and
+    then publishes a commit marker by rename; nothing is ever overwritten or deleted.
+    Readers take exactly one committed attempt per batch (the greatest attempt id),
+    so a batch replayed after a failure is counted once and a half-written attempt
+    is never read.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, partition: str | None = None):
+        from shoplake.sources.tables import _FS
+
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.partition = partition
+        self._fs = _FS(spark, self.base)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        writer = df.write.mode("errorifexists")
+        if self.partition:
+            writer = writer.partitionBy(self.partition)
+        writer.parquet(f"{self.base}/batch_id={batch_id}/attempt={attempt}")
+        self._fs.publish_text(f"{self.base}/_commits/{batch_id}-{attempt}", "")
+
+    def committed(self) -> dict[int, str]:
+        """The attempt read for each committed batch."""
+        marks = self._fs.list_names(f"{self.base}/_commits")
+        chosen: dict[int, str] = {}
+        for name in marks:
+            if name.endswith(".tmp"):
+                continue
+            batch, attempt = name.split("-", 1)
+            b = int(batch)
+            chosen[b] = max(chosen.get(b, ""), attempt)
+        return chosen
+
+    def read(self, values=None, before_batch: int | None = None) -> DataFrame | None:
+        """Committed rows, optionally of some partition values or of earlier batches only."""
+        chosen = {b: a for b, a in self.committed().items() if before_batch is None or b < before_batch}
+        if not chosen:
+            return None
+        if self.partition and values is not None:
+            leaves = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
+            paths = [f"{self.base}/batch_id=*/attempt=*/{self.partition}={leaf}" for leaf in leaves]
+        else:
+            paths = [f"{self.base}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
+        rows = self.spark.read.option("basePath", self.base).parquet(*paths)
+        keys = [f"{b}:{a}" for b, a in chosen.items()]
+        return rows.where(F.concat_ws(":", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))

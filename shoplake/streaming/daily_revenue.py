@@ -1,7 +1,7 @@
 """Daily revenue kept current from a stream of order item files.
 
-Each micro-batch is staged under its batch id, partitioned by UTC month, replacing
-any earlier attempt of the same batch. The days the batch touches are then
+Each micro-batch is staged under its batch id, partitioned by UTC month; a replayed
+batch is staged again as a new attempt and exactly one committed attempt is read. The days the batch touches are then
 recomputed from every staged item of those days (partition pruning reads only
 them) and swapped into the stored table. Replaying a batch restages the same
 rows and recomputes the same days, so nothing is lost or counted twice.
@@ -16,7 +16,7 @@ from shoplake.functions import month_start, utc_date
 from shoplake.operators import bronze, gold, silver
 from shoplake.schemas import SOURCE_COLUMNS
 from shoplake.sources.tables import Warehouse, resolve_namespace
-from shoplake.streaming.common import run_file_stream
+from shoplake.streaming.common import BatchStage, run_file_stream
 
 ITEM_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["order_items"])
 
@@ -31,12 +31,6 @@ def days_filter(column: str, days: list) -> F.Column:
     return cond
 
 
-def read_staged_months(spark: SparkSession, staged: str, months, column: str = "order_month") -> DataFrame:
-    """Staged rows of the given months from every batch, listing only those month folders."""
-    paths = [f"{staged}/batch_id=*/{column}={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in months]
-    return spark.read.option("basePath", staged).parquet(*paths)
-
-
 def merge_days(stored: DataFrame | None, recomputed: DataFrame, days: list) -> DataFrame:
     """Stored rows of untouched days, plus the recomputed rows of touched days."""
     if stored is None:
@@ -51,7 +45,7 @@ def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFra
     wh = Warehouse(spark, root, target)
     ns = resolve_namespace("gold", target)
     # staging belongs to this stream's progress: a new checkpoint starts a new staging area
-    staged = f"{checkpoint.rstrip('/')}-staged-items"
+    stage = BatchStage(spark, f"{checkpoint.rstrip('/')}-staged-items", "order_month")
     catalogue = bronze.bronze_products(products)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -61,12 +55,12 @@ def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFra
             pairs = keyed.select("order_month", "order_date").distinct().collect()
             if not pairs:
                 return
-            keyed.write.mode("overwrite").partitionBy("order_month").parquet(f"{staged}/batch_id={batch_id}")
+            stage.write(keyed, batch_id)
         finally:
             keyed.unpersist()
         days = sorted({r["order_date"] for r in pairs}, key=lambda d: (d is not None, d))
         months = {r["order_month"] for r in pairs}
-        items = read_staged_months(spark, staged, months).where(days_filter("order_date", days))
+        items = stage.read(months).where(days_filter("order_date", days))
         items = items.select(*[c for c, _ in SOURCE_COLUMNS["order_items"]])
         recomputed = gold.daily_revenue(silver.stg_order_items(bronze.bronze_order_items(items), catalogue))
         current = wh.read(table, ns) if wh.exists(table, ns) else None

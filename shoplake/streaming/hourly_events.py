@@ -20,8 +20,8 @@ from shoplake.functions.datetimes import parse_datetime
 from shoplake.operators.events import EVENT_TIME_SQL, deduplicate_events
 from shoplake.operators.ranking import after_running_max
 from shoplake.sources.tables import Warehouse, resolve_namespace
-from shoplake.streaming.common import run_file_stream
-from shoplake.streaming.daily_revenue import days_filter, read_staged_months
+from shoplake.streaming.common import BatchStage, run_file_stream
+from shoplake.streaming.daily_revenue import days_filter
 
 EVENT_SCHEMA = (
     "id bigint, user_id bigint, sequence_number bigint, session_id string, created_at string, "
@@ -72,27 +72,25 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
     wh = Warehouse(spark, root, target)
     ns = resolve_namespace("gold", target)
     base = checkpoint.rstrip("/")
-    staged, maxima = f"{base}-accepted", f"{base}-maxima"
+    stage = BatchStage(spark, f"{base}-accepted", "event_month")
+    maxima = BatchStage(spark, f"{base}-maxima")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = None
-        if wh.path_exists(maxima):
-            prior = spark.read.parquet(maxima).where(F.col("batch_id") < batch_id)
-            carried = prior.agg(F.max("max_time")).first()[0]
-        raw_max = batch.select(parse_datetime("created_at").alias("t")).agg(F.max("t").alias("max_time"))
-        (raw_max.select(F.lit(batch_id).alias("batch_id"), "max_time").write.mode("overwrite")
-         .parquet(f"{maxima}/batch_id={batch_id}"))
+        prior = maxima.read(before_batch=batch_id)
+        carried = prior.agg(F.max("max_time")).first()[0] if prior is not None else None
+        maxima.write(batch.select(parse_datetime("created_at").alias("t")).agg(F.max("t").alias("max_time")),
+                     batch_id)
         accepted = accept_in_order(batch, carried).persist()
         try:
             pairs = accepted.select("event_month", "event_date").distinct().collect()
             if not pairs:
                 return
-            accepted.write.mode("overwrite").partitionBy("event_month").parquet(f"{staged}/batch_id={batch_id}")
+            stage.write(accepted, batch_id)
         finally:
             accepted.unpersist()
         days = sorted({r["event_date"] for r in pairs})
         months = {r["event_month"] for r in pairs}
-        touched = read_staged_months(spark, staged, months, "event_month").where(days_filter("event_date", days))
+        touched = stage.read(months).where(days_filter("event_date", days))
         recomputed = hourly_counts(touched)
         current = wh.read(table, ns) if wh.exists(table, ns) else None
         if current is not None:

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators.quality import QualityGateError
 from shoplake.plans import refresh
@@ -96,3 +97,20 @@ def test_resume_rebuilds_only_stale_tables(spark):
     refresh.refresh_layers(spark, src, root, only_stale=True)
     assert versions == {t: wh.current(t, ns)["version"] for t, ns in [("daily_revenue", "gold_prod"),
                                                                      ("rpt_top_products", "reporting_prod")]}
+
+
+def test_missing_declared_column_fails_before_writing(spark):
+    from shoplake.sources.readers import MissingColumnsError, read_sources_validated
+
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    spark.read.parquet(os.path.join(src, "products.parquet")).drop("sku").withColumn("note", F.lit("x")) \
+        .write.parquet(os.path.join(src, "products2.parquet"))
+    os.rename(os.path.join(src, "products.parquet"), os.path.join(src, "products_old.parquet"))
+    os.rename(os.path.join(src, "products2.parquet"), os.path.join(src, "products.parquet"))
+    report = {(r["source"], r["column_name"]): r["status"] for r in read_sources_validated(spark, src).collect()}
+    assert report[("products", "sku")] == "missing" and report[("products", "note")] == "extra"
+    assert report[("order_items", "id")] == "present"
+    with pytest.raises(MissingColumnsError):
+        refresh.refresh_layers(spark, src, root)
+    assert refresh.stored_tables(spark, root) == []

@@ -87,3 +87,15 @@ def test_hourly_stream_drops_late_and_repeated_events(spark):
     got = sorted((r["window_start"], r["events"], r["sessions"], r["purchases"])
                  for r in stream_hourly_event_counts(spark, watched, root, ckpt).collect())
     assert got == [(dt.datetime(2024, 3, 4, 11), 1, 1, 0), (dt.datetime(2024, 3, 10, 10), 2, 1, 1)]
+
+
+def test_replayed_batch_is_read_once(spark):
+    from shoplake.streaming.common import BatchStage
+
+    stage = BatchStage(spark, tempfile.mkdtemp() + "/stage", "m")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "v bigint, m string")
+    stage.write(rows, 0)
+    stage.write(rows, 0)  # the same batch again, as after a failure before the stream committed it
+    stage.write(spark.createDataFrame([(3, "a")], "v bigint, m string"), 1)
+    assert sorted(r["v"] for r in stage.read(["a", "b"]).collect()) == [1, 2, 3]
+    assert sorted(r["v"] for r in stage.read(before_batch=1).collect()) == [1, 2]
