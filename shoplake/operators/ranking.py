@@ -1,29 +1,53 @@
-"""Exact ranks over a whole table without a single-task window.
+"""Exact whole-table ranks and running maxima without a single-task window.
 
 ``rank() OVER (ORDER BY x)`` with no partition sends every row to one task. Here a
 rank is ``1 + (rows strictly before the row in the order)``, computed from the
-distinct values: values are cut into buckets at approximate quantiles, each
-bucket counts its rows, bucket totals are prefix-summed over a table of at most a
-few hundred rows, and a window within each bucket adds the rows before a value in
-its own bucket. A value held by many rows collapses into one distinct row first,
-so hot values cost nothing extra.
+distinct values: values are range-partitioned into ordered buckets, each bucket
+counts its rows, bucket totals are prefix-summed over a table with one row per
+bucket, and a window within each bucket adds the rows before a value in its own
+bucket. A value held by many rows collapses into one distinct row first, so hot
+values cost nothing extra. The running maximum over an order works the same way.
+
+The number of buckets grows with the data (about a million rows each), so no task
+holds more than one bucket; the bucket table itself stays small enough to
+broadcast (it has one row per million input rows).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.session import cut_lineage
 
-_BUCKETS = 256
-# Up to this many distinct values are ranked in one window task; beyond it the
-# values are split into quantile buckets.
+# Up to this many rows are ordered in one window task; beyond it they are bucketed.
 SINGLE_TASK_LIMIT = 200_000
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _bucketed(df: DataFrame, order: Column, n: int, rows_per_bucket: int) -> DataFrame:
+    """``df`` with ``_b``: ordered bucket ids (bucket i precedes bucket i + 1 in ``order``).
+
+    Range partitioning finds the bucket bounds from a sample and places each row by
+    binary search; the result is checkpointed so every later use sees the same ids.
+    """
+    if n <= SINGLE_TASK_LIMIT:
+        return df.withColumn("_b", F.lit(0))
+    buckets = max(2, math.ceil(n / rows_per_bucket))
+    ranged = df.repartitionByRange(buckets, order).withColumn("_b", F.spark_partition_id())
+    return cut_lineage(ranged)
+
+
+def _prefix(totals: DataFrame, value: str, agg, out: str) -> DataFrame:
+    """Per bucket, ``agg`` of ``value`` over all earlier buckets (one row per bucket)."""
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_b", agg(value).over(before).alias(out))
 
 
 def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first: bool,
-                       out: str = "rows_before", buckets: int = _BUCKETS) -> DataFrame:
+                       out: str = "rows_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """One row per distinct ``value`` (NULL included) with ``out`` = rows of ``df`` before it.
 
     The order is by ``value`` (descending or ascending), with NULL values either
@@ -36,32 +60,14 @@ def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first:
         F.coalesce(F.sum(F.when(v.isNotNull(), F.col("_n"))), F.lit(0)),
         F.count(v),
     ).first()
-    distinct = counts.where(v.isNotNull())
-    cuts = []
-    if n_distinct > SINGLE_TASK_LIMIT and buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(distinct.approxQuantile(value, probs, 0.001)))
-    if cuts:
-        arr = F.array(*[F.lit(c) for c in cuts])
-        # bucket id increases along the order
-        if descending:
-            bucket = F.size(F.filter(arr, lambda c: c >= v))
-        else:
-            bucket = F.size(F.filter(arr, lambda c: c < v))
-    else:
-        bucket = F.lit(0)
-    tagged = distinct.withColumn("_b", bucket)
     order = v.desc() if descending else v.asc()
+    tagged = _bucketed(counts.where(v.isNotNull()), order, n_distinct, rows_per_bucket)
     local = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_local", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     totals = tagged.groupBy("_b").agg(F.sum("_n").alias("_t"))
-    # at most len(cuts) + 1 rows: the prefix sum over them is a tiny single-task window
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(F.sum("_t").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_b", "_off")
+    offsets = _prefix(totals, "_t", F.sum, "_off")
     ranked = tagged.join(F.broadcast(offsets), "_b").select(
-        v, (F.col("_off") + F.col("_local") + F.lit(n_nulls if nulls_first else 0)).alias(out)
+        v, (F.coalesce("_off", F.lit(0)) + F.col("_local") + F.lit(n_nulls if nulls_first else 0)).alias(out)
     )
     null_row = df.sparkSession.range(1).select(
         F.lit(None).cast(df.schema[value].dataType).alias(value),
@@ -71,38 +77,26 @@ def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first:
 
 
 def rows_before(df: DataFrame, value: str, descending: bool, nulls_first: bool,
-                out: str = "rows_before", buckets: int = _BUCKETS) -> DataFrame:
+                out: str = "rows_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out`` = number of rows of ``df`` strictly before each row (see the lookup)."""
-    lookup = rows_before_lookup(df, value, descending, nulls_first, out, buckets)
+    lookup = rows_before_lookup(df, value, descending, nulls_first, out, rows_per_bucket)
     return df.join(lookup, df[value].eqNullSafe(lookup[value]), "left").drop(lookup[value])
 
 
 def after_running_max(df: DataFrame, order: str, value: str, out: str,
-                      buckets: int = _BUCKETS) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows with a smaller ``order`` key.
 
-    ``order`` must be unique and non-NULL. The order key is split into ranges at
-    approximate quantiles; each range's maximum is prefix-maxed over the ranges
-    before it (a table of at most a few hundred rows), and a window within the
-    range covers the rows before it there. No task holds more than one range.
+    ``order`` must be unique and non-NULL. Each ordered bucket takes its running
+    maximum in its own window task; the maxima of earlier buckets come from a
+    prefix over the one-row-per-bucket table.
     """
     base = cut_lineage(df)
-    n = base.count()
     o = F.col(order)
-    cuts = []
-    if n > SINGLE_TASK_LIMIT and buckets > 1:
-        cuts = sorted(set(base.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001)))
-    if cuts:
-        arr = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(arr, lambda c: c < o))
-    else:
-        bucket = F.lit(0)
-    tagged = base.withColumn("_b", bucket)
+    tagged = _bucketed(base, o.asc(), base.count(), rows_per_bucket)
     within = Window.partitionBy("_b").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_in", F.max(value).over(within))
     bucket_max = tagged.groupBy("_b").agg(F.max(value).alias("_bm"))
-    prefix = bucket_max.withColumn(
-        "_before", F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_b", "_before")
+    prefix = _prefix(bucket_max, "_bm", F.max, "_before")
     joined = tagged.join(F.broadcast(prefix), "_b")
     return joined.withColumn(out, F.greatest("_in", "_before")).drop("_b", "_in", "_before")

@@ -29,7 +29,8 @@ def test_rows_before_matches_brute_force(spark, bucketed, descending, nulls_firs
     rnd = random.Random(7)
     values = [rnd.choice([None, *range(40)]) for _ in range(600)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v long")
-    got = {r["i"]: r["b"] for r in ranking.rows_before(df, "v", descending, nulls_first, out="b", buckets=16).collect()}
+    got = {r["i"]: r["b"] for r in ranking.rows_before(df, "v", descending, nulls_first, out="b",
+                                                         rows_per_bucket=4).collect()}
     want = brute_before(values, descending, nulls_first)
     assert [got[i] for i in range(len(values))] == want
 
@@ -38,7 +39,7 @@ def test_running_max_matches_brute_force(spark, bucketed):
     rnd = random.Random(3)
     vals = [rnd.choice([None, *range(1000)]) for _ in range(500)]
     df = spark.createDataFrame([(i * 3, v) for i, v in enumerate(vals)], "id long, v long")
-    got = {r["id"]: r["m"] for r in ranking.after_running_max(df, "id", "v", "m", buckets=8).collect()}
+    got = {r["id"]: r["m"] for r in ranking.after_running_max(df, "id", "v", "m", rows_per_bucket=60).collect()}
     running, want = None, []
     for v in vals:
         want.append(running)
