@@ -27,7 +27,7 @@ SINGLE_TASK_LIMIT = 200_000
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucketed(df: DataFrame, order: Column, n: int, rows_per_bucket: int) -> DataFrame:
+def _bucketed(df: DataFrame, order: Column, n: int, rows_per_bucket: int | None) -> DataFrame:
     """``df`` with ``_b``: ordered bucket ids (bucket i precedes bucket i + 1 in ``order``).
 
     Range partitioning finds the bucket bounds from a sample and places each row by
@@ -35,7 +35,7 @@ def _bucketed(df: DataFrame, order: Column, n: int, rows_per_bucket: int) -> Dat
     """
     if n <= SINGLE_TASK_LIMIT:
         return df.withColumn("_b", F.lit(0))
-    buckets = max(2, math.ceil(n / rows_per_bucket))
+    buckets = max(2, math.ceil(n / (rows_per_bucket or ROWS_PER_BUCKET)))
     ranged = df.repartitionByRange(buckets, order).withColumn("_b", F.spark_partition_id())
     return cut_lineage(ranged)
 
@@ -47,7 +47,7 @@ def _prefix(totals: DataFrame, value: str, agg, out: str) -> DataFrame:
 
 
 def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first: bool,
-                       out: str = "rows_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                       out: str = "rows_before", rows_per_bucket: int | None = None) -> DataFrame:
     """One row per distinct ``value`` (NULL included) with ``out`` = rows of ``df`` before it.
 
     The order is by ``value`` (descending or ascending), with NULL values either
@@ -77,14 +77,14 @@ def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first:
 
 
 def rows_before(df: DataFrame, value: str, descending: bool, nulls_first: bool,
-                out: str = "rows_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                out: str = "rows_before", rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out`` = number of rows of ``df`` strictly before each row (see the lookup)."""
     lookup = rows_before_lookup(df, value, descending, nulls_first, out, rows_per_bucket)
     return df.join(lookup, df[value].eqNullSafe(lookup[value]), "left").drop(lookup[value])
 
 
 def after_running_max(df: DataFrame, order: str, value: str, out: str,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows with a smaller ``order`` key.
 
     ``order`` must be unique and non-NULL. Each ordered bucket takes its running

@@ -367,6 +367,15 @@ def event_surrogate_keys_binary(spark, source_dir):
     return events.event_surrogate_keys(_events(spark, source_dir), binary=True)
 
 
+def stg_events(spark, source_dir, target: str = DEFAULT_TARGET):
+    """Store the silver click-stream table and return it."""
+    df = events.stg_events(_events(spark, source_dir))
+    wh = Warehouse(spark, warehouse_root(spark), target)
+    ns = resolve_namespace("silver", target)
+    wh.write(df, "stg_events", ns, description="Click-stream events, one per id, with parsed time and key.")
+    return wh.read("stg_events", ns)
+
+
 def deduplicate_events(spark, source_dir):
     return events.deduplicate_events(_events(spark, source_dir))
 

@@ -46,3 +46,20 @@ def test_running_max_matches_brute_force(spark, bucketed):
         if v is not None:
             running = v if running is None else max(running, v)
     assert [got[i * 3] for i in range(len(vals))] == want
+
+
+@pytest.mark.parametrize("name", ["customer_rfm_scores", "late_event_counts", "brand_revenue_ranking",
+                                  "rpt_top_products"])
+def test_bucketed_jobs_match_reference_sql(spark, monkeypatch, name):
+    from shoplake.operators import events, reporting, sales
+    from shoplake.plans import jobs
+    from tests.compare import difference, duck
+    from tests.conftest import data_dir
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+    sql = {"customer_rfm_scores": sales.CUSTOMER_RFM_SCORES_SQL, "late_event_counts": events.LATE_EVENT_COUNTS_SQL,
+           "brand_revenue_ranking": sales.BRAND_REVENUE_RANKING_SQL,
+           "rpt_top_products": reporting.RPT_TOP_PRODUCTS_SQL}[name]
+    folder = data_dir("sf0.01")
+    assert difference(getattr(jobs, name)(spark, folder), duck(folder), sql) is None
