@@ -84,13 +84,14 @@ def return_features(order_items: DataFrame, products: DataFrame, users: DataFram
         F.col("id").alias("product_id"), F.col("category").alias("product_category"),
         "department", "retail_price",
     ).groupBy("product_id").agg(
-        F.first("product_category", ignorenulls=True).alias("product_category"),
-        F.first("department", ignorenulls=True).alias("department"),
+        # a re-listed product or repeated account keeps one deterministic value per attribute
+        F.max("product_category").alias("product_category"),
+        F.max("department").alias("department"),
         F.max("retail_price").alias("retail_price"),
     )
     people = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(
-        F.first(norm("gender"), ignorenulls=True).alias("gender"),
-        F.first(norm("traffic_source"), ignorenulls=True).alias("traffic_source"),
+        F.max(norm("gender")).alias("gender"),
+        F.max(norm("traffic_source")).alias("traffic_source"),
         F.max("age").alias("age"),
     )
     joined = items.join(cat, "product_id", "left").join(people, "user_id", "left")

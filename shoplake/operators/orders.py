@@ -19,15 +19,15 @@ def order_status_counts(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(later, earlier):
-    return F.unix_seconds(F.col(later)) - F.unix_seconds(F.col(earlier))
+def _micros(later, earlier):
+    return F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
 
 
 def fulfillment_lead_times(stg_orders: DataFrame) -> DataFrame:
     """Mean hours from order to shipment and from shipment to delivery, per order month.
 
-    Exact repeats of a header are counted once. Means are exact over whole
-    seconds and rounded half away from zero to two decimals.
+    Exact repeats of a header are counted once. Means are exact over
+    microseconds and rounded half away from zero to two decimals.
     """
     rows = stg_orders.distinct()
     shipped = F.col("shipped_at").isNotNull()
@@ -35,16 +35,17 @@ def fulfillment_lead_times(stg_orders: DataFrame) -> DataFrame:
     agg = rows.groupBy("order_month").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.when(shipped, F.lit(1))).alias("shipped"),
-        F.sum(F.when(shipped, _seconds("shipped_at", "created_at"))).alias("_ship_s"),
+        F.sum(F.when(shipped, _micros("shipped_at", "created_at"))).alias("_ship_us"),
         F.count(F.when(delivered, F.lit(1))).alias("delivered"),
-        F.sum(F.when(delivered, _seconds("delivered_at", "shipped_at"))).alias("_deliver_s"),
+        F.sum(F.when(delivered, _micros("delivered_at", "shipped_at"))).alias("_deliver_us"),
     )
-    # hundredths of an hour = round(100 * seconds / (3600 * n))
+    # hundredths of an hour = round(100 * micros / (3.6e9 * n))
+    hour = 3_600_000_000
     return agg.select(
         "order_month", "orders", "shipped",
-        rounded_ratio(F.col("_ship_s"), F.col("shipped") * 3600, 100).alias("hours_to_ship"),
+        rounded_ratio(F.col("_ship_us"), F.col("shipped") * hour, 100).alias("hours_to_ship"),
         "delivered",
-        rounded_ratio(F.col("_deliver_s"), F.col("delivered") * 3600, 100).alias("hours_to_deliver"),
+        rounded_ratio(F.col("_deliver_us"), F.col("delivered") * hour, 100).alias("hours_to_deliver"),
     )
 
 
@@ -74,15 +75,16 @@ FROM so GROUP BY order_month, status
 
 FULFILLMENT_LEAD_TIMES_SQL = f"""
 WITH so AS (SELECT DISTINCT * FROM ({STG_ORDERS_SQL})),
-x AS (SELECT *, epoch(shipped_at) - epoch(created_at) AS ship_s, epoch(delivered_at) - epoch(shipped_at) AS deliver_s
+x AS (SELECT *, epoch_us(shipped_at) - epoch_us(created_at) AS ship_us,
+             epoch_us(delivered_at) - epoch_us(shipped_at) AS deliver_us
       FROM so)
 SELECT order_month, count(DISTINCT order_id) AS orders,
        count(*) FILTER (WHERE shipped_at IS NOT NULL) AS shipped,
-       {q.ratio('sum(CAST(ship_s AS BIGINT)) FILTER (WHERE shipped_at IS NOT NULL)',
-                '3600 * count(*) FILTER (WHERE shipped_at IS NOT NULL)', 100)} AS hours_to_ship,
+       {q.ratio('sum(ship_us) FILTER (WHERE shipped_at IS NOT NULL)',
+                '3600000000 * count(*) FILTER (WHERE shipped_at IS NOT NULL)', 100)} AS hours_to_ship,
        count(*) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL) AS delivered,
-       {q.ratio('sum(CAST(deliver_s AS BIGINT)) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)',
-                '3600 * count(*) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)', 100)}
+       {q.ratio('sum(deliver_us) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)',
+                '3600000000 * count(*) FILTER (WHERE shipped_at IS NOT NULL AND delivered_at IS NOT NULL)', 100)}
          AS hours_to_deliver
 FROM x GROUP BY order_month
 """
