@@ -37,3 +37,14 @@ def test_write_table_returns_stored_rows(spark):
     back = write_table(spark, df, "x", root, layer="gold", target="dev")
     assert back.count() == 2
     assert Warehouse(spark, root).exists("x", "gold_dev")
+
+
+def test_half_written_version_is_never_read(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    wh = Warehouse(spark, root)
+    wh.write(spark.createDataFrame([(1,)], "id bigint"), "t", "silver_prod")
+    # a newer version whose job died before its commit record was published
+    spark.createDataFrame([(9,), (9,)], "id bigint").write.parquet(
+        f"{root}/silver_prod/t/v=99999999999999999999-deadbeef")
+    assert [r[0] for r in wh.read("t", "silver_prod").collect()] == [1]
+    assert wh.current("t", "silver_prod")["rows"] == 1
