@@ -65,3 +65,22 @@ def test_forecast_recovers_a_linear_trend(spark):
     got = [(r["forecast_month"], r["forecast_revenue"]) for r in
            models.monthly_revenue_forecast(items, products).orderBy("forecast_month").collect()]
     assert got == [(dt.date(2025, 1, 1), 3400.0), (dt.date(2025, 2, 1), 3500.0), (dt.date(2025, 3, 1), 3600.0)]
+
+
+def test_value_clusters_recover_separated_groups(spark):
+    # made-up buyers in four clearly different groups: (orders each, price, days before 2026)
+    groups = {0: (1, 5.0, 900), 1: (2, 60.0, 400), 2: (6, 200.0, 100), 3: (12, 900.0, 5)}
+    rows, item = [], 0
+    for g, (orders, price, days_ago) in groups.items():
+        for u in range(25):
+            user = g * 100 + u
+            for o in range(orders):
+                item += 1
+                when = dt.datetime(2026, 1, 1) - dt.timedelta(days=days_ago + (u % 3))
+                rows.append((item, user * 1000 + o, user, 1, "Complete", when, price + u % 5))
+    items = spark.createDataFrame(rows, "id bigint, order_id bigint, user_id bigint, product_id bigint, "
+                                        "status string, created_at timestamp, sale_price double")
+    got = {r["user_id"]: r["cluster"] for r in models.customer_value_clusters(items).collect()}
+    assert {got[g * 100 + u] for g in groups for u in range(25)} == {0, 1, 2, 3}
+    for g in groups:
+        assert {got[g * 100 + u] for u in range(25)} == {g}
