@@ -1,6 +1,6 @@
-"""SQL text (DuckDB dialect) for reference queries that restate what a job computes.
+"""SQL text (DuckDB dialect) for oracle queries that restate what a job computes.
 
-The reference queries are written independently of the Spark plans, in plain SQL
+The oracle queries are written independently of the Spark plans, in plain SQL
 over the raw source tables, and the tests compare the two. These helpers spell
 out the shared value rules once: whitespace trimming, cents, exact ratios and
 UTC calendar days.

@@ -79,7 +79,7 @@ def frequent_product_sets(valid_sales: DataFrame, min_orders: int = 5) -> DataFr
     )
 
 
-# Reference SQL (DuckDB): plain self-joins over all basket pairs and triples.
+# Oracle SQL (DuckDB): plain self-joins over all basket pairs and triples.
 _BASKETS = f"""b AS (
   SELECT DISTINCT order_id, product_id FROM order_items
   WHERE id IS NOT NULL AND {q.norm('status')} IS NOT NULL AND {q.norm('status')} NOT IN ('cancelled', 'returned')

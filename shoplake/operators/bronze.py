@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference SQL over the raw sources, one per bronze table.
+# Oracle SQL (DuckDB) over the raw sources, one per bronze table.
 BRONZE_ORDERS_SQL = """
 SELECT order_id, user_id, status, gender, created_at, returned_at, shipped_at, delivered_at, num_of_item
 FROM shop_orders

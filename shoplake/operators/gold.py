@@ -142,7 +142,7 @@ def user_cohorts(stg_items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw sources, in the plain form: one pass per
+# Oracle SQL (DuckDB) over the raw sources, in the plain form: one pass per
 # measure, joins where the Spark plan uses windows.
 _STG = f"stg AS ({STG_ORDER_ITEMS_SQL})"
 _VALID = f"v AS (SELECT * FROM stg WHERE {q.VALID})"

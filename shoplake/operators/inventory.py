@@ -70,7 +70,7 @@ def inventory_sale_mismatch(order_items: DataFrame, inventory: DataFrame) -> Dat
     return joined.select("id", "inventory_item_id", F.explode(problems).alias("problem"))
 
 
-# Reference SQL (DuckDB) over the raw sources.
+# Oracle SQL (DuckDB) over the raw sources.
 INVENTORY_ON_HAND_BY_PRODUCT_SQL = f"""
 SELECT product_id, count(*) AS stocked, count(sold_at) AS sold, count(*) - count(sold_at) AS on_hand,
        {q.ratio('sum(epoch_us(sold_at) - epoch_us(created_at))', '86400000000 * count(sold_at)', 100)}

@@ -65,7 +65,7 @@ def order_item_count_mismatch(orders: DataFrame, order_items: DataFrame) -> Data
     return joined.where(F.col("num_of_item").isNull() | (F.col("num_of_item") != F.col("item_rows")))
 
 
-# Reference SQL (DuckDB) over the raw sources.
+# Oracle SQL (DuckDB) over the raw sources.
 ORDER_STATUS_COUNTS_SQL = f"""
 WITH so AS ({STG_ORDERS_SQL})
 SELECT order_month, status, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS users,

@@ -234,7 +234,7 @@ def clean_order_items(order_items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw sources.
+# Oracle SQL (DuckDB) over the raw sources.
 _ITEM_COLS = ("id, order_id, user_id, product_id, inventory_item_id, status, created_at, shipped_at, "
               "delivered_at, returned_at, sale_price")
 CHECK_NOT_NULL_ORDER_ITEM_IDS_SQL = "SELECT * FROM order_items WHERE id IS NULL"

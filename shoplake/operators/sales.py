@@ -207,10 +207,10 @@ def repeat_purchase_rate_by_cohort(order_items: DataFrame) -> DataFrame:
     )
 
 
-RFM_REFERENCE_DAY = _dt.date(2026, 1, 1)
+RFM_AS_OF_DAY = _dt.date(2026, 1, 1)
 
 
-def customer_rfm_scores(order_items: DataFrame, as_of: _dt.date = RFM_REFERENCE_DAY) -> DataFrame:
+def customer_rfm_scores(order_items: DataFrame, as_of: _dt.date = RFM_AS_OF_DAY) -> DataFrame:
     """Recency, frequency and monetary scores of 1 to 5 for every buyer.
 
     Each score is ``1 + floor(5 * k / n)`` with k the buyers strictly worse on that
@@ -314,7 +314,7 @@ def cohort_retention_rates(cohorts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw sources.
+# Oracle SQL (DuckDB) over the raw sources.
 _FACTS = f"""facts AS (
   SELECT id, order_id, user_id, product_id, {q.norm('status')} AS status, sale_price,
          {q.cents('sale_price')} AS price_cents, created_at, {q.day('created_at')} AS order_date,

@@ -95,7 +95,7 @@ def valid_items(stg_items: DataFrame) -> DataFrame:
     return stg_items.where(status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES))
 
 
-# Reference SQL (DuckDB) over the raw sources.
+# Oracle SQL (DuckDB) over the raw sources.
 STG_ORDERS_SQL = f"""
 SELECT order_id, user_id, {q.norm('status')} AS status, {q.norm('gender')} AS gender, created_at, returned_at,
        shipped_at, delivered_at, num_of_item, {q.day('created_at')} AS order_date,

@@ -159,7 +159,7 @@ def _report_frames(spark, source_dir, target):
 
 
 def quality_report(spark, source_dir, target: str = DEFAULT_TARGET):
-    """All 39 assertions over the sources and every layer table as its contract defines it.
+    """All 39 assertions over the sources and every layer table as this library defines it.
 
     The layer tables are evaluated as fused plans from the sources, so the report
     reads the sources once per checked table and stores nothing; the refresh

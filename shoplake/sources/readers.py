@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.schemas import SOURCE_COLUMNS, UNDECLARED_SOURCES
 
-# Names the upstream project uses for the shop sources, mapped to stored names.
+# Short source names accepted beside the stored names.
 SOURCE_ALIASES = {"orders": "shop_orders", "users": "shop_users", "events": "web_events"}
 
 
@@ -75,6 +75,6 @@ def read_sources_validated(spark: SparkSession, location: str, fail_on_missing:
     return result
 
 
-# Reference SQL (DuckDB) for the pass-through sources.
+# Oracle SQL (DuckDB) for the pass-through sources.
 READ_EVENTS_SOURCE_SQL = "SELECT * FROM web_events"
 READ_INVENTORY_ITEMS_SOURCE_SQL = "SELECT * FROM inventory_items"

@@ -104,7 +104,7 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
     return wh.read(table, ns)
 
 
-# Reference SQL (DuckDB): the final hourly table over the whole event table in id order.
+# Oracle SQL (DuckDB): the final hourly table over the whole event table in id order.
 HOURLY_EVENT_COUNTS_SQL = f"""
 WITH d AS (SELECT DISTINCT id, created_at, session_id, event_type FROM web_events),
 t AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM d),

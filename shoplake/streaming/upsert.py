@@ -60,7 +60,7 @@ def stream_order_items_upsert(spark: SparkSession, items_path: str, root: str, c
     return wh.read(table, ns)
 
 
-# Reference SQL (DuckDB): the winning row per id over the whole item table.
+# Oracle SQL (DuckDB): the winning row per id over the whole item table.
 ORDER_ITEMS_CURRENT_SQL = """
 SELECT id, order_id, user_id, product_id, inventory_item_id, status, created_at, shipped_at, delivered_at,
        returned_at, sale_price

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force and error bounds."""
+"""Queries without oracle SQL, checked against brute force and error bounds."""
 
 import collections
 

@@ -1,4 +1,4 @@
-"""The quality report, recomputed rule by rule in DuckDB from each table's reference query."""
+"""The quality report, recomputed rule by rule in DuckDB from each table's oracle query."""
 
 import pytest
 

@@ -50,7 +50,7 @@ def test_running_max_matches_brute_force(spark, bucketed):
 
 @pytest.mark.parametrize("name", ["customer_rfm_scores", "late_event_counts", "brand_revenue_ranking",
                                   "rpt_top_products"])
-def test_bucketed_jobs_match_reference_sql(spark, monkeypatch, name):
+def test_bucketed_jobs_match_oracle_sql(spark, monkeypatch, name):
     from shoplake.operators import events, reporting, sales
     from shoplake.plans import jobs
     from tests.compare import difference, duck
