@@ -10,6 +10,7 @@ from shoplake.functions import sqltext as q
 from shoplake.operators.gold import DAILY_REVENUE_BODY, PRODUCT_KEYS, PRODUCT_PERFORMANCE_BODY
 from shoplake.operators.silver import STG_ORDER_ITEMS_SQL
 from shoplake.operators.ranking import rows_before_lookup
+from shoplake.session import cut_lineage
 
 
 def rpt_executive_summary(daily: DataFrame) -> DataFrame:
@@ -47,6 +48,8 @@ def rpt_top_products(performance: DataFrame, n: int = 50) -> DataFrame:
     final task; the margin rank counts all products with a greater margin using
     the bucketed exact rank, so no task sees the whole catalogue.
     """
+    # one row per product: computed once, then read by both the cut and the margin ranks
+    performance = cut_lineage(performance)
     top = performance.withColumn(
         "revenue_rank",
         F.rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last())).cast("bigint"),

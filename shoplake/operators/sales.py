@@ -85,11 +85,11 @@ def top_products_per_category(performance: DataFrame, n: int = 5) -> DataFrame:
 
 def brand_revenue_ranking(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Units, buyers and revenue per brand, ranked by revenue (ties share, NULLs last)."""
-    agg = with_products(valid_sales(order_items), products).groupBy("product_brand").agg(
+    agg = cut_lineage(with_products(valid_sales(order_items), products).groupBy("product_brand").agg(
         F.count(F.lit(1)).alias("items"),
         F.countDistinct("user_id").alias("buyers"),
         F.sum("price_cents").alias("_rev"),
-    )
+    ))
     ranks = rows_before_lookup(agg, "_rev", descending=True, nulls_first=False, out="_before")
     ranked = agg.join(ranks, agg["_rev"].eqNullSafe(ranks["_rev"]), "left").drop(ranks["_rev"])
     return ranked.select(
