@@ -2,7 +2,8 @@
 
 Layer-table jobs compute their table as one fused plan from the sources, store it
 in its layer namespace under the session's shared folder, and return the stored
-table. Refresh and quality jobs work on the stored layers.
+table. Refresh jobs and the layer gate work on the stored layers; the quality
+report evaluates the layer tables as fused plans.
 """
 
 from __future__ import annotations
@@ -147,7 +148,8 @@ def refresh_resume_after_stop(spark, source_dir, target: str = DEFAULT_TARGET):
     return _rows(spark, refresh.stored_tables(spark, root, target), "layer string, table_name string, row_count bigint")
 
 
-def _report_frames(spark, source_dir, target):
+def _stored_layers(spark, source_dir, target):
+    """Sources and stored layer tables, rebuilding (unchecked) any that are missing or stale."""
     root = warehouse_root(spark)
     refresh.refresh_layers(spark, source_dir, root, target=target, gate=False, only_stale=True, check=False)
     wh = Warehouse(spark, root, target)
@@ -175,14 +177,22 @@ def quality_report(spark, source_dir, target: str = DEFAULT_TARGET):
 
 
 def layer_quality_gate(spark, source_dir, layer: str = "reporting", target: str = DEFAULT_TARGET):
-    """One layer's assertion rows; raises QualityGateError when any fails."""
+    """One layer's assertion rows over its stored tables; fails when any assertion fails.
+
+    The rows are stored as ``gate_<layer>`` in namespace ``quality_<target>`` first,
+    then QualityGateError is raised if any row did not pass.
+    """
     configure(spark)
     if layer not in quality.QUALITY_LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
-    tables = _report_frames(spark, source_dir, target)
+    tables = _stored_layers(spark, source_dir, target)
     rows = quality.quality_report(tables, layer=layer).collect()
+    report = _rows(spark, rows, quality.REPORT_SCHEMA)
+    wh = Warehouse(spark, warehouse_root(spark), target)
+    ns = resolve_namespace("quality", target)
+    wh.write(report, f"gate_{layer}", ns, description=f"Assertion results of layer {layer}.")
     quality.enforce(rows, layer)
-    return _rows(spark, rows, quality.REPORT_SCHEMA)
+    return wh.read(f"gate_{layer}", ns)
 
 
 
