@@ -4,16 +4,20 @@ For each id the winning row has the greatest ``created_at`` (NULL least), then
 the greatest status text, then the greatest price; rows equal in all of these
 are ordered by their remaining columns so the choice never depends on arrival.
 Merging is a grouped maximum over the stored state and the batch, so replaying
-a batch gives the same table.
+a batch gives the same table. State is kept in ranges of the item id, and a batch
+rewrites only the ranges it touches (new items have new, increasing ids).
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import SOURCE_COLUMNS
-from shoplake.sources.tables import Warehouse, resolve_namespace
+from shoplake.sources.tables import resolve_namespace
 from shoplake.streaming.common import run_file_stream
 
 ITEM_COLUMNS = [c for c, _ in SOURCE_COLUMNS["order_items"]]
@@ -41,23 +45,75 @@ def merge_items(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_id(rows)
 
 
+class RangedState:
+    """A current-state table split into ranges of its key; a merge rewrites only touched ranges.
+
+    Each merge writes the merged rows of the ranges its batch touches into a fresh
+    version folder (``v=<id>/range=<k>``) and then publishes a manifest, by rename
+    under the next sequence number, mapping every range to the version holding it.
+    Readers use the newest manifest. Nothing is overwritten or deleted, a merge that
+    dies before its manifest is invisible, and the work of a merge is proportional
+    to the ranges it touches rather than to the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str = "id", range_size: int = 1 << 20):
+        from shoplake.sources.tables import _FS
+
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.key = key
+        self.range_size = range_size
+        self._fs = _FS(spark, self.base)
+
+    def _manifest(self) -> tuple[int, dict[str, str]]:
+        names = [n for n in self._fs.list_names(f"{self.base}/_manifests") if n.endswith(".json")]
+        if not names:
+            return 0, {}
+        latest = max(names)
+        return int(latest.split(".")[0]), json.loads(self._fs.read_text(f"{self.base}/_manifests/{latest}"))
+
+    def _paths(self, ranges: dict[str, str]) -> list[str]:
+        return [f"{self.base}/v={version}/range={k}" for k, version in sorted(ranges.items())]
+
+    def read(self, ranges=None) -> DataFrame | None:
+        """The current rows (of the given ranges only, when given)."""
+        _, manifest = self._manifest()
+        if ranges is not None:
+            manifest = {k: v for k, v in manifest.items() if k in {str(r) for r in ranges}}
+        if not manifest:
+            return None
+        return self.spark.read.parquet(*self._paths(manifest))
+
+    def merge(self, batch: DataFrame, merge) -> None:
+        """Merge ``batch`` into the touched ranges with ``merge(state_rows, batch_rows)``."""
+        keyed = batch.where(F.col(self.key).isNotNull())
+        range_of = F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint")
+        touched = [str(r[0]) for r in keyed.select(range_of).distinct().collect()]
+        if not touched:
+            return
+        seq, manifest = self._manifest()
+        current = self.read(touched)
+        merged = merge(current, keyed).withColumn("range", range_of)
+        version = uuid.uuid4().hex
+        merged.write.mode("errorifexists").partitionBy("range").parquet(f"{self.base}/v={version}")
+        manifest = {**manifest, **{k: version for k in touched}}
+        self._fs.publish_text(f"{self.base}/_manifests/{seq + 1:020d}.json", json.dumps(manifest, sort_keys=True))
+
+
 def stream_order_items_upsert(spark: SparkSession, items_path: str, root: str, checkpoint: str,
                               target: str = "prod", max_files_per_trigger: int | None = None,
                               table: str = "order_items_current") -> DataFrame:
-    """Run the stream over the files now present; return the stored current-state table."""
-    wh = Warehouse(spark, root, target)
-    ns = resolve_namespace("silver", target)
+    """Run the stream over the files now present; return the current-state table."""
+    state = RangedState(spark, f"{root}/{resolve_namespace('silver', target)}/{table}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = wh.read(table, ns) if wh.exists(table, ns) else None
-        wh.write(merge_items(state, batch), table, ns,
-                 description="Current state of each order item, merged from the item stream.",
-                 inputs={"batch_id": batch_id})
+        state.merge(batch, merge_items)
 
     run_file_stream(spark, items_path, ITEM_SCHEMA, process, checkpoint, max_files_per_trigger)
-    if not wh.exists(table, ns):
+    current = state.read()
+    if current is None:
         return spark.createDataFrame([], ITEM_SCHEMA)
-    return wh.read(table, ns)
+    return current.select(*ITEM_COLUMNS)
 
 
 # Oracle SQL (DuckDB): the winning row per id over the whole item table.

@@ -99,3 +99,17 @@ def test_replayed_batch_is_read_once(spark):
     stage.write(spark.createDataFrame([(3, "a")], "v bigint, m string"), 1)
     assert sorted(r["v"] for r in stage.read(["a", "b"]).collect()) == [1, 2, 3]
     assert sorted(r["v"] for r in stage.read(before_batch=1).collect()) == [1, 2]
+
+
+def test_ranged_state_rewrites_only_touched_ranges(spark):
+    from shoplake.streaming.upsert import RangedState, merge_items
+
+    state = RangedState(spark, tempfile.mkdtemp() + "/state", range_size=10)
+    state.merge(spark.createDataFrame(items_rows(0, 30), ITEM_SCHEMA), merge_items)
+    first = state._manifest()[1]
+    changed = [(5, 2, 5, 2, 5, "Shipped", T + dt.timedelta(days=9), None, None, None, 15.0)]
+    state.merge(spark.createDataFrame(changed, ITEM_SCHEMA), merge_items)
+    second = state._manifest()[1]
+    assert {k for k in second if second[k] != first[k]} == {"0"}
+    rows = {r["id"]: r["status"] for r in state.read().collect()}
+    assert len(rows) == 30 and rows[5] == "Shipped"
