@@ -114,3 +114,47 @@ def test_missing_declared_column_fails_before_writing(spark):
     with pytest.raises(MissingColumnsError):
         refresh.refresh_layers(spark, src, root)
     assert refresh.stored_tables(spark, root) == []
+
+
+def test_resume_after_a_crash_matches_an_uninterrupted_run(spark, monkeypatch):
+    import dataclasses
+
+    from shoplake.plans import layers
+    from shoplake.sources.tables import Warehouse, resolve_namespace
+
+    src, crashed, clean = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    refresh.refresh_layers(spark, src, clean)
+
+    spec = layers.SPECS["product_performance"]
+
+    def boom(*_):
+        raise RuntimeError("executor lost for good")  # made up: the job dies while building gold
+
+    monkeypatch.setitem(layers.SPECS, "product_performance", dataclasses.replace(spec, build=boom))
+    with pytest.raises(RuntimeError):
+        refresh.refresh_layers(spark, src, crashed)
+    stored = {t for _, t, _ in refresh.stored_tables(spark, crashed)}
+    assert "daily_revenue" in stored and "product_performance" not in stored
+    monkeypatch.setitem(layers.SPECS, "product_performance", spec)
+
+    refresh.refresh_layers(spark, src, crashed, only_stale=True)
+    a, b = Warehouse(spark, crashed), Warehouse(spark, clean)
+    for t in layers.TABLES:
+        ns = resolve_namespace(t.layer, "prod")
+        assert sorted(map(repr, a.read(t.name, ns).collect())) == sorted(map(repr, b.read(t.name, ns).collect())), t.name
+    versions = {t.name: a.current(t.name, resolve_namespace(t.layer, "prod"))["version"] for t in layers.TABLES}
+    refresh.refresh_layers(spark, src, crashed, only_stale=True)
+    assert versions == {t.name: a.current(t.name, resolve_namespace(t.layer, "prod"))["version"] for t in layers.TABLES}
+
+
+def test_command_line_runs_one_layer(spark):
+    from shoplake import cli
+
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--layer", "bronze", "--target", "dev"]) == 0
+    assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--target", "dev"]) == 0
+    write_sources(spark, src, repeat_product=True)
+    assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--layer", "bronze", "--target", "dev"]) == 0
+    assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--layer", "silver", "--target", "dev"]) == 1
