@@ -7,13 +7,12 @@ result is swapped in as a new version of the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shoplake.functions import utc_date
 from shoplake.operators import bronze, gold, silver
 from shoplake.sources.tables import Warehouse
-from shoplake.streaming.daily_revenue import merge_days
+from shoplake.streaming.daily_revenue import merge_days, on_days
 
 
 def touched_days(batch_items: DataFrame) -> list:
@@ -21,16 +20,6 @@ def touched_days(batch_items: DataFrame) -> list:
     return [r[0] for r in batch_items.select(utc_date("created_at")).distinct().collect()]
 
 
-def created_on(days: list) -> Column:
-    """Items whose UTC day of ``created_at`` is one of ``days`` (a NULL day: NULL time)."""
-    day = utc_date("created_at")
-    known = [d for d in days if d is not None]
-    cond = day.isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("created_at").isNull()
-    return cond
-
-
 def merge_daily_revenue(wh: Warehouse, namespace: str, all_items: DataFrame, batch_items: DataFrame,
                         products: DataFrame, table: str = "daily_revenue") -> DataFrame:
     """Upsert the days ``batch_items`` touch into the stored daily table; return it.
@@ -42,7 +31,7 @@ def merge_daily_revenue(wh: Warehouse, namespace: str, all_items: DataFrame, bat
     current = wh.read(table, namespace) if wh.exists(table, namespace) else None
     if not days:
         return current
-    items = all_items.where(created_on(days))
+    items = on_days(all_items.withColumn("_day", utc_date("created_at")), "_day", days).drop("_day")
     recomputed = gold.daily_revenue(
         silver.stg_order_items(bronze.bronze_order_items(items), bronze.bronze_products(products))
     )
@@ -61,4 +50,4 @@ def store_daily_revenue(wh: Warehouse, namespace: str, items: DataFrame, product
     return wh.read(table, namespace)
 
 
-__all__ = ["created_on", "merge_daily_revenue", "store_daily_revenue", "touched_days"]
+__all__ = ["merge_daily_revenue", "store_daily_revenue", "touched_days"]

@@ -21,21 +21,26 @@ from shoplake.streaming.common import BatchStage, run_file_stream
 ITEM_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["order_items"])
 
 
-def days_filter(column: str, days: list) -> F.Column:
-    """Rows whose day is in ``days``; a NULL in ``days`` selects the NULL day."""
-    c = F.col(column)
-    known = [d for d in days if d is not None]
-    cond = c.isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | c.isNull()
-    return cond
+def _day_table(spark: SparkSession, column: str, days: list) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in days], f"{column} date")
+
+
+def on_days(df: DataFrame, column: str, days: list, keep: bool = True) -> DataFrame:
+    """Rows whose ``column`` is (``keep``) or is not one of ``days``; a NULL in ``days`` means the NULL day.
+
+    A semi (or anti) join with a broadcast table of the days: one row per calendar
+    day touched, so its size is bounded by the calendar, not by the data.
+    """
+    table = _day_table(df.sparkSession, "_day", days)
+    cond = df[column].eqNullSafe(table["_day"])
+    return df.join(F.broadcast(table), cond, "left_semi" if keep else "left_anti")
 
 
 def merge_days(stored: DataFrame | None, recomputed: DataFrame, days: list) -> DataFrame:
     """Stored rows of untouched days, plus the recomputed rows of touched days."""
     if stored is None:
         return recomputed
-    return stored.where(~days_filter("order_date", days)).unionByName(recomputed)
+    return on_days(stored, "order_date", days, keep=False).unionByName(recomputed)
 
 
 def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFrame, root: str,
@@ -60,7 +65,7 @@ def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFra
             keyed.unpersist()
         days = sorted({r["order_date"] for r in pairs}, key=lambda d: (d is not None, d))
         months = {r["order_month"] for r in pairs}
-        items = stage.read(months).where(days_filter("order_date", days))
+        items = on_days(stage.read(months), "order_date", days)
         items = items.select(*[c for c, _ in SOURCE_COLUMNS["order_items"]])
         recomputed = gold.daily_revenue(silver.stg_order_items(bronze.bronze_order_items(items), catalogue))
         current = wh.read(table, ns) if wh.exists(table, ns) else None

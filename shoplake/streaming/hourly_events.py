@@ -21,7 +21,7 @@ from shoplake.operators.events import EVENT_TIME_SQL, deduplicate_events
 from shoplake.operators.ranking import after_running_max
 from shoplake.sources.tables import Warehouse, resolve_namespace
 from shoplake.streaming.common import BatchStage, run_file_stream
-from shoplake.streaming.daily_revenue import days_filter
+from shoplake.streaming.daily_revenue import on_days
 
 EVENT_SCHEMA = (
     "id bigint, user_id bigint, sequence_number bigint, session_id string, created_at string, "
@@ -90,11 +90,11 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
             accepted.unpersist()
         days = sorted({r["event_date"] for r in pairs})
         months = {r["event_month"] for r in pairs}
-        touched = stage.read(months).where(days_filter("event_date", days))
+        touched = on_days(stage.read(months), "event_date", days)
         recomputed = hourly_counts(touched)
         current = wh.read(table, ns) if wh.exists(table, ns) else None
         if current is not None:
-            keep = current.withColumn("_d", F.to_date("window_start")).where(~days_filter("_d", days)).drop("_d")
+            keep = on_days(current.withColumn("_d", F.to_date("window_start")), "_d", days, keep=False).drop("_d")
             merged = keep.unionByName(recomputed)
         else:
             merged = recomputed
