@@ -3,7 +3,7 @@
 Layer-table jobs compute their table as one fused plan from the sources, store it
 in its layer namespace under the session's shared folder, and return the stored
 table. Refresh jobs and the layer gate work on the stored layers; the quality
-report evaluates the layer tables as fused plans.
+report reads stored tables that are current and evaluates the others as fused plans.
 """
 
 from __future__ import annotations
@@ -161,17 +161,21 @@ def _stored_layers(spark, source_dir, target):
 
 
 def quality_report(spark, source_dir, target: str = DEFAULT_TARGET):
-    """All 39 assertions over the sources and every layer table as this library defines it.
+    """All 39 assertions over the sources and every layer table.
 
-    The layer tables are evaluated as fused plans from the sources, so the report
-    reads the sources once per checked table and stores nothing; the refresh
-    jobs run the same assertions over the stored tables.
+    A layer table is read from storage when its stored version was built from the
+    current inputs (the usual case after a refresh: the checks then read small
+    stored tables); otherwise it is evaluated as a fused plan from the sources.
+    Nothing is written.
     """
     configure(spark)
-    frames = LayerFrames(spark, source_dir, target=target)
-    tables = {s: frames.source(s) for s in refresh.SOURCES}
+    wh = Warehouse(spark, warehouse_root(spark), target)
+    fused = LayerFrames(spark, source_dir, target=target)
+    stored = LayerFrames(spark, source_dir, wh, target)
+    current = refresh.fresh_tables(wh, stored)
+    tables = {s: fused.source(s) for s in refresh.SOURCES}
     for name in SPECS:
-        tables[name] = frames.table(name)
+        tables[name] = stored.stored(name) if name in current else fused.table(name)
     rows = quality.quality_report(tables).collect()
     return _rows(spark, rows, quality.REPORT_SCHEMA)
 

@@ -30,6 +30,19 @@ def _input_stamps(wh: Warehouse, frames: LayerFrames, name: str) -> dict:
     return stamps
 
 
+def fresh_tables(wh: Warehouse, frames: LayerFrames) -> set[str]:
+    """Stored tables whose recorded inputs are still current, all the way up to the sources."""
+    fresh: set[str] = set()
+    for spec in TABLES:
+        info = wh.current(spec.name, resolve_namespace(spec.layer, frames.target))
+        if info is None:
+            continue
+        upstream_fresh = spec.layer == "bronze" or all(i in fresh for i in spec.inputs)
+        if upstream_fresh and info.get("inputs") == _input_stamps(wh, frames, spec.name):
+            fresh.add(spec.name)
+    return fresh
+
+
 def _layer_tables(wh: Warehouse, frames: LayerFrames, layer: str) -> dict[str, DataFrame]:
     """Current contents of everything a layer's checks read."""
     if layer == "source":

@@ -13,8 +13,8 @@ from shoplake.plans import refresh
 T = dt.datetime(2024, 1, 5, 12, 0)
 
 
-def write_sources(spark, folder, repeat_product=False, null_item_time=False):
-    """Made-up clean sources, optionally dirtied by one rule."""
+def write_sources(spark, folder, repeat_product=False, null_item_time=False, only=None):
+    """Made-up clean sources, optionally dirtied by one rule; ``only`` limits which are rewritten."""
     orders = spark.createDataFrame(
         [(10, 1, "Complete", "F", T, None, T, T, 1), (11, 2, "Shipped", "M", T, None, T, None, 1)],
         "order_id bigint, user_id bigint, status string, gender string, created_at timestamp, "
@@ -36,6 +36,8 @@ def write_sources(spark, folder, repeat_product=False, null_item_time=False):
         prods, "id bigint, cost double, category string, name string, brand string, retail_price double, "
         "department string, sku string, distribution_center_id bigint")
     for name, df in [("shop_orders", orders), ("shop_users", users), ("order_items", items), ("products", products)]:
+        if only is not None and name not in only:
+            continue
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 
 
@@ -158,3 +160,19 @@ def test_command_line_runs_one_layer(spark):
     write_sources(spark, src, repeat_product=True)
     assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--layer", "bronze", "--target", "dev"]) == 0
     assert cli.main(["refresh", "--sources", src, "--warehouse", root, "--layer", "silver", "--target", "dev"]) == 1
+
+
+def test_fresh_tables_follow_their_inputs(spark):
+    from shoplake.plans.layers import LayerFrames
+    from shoplake.sources.tables import Warehouse
+
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    refresh.refresh_layers(spark, src, root)
+    wh = Warehouse(spark, root)
+    frames = LayerFrames(spark, src, wh)
+    assert len(refresh.fresh_tables(wh, frames)) == 13
+    write_sources(spark, src, repeat_product=True, only=("products",))
+    fresh = refresh.fresh_tables(wh, LayerFrames(spark, src, wh))
+    assert "bronze_products" not in fresh and "stg_order_items" not in fresh and "daily_revenue" not in fresh
+    assert "bronze_orders" in fresh and "stg_orders" in fresh
