@@ -48,21 +48,59 @@ TABLE_DESCRIPTIONS: dict[str, str] = {
 }
 
 COLUMN_DESCRIPTIONS: dict[str, str] = {
+    # keys
     "order_id": "Order identifier",
     "user_id": "Registered account identifier",
-    "order_item_id": "Order item identifier; one row is one unit",
+    "order_item_id": "Order item identifier; one row is one unit sold",
     "product_id": "Catalogue product identifier",
+    "inventory_item_id": "Stocked unit that fulfilled the item",
+    # order and item attributes
     "status": "Order or item status",
+    "gender": "Gender as recorded",
+    "num_of_item": "Number of items the order declares",
     "sale_price": "Price paid for the unit",
     "created_at": "Creation time (UTC)",
+    "returned_at": "Return time (UTC), NULL until returned",
+    "shipped_at": "Shipment time (UTC), NULL until shipped",
+    "delivered_at": "Delivery time (UTC), NULL until delivered",
+    "is_completed": "Order status is complete or shipped",
     "order_date": "UTC calendar day of the item or order",
     "order_month": "First day of the UTC month",
-    "gross_margin": "Sale price minus product cost, in currency",
+    "order_year": "UTC calendar year",
+    # users
+    "first_name": "First name", "last_name": "Last name", "email": "E-mail address", "age": "Age in years",
+    "state": "State or region", "street_address": "Street address", "postal_code": "Postal code",
+    "city": "City", "country": "Country", "latitude": "Latitude of the address",
+    "longitude": "Longitude of the address", "traffic_source": "Channel through which the user first arrived",
+    "registration_date": "UTC day of registration", "registration_month": "First day of the registration month",
+    "registration_year": "Year of registration",
+    # products
+    "cost": "Unit cost", "category": "Product category", "product_name": "Product name",
+    "name": "Product name", "brand": "Brand", "retail_price": "List price",
+    "department": "Department (Men or Women)", "sku": "Stock keeping unit code",
+    "distribution_center_id": "Distribution centre that ships the product",
+    "product_cost": "Unit cost rounded to cents", "product_category": "Product category",
+    "product_brand": "Brand",
+    # measures
+    "gross_margin": "Sale price minus product cost (missing cost as 0), rounded to cents",
+    "total_orders": "Distinct orders", "unique_customers": "Distinct buying users",
+    "unique_buyers": "Distinct buying users", "total_items_sold": "Units sold",
     "total_revenue": "Sum of sale prices, exact to the cent",
     "total_gross_margin": "Sum of gross margins, exact to the cent",
+    "avg_sale_price": "Mean sale price, rounded to cents",
+    "avg_retail_price": "Mean list price, rounded to cents",
+    "gross_margin_pct": "Gross margin as a percentage of revenue",
+    "total_spent": "Lifetime spend on valid items", "avg_order_value": "Revenue per order",
+    "first_order_date": "Day of the first valid purchase", "last_order_date": "Day of the latest valid purchase",
+    "customer_lifespan_days": "Days between first and latest purchase",
     "customer_segment": "Value segment from lifetime spend",
-    "cohort_month": "Month of the user's first valid purchase",
-    "activity_month": "Month of activity",
+    "cohort_month": "Month of the user's first valid purchase", "activity_month": "Month of activity",
+    "months_since_first_order": "Whole months from cohort month to activity month",
+    "active_users": "Distinct users active in the month", "cohort_revenue": "Revenue of the cohort in the month",
+    "cohort_orders": "Orders of the cohort in the month",
+    "monthly_orders": "Sum of daily distinct orders", "monthly_active_customers": "Sum of daily distinct customers",
+    "monthly_revenue": "Revenue of the month", "monthly_gross_margin": "Gross margin of the month",
+    "mom_revenue_growth_pct": "Revenue growth over the previous month row, in percent",
     "revenue_rank": "Rank by revenue over all products, ties share a rank",
     "margin_rank": "Rank by gross margin over all products, ties share a rank",
 }

@@ -48,3 +48,16 @@ def test_half_written_version_is_never_read(spark):
         f"{root}/silver_prod/t/v=99999999999999999999-deadbeef")
     assert [r[0] for r in wh.read("t", "silver_prod").collect()] == [1]
     assert wh.current("t", "silver_prod")["rows"] == 1
+
+
+def test_every_layer_column_is_described(spark):
+    from shoplake.plans import jobs
+    from shoplake.plans.layers import TABLES
+    from shoplake.schemas import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
+    from tests.conftest import data_dir
+
+    for spec in TABLES:
+        assert TABLE_DESCRIPTIONS[spec.name]
+        missing = [c for c in jobs.layer_table(spark, data_dir("sf0.001"), spec.name).columns
+                   if c not in COLUMN_DESCRIPTIONS]
+        assert missing == [], spec.name
