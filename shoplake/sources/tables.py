@@ -13,6 +13,7 @@ the storage, not for a refresh. Tables are addressed by path, so a later process
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -89,13 +90,13 @@ class _FS:
             raise OSError(f"could not publish {p}")
 
     def modification_stamp(self, p: str) -> str:
-        """Length and modification time of every file under a path, as one string."""
+        """SHA-256 of the name, length and modification time of every file under a path."""
         it = self.fs.listFiles(self._Path(p), True)
         parts = []
         while it.hasNext():
             s = it.next()
-            parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
-        return "|".join(sorted(parts))
+            parts.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
 
 
 def with_descriptions(df: DataFrame, docs: dict[str, str] | None = None) -> DataFrame:
