@@ -185,6 +185,19 @@ def quality_report(tables: dict[str, DataFrame], rules=RULES, layer: str | None
     return reduce(DataFrame.unionByName, parts)
 
 
+def table_checks(table: str, rules=RULES):
+    """A function running ``table``'s declared assertions on its rows, or None if it has none."""
+    chosen = [r for r in rules if r.table == table]
+    if not chosen:
+        return None
+
+    def run(df: DataFrame) -> list[dict]:
+        return [{"column_name": r["column_name"], "check_name": r["check_name"], "failures": int(r["failures"]),
+                 "passed": bool(r["passed"])} for r in quality_report({table: df}, chosen).collect()]
+
+    return run
+
+
 class QualityGateError(RuntimeError):
     """Raised when a layer's assertions fail after its tables were written."""
 

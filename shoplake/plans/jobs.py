@@ -26,12 +26,19 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def build_and_store(spark: SparkSession, source_dir: str, name: str, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Compute one layer table from the sources, replace it in its namespace, return it."""
+    """Compute one layer table from the sources, replace it in its namespace, return it.
+
+    The table's declared assertions run on the written rows and their results are
+    kept in the table's commit record (``Warehouse.current(...)["checks"]``); a
+    failing assertion does not fail this job, it stops a gated refresh.
+    """
     configure(spark)
     frames = LayerFrames(spark, source_dir, target=target)
     wh = Warehouse(spark, warehouse_root(spark), target)
     ns = resolve_namespace(SPECS[name].layer, target)
-    wh.write(frames.table(name), name, ns)
+    # bronze is stored as received and is not checked
+    checks = quality.table_checks(name) if SPECS[name].layer != "bronze" else None
+    wh.write(frames.table(name), name, ns, checks=checks)
     return wh.read(name, ns)
 
 

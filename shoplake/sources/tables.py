@@ -152,11 +152,13 @@ class Warehouse:
 
     def write(self, df: DataFrame, name: str, namespace: str, description: str | None = None,
               column_docs: dict[str, str] | None = None, inputs: dict | None = None,
-              max_records_per_file: int = 5_000_000) -> dict:
+              max_records_per_file: int = 5_000_000, checks=None) -> dict:
         """Replace a table in full; returns its commit record.
 
         The previous version stays readable until the new one is committed, and
-        remains readable if the query producing ``df`` fails.
+        remains readable if the query producing ``df`` fails. ``checks``, when
+        given, is evaluated on the written rows before the commit and its result
+        rows are kept in the commit record.
         """
         base = self.table_path(name, namespace)
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -167,6 +169,7 @@ class Warehouse:
         # a count over Parquet footers only; observing the write instead would leave the
         # session unable to serialise closures that capture it (e.g. fitted ML models)
         rows = self.spark.read.parquet(path).count()
+        results = checks(self.spark.read.parquet(path)) if checks is not None else []
         info = {
             "table": name,
             "namespace": namespace,
@@ -174,6 +177,7 @@ class Warehouse:
             "rows": rows,
             "description": description or TABLE_DESCRIPTIONS.get(name, ""),
             "inputs": inputs or {},
+            "checks": results,
             "committed_at": time.time(),
         }
         self._fs.publish_text(f"{path}/{_COMMIT}", json.dumps(info, sort_keys=True))

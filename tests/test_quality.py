@@ -65,3 +65,15 @@ def test_quarantine_reasons(spark):
     assert got == [(0, "null_id"), (1, "repeated_id"), (1, "repeated_id"), (2, "null_created_at"),
                    (2, "null_sale_price"), (2, "unknown_status")]
     assert [r["id"] for r in quality.clean_order_items(items).collect()] == [3]
+
+
+def test_layer_table_jobs_record_their_checks(spark):
+    from shoplake.plans import jobs
+    from shoplake.sources.tables import Warehouse
+    from tests.conftest import data_dir
+
+    jobs.stg_order_items(spark, data_dir("sf0.01"))
+    info = Warehouse(spark, jobs.warehouse_root(spark)).current("stg_order_items", "silver_prod")
+    checks = {(c["column_name"], c["check_name"]): c["passed"] for c in info["checks"]}
+    assert set(checks) == {("order_item_id", "unique"), ("order_item_id", "not_null"), ("sale_price", "not_null")}
+    assert checks[("order_item_id", "unique")] is False
