@@ -6,10 +6,10 @@ and independent of partitioning; ratios are exact and rounded half away from zer
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import cents, from_cents, month_start, rounded_ratio
+from shoplake.functions import cents, from_cents, rounded_ratio
 from shoplake.functions import sqltext as q
 from shoplake.operators.silver import STG_ORDER_ITEMS_SQL, STG_USERS_SQL, valid_items
 
@@ -117,8 +117,6 @@ def user_cohorts(stg_items: DataFrame) -> DataFrame:
     so a heavy buyer is spread before any shuffle on the user alone; the cohort is
     then the minimum month per user, a window over those few rows per user.
     """
-    from pyspark.sql import Window
-
     monthly = (
         valid_items(stg_items).where(F.col("user_id").isNotNull())
         .groupBy("user_id", F.col("order_month").alias("activity_month"))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import cents, from_cents, month_start, norm, utc_date
+from shoplake.functions import from_cents, norm
 from shoplake.operators.sales import valid_sales, with_products
 from shoplake.session import cut_lineage
 

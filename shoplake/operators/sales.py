@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, norm, rounded_ratio, trim_ws, utc_date
 from shoplake.functions import sqltext as q
-from shoplake.operators.gold import CUSTOMER_SUMMARY_SQL, PRODUCT_KEYS, PRODUCT_PERFORMANCE_BODY, USER_COHORTS_SQL
+from shoplake.operators.gold import CUSTOMER_SUMMARY_SQL, PRODUCT_PERFORMANCE_BODY, USER_COHORTS_SQL
 from shoplake.operators.ranking import rows_before_lookup
-from shoplake.operators.silver import EXCLUDED_STATUSES, STG_ORDER_ITEMS_SQL
+from shoplake.operators.silver import EXCLUDED_STATUSES, STG_ORDER_ITEMS_SQL, valid_items
 from shoplake.session import cut_lineage
 
 
@@ -270,8 +270,6 @@ def registration_to_first_purchase(users: DataFrame, order_items: DataFrame) ->
 def revenue_reconciliation(daily: DataFrame, monthly: DataFrame, performance: DataFrame,
                            stg_items: DataFrame) -> DataFrame:
     """Daily, monthly and product revenue totals beside the valid-item total, to the cent."""
-    from shoplake.operators.silver import valid_items
-
     def total(df, col):
         return df.agg(F.coalesce(F.sum(cents(col)), F.lit(0)).alias("_c"))
 

@@ -14,8 +14,9 @@ from shoplake.operators import approx, baskets, events, graph, inventory, models
 from shoplake.plans import refresh
 from shoplake.plans.layers import SPECS, LayerFrames
 from shoplake.session import configure, shared_dir
+from shoplake.sources import readers
 from shoplake.sources.readers import read_source
-from shoplake.sources.tables import Warehouse, resolve_namespace
+from shoplake.sources.tables import Warehouse, resolve_namespace, write_table
 
 DEFAULT_TARGET = "prod"
 
@@ -115,15 +116,13 @@ def read_inventory_items_source(spark, source_dir):
 
 
 def read_sources_validated(spark, source_dir):
-    from shoplake.sources.readers import read_sources_validated as validate
     configure(spark)
-    return validate(spark, source_dir)
+    return readers.read_sources_validated(spark, source_dir)
 
 
 def write_table_replace(spark, source_dir, layer: str = "bronze", target: str = DEFAULT_TARGET,
                         namespace: str | None = None):
     """Store the raw products rows as ``bronze_products`` and return the stored table."""
-    from shoplake.sources.tables import write_table
     configure(spark)
     products = read_source(spark, "products", source_dir)
     return write_table(spark, products, "bronze_products", f"{warehouse_root(spark)}/replace",

@@ -39,7 +39,7 @@ def resolve_namespace(layer: str | None = None, target: str = "prod", namespace:
     return f"{default_prefix}_{target}"
 
 
-class _FS:
+class HadoopFS:
     """Thin access to the Hadoop file system of a path (local, HDFS or object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -118,7 +118,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = target
-        self._fs = _FS(spark, self.root)
+        self._fs = HadoopFS(spark, self.root)
 
     def table_path(self, name: str, namespace: str) -> str:
         return f"{self.root}/{namespace}/{name}"

@@ -7,6 +7,8 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from shoplake.sources.tables import HadoopFS
 from pyspark.sql.types import StructType
 
 
@@ -45,12 +47,10 @@ class BatchStage:
     """
 
     def __init__(self, spark: SparkSession, base: str, partition: str | None = None):
-        from shoplake.sources.tables import _FS
-
         self.spark = spark
         self.base = base.rstrip("/")
         self.partition = partition
-        self._fs = _FS(spark, self.base)
+        self._fs = HadoopFS(spark, self.base)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import SOURCE_COLUMNS
-from shoplake.sources.tables import resolve_namespace
+from shoplake.sources.tables import HadoopFS, resolve_namespace
 from shoplake.streaming.common import run_file_stream
 
 ITEM_COLUMNS = [c for c, _ in SOURCE_COLUMNS["order_items"]]
@@ -57,13 +57,11 @@ class RangedState:
     """
 
     def __init__(self, spark: SparkSession, base: str, key: str = "id", range_size: int = 1 << 20):
-        from shoplake.sources.tables import _FS
-
         self.spark = spark
         self.base = base.rstrip("/")
         self.key = key
         self.range_size = range_size
-        self._fs = _FS(spark, self.base)
+        self._fs = HadoopFS(spark, self.base)
 
     def _manifest(self) -> tuple[int, dict[str, str]]:
         names = [n for n in self._fs.list_names(f"{self.base}/_manifests") if n.endswith(".json")]
