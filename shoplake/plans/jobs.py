@@ -52,70 +52,86 @@ def layer_table(spark: SparkSession, source_dir: str, name: str, target: str = D
 # -- layer tables -------------------------------------------------------------
 
 def bronze_orders(spark, source_dir):
+    """Store the raw order headers, declared columns only, as bronze_orders."""
     return build_and_store(spark, source_dir, "bronze_orders")
 
 
 def bronze_users(spark, source_dir):
+    """Store the raw accounts (id renamed user_id) as bronze_users."""
     return build_and_store(spark, source_dir, "bronze_users")
 
 
 def bronze_order_items(spark, source_dir):
+    """Store the raw order items (id renamed order_item_id) as bronze_order_items."""
     return build_and_store(spark, source_dir, "bronze_order_items")
 
 
 def bronze_products(spark, source_dir):
+    """Store the raw catalogue (id and name renamed) as bronze_products."""
     return build_and_store(spark, source_dir, "bronze_products")
 
 
 def stg_orders(spark, source_dir):
+    """Store cleaned order headers with calendar columns and the completion flag."""
     return build_and_store(spark, source_dir, "stg_orders")
 
 
 def stg_users(spark, source_dir):
+    """Store cleaned user profiles with registration day, month and year."""
     return build_and_store(spark, source_dir, "stg_users")
 
 
 def stg_order_items(spark, source_dir):
+    """Store order items joined to the catalogue with rounded prices and margin."""
     return build_and_store(spark, source_dir, "stg_order_items")
 
 
 def daily_revenue(spark, source_dir):
+    """Store orders, customers, revenue and margin per UTC day."""
     return build_and_store(spark, source_dir, "daily_revenue")
 
 
 def product_performance(spark, source_dir):
+    """Store units, orders, buyers, revenue and margin per product."""
     return build_and_store(spark, source_dir, "product_performance")
 
 
 def customer_summary(spark, source_dir):
+    """Store lifetime spend, order history and value segment per user."""
     return build_and_store(spark, source_dir, "customer_summary")
 
 
 def user_cohorts(spark, source_dir):
+    """Store activity by first-purchase month and activity month."""
     return build_and_store(spark, source_dir, "user_cohorts")
 
 
 def rpt_executive_summary(spark, source_dir):
+    """Store the monthly roll-up with month-over-month growth."""
     return build_and_store(spark, source_dir, "rpt_executive_summary")
 
 
 def rpt_top_products(spark, source_dir):
+    """Store the top 50 products by revenue with revenue and margin ranks."""
     return build_and_store(spark, source_dir, "rpt_top_products")
 
 
 # -- sources -----------------------------------------------------------------
 
 def read_events_source(spark, source_dir):
+    """The raw click-stream as stored."""
     configure(spark)
     return read_source(spark, "web_events", source_dir)
 
 
 def read_inventory_items_source(spark, source_dir):
+    """The raw inventory as stored."""
     configure(spark)
     return read_source(spark, "inventory_items", source_dir)
 
 
 def read_sources_validated(spark, source_dir):
+    """Declared columns of the shop sources: present, missing or extra, with row counts."""
     configure(spark)
     return readers.read_sources_validated(spark, source_dir)
 
@@ -136,18 +152,21 @@ def _rows(spark, rows, schema):
 
 
 def refresh_all_layers(spark, source_dir, target: str = DEFAULT_TARGET):
+    """Rebuild and check all four layers, stopping at the first failing layer."""
     configure(spark)
     rows = refresh.refresh_layers(spark, source_dir, warehouse_root(spark), target=target)
     return _rows(spark, rows, refresh.RESULT_SCHEMA)
 
 
 def refresh_one_layer(spark, source_dir, layer: str = "bronze", target: str = DEFAULT_TARGET):
+    """Rebuild and check one layer from the stored layer before it."""
     configure(spark)
     rows = refresh.refresh_one_layer(spark, source_dir, warehouse_root(spark), layer, target)
     return _rows(spark, rows, refresh.RESULT_SCHEMA)
 
 
 def refresh_resume_after_stop(spark, source_dir, target: str = DEFAULT_TARGET):
+    """Finish an interrupted refresh, rebuilding only missing or stale tables."""
     configure(spark)
     root = warehouse_root(spark)
     refresh.refresh_layers(spark, source_dir, root, target=target, only_stale=True)
@@ -234,50 +253,62 @@ def _inventory(spark, source_dir):
 
 
 def monthly_category_revenue(spark, source_dir):
+    """Revenue, margin and units per month, department and category."""
     return sales.monthly_category_revenue(_items(spark, source_dir), _products(spark, source_dir))
 
 
 def top_products_per_category(spark, source_dir):
+    """The five best products by revenue within each category, ties kept."""
     return sales.top_products_per_category(layer_table(spark, source_dir, "product_performance"))
 
 
 def brand_revenue_ranking(spark, source_dir):
+    """Units, buyers and revenue per brand with its revenue rank."""
     return sales.brand_revenue_ranking(_items(spark, source_dir), _products(spark, source_dir))
 
 
 def return_rate_by_category(spark, source_dir):
+    """Share of sold units returned per department and category."""
     return sales.return_rate_by_category(_items(spark, source_dir), _products(spark, source_dir))
 
 
 def revenue_by_traffic_source(spark, source_dir):
+    """Buyers, orders and revenue by the buyer's acquisition channel."""
     return sales.revenue_by_traffic_source(_items(spark, source_dir), _users(spark, source_dir))
 
 
 def revenue_by_country(spark, source_dir):
+    """Buyers, orders and revenue per year and buyer country."""
     return sales.revenue_by_country(_items(spark, source_dir), _users(spark, source_dir))
 
 
 def new_vs_returning_daily(spark, source_dir):
+    """Each day's first-time and returning buyers with their revenue."""
     return sales.new_vs_returning_daily(_items(spark, source_dir))
 
 
 def basket_size_distribution(spark, source_dir):
+    """Orders and revenue by number of valid units per order."""
     return sales.basket_size_distribution(_items(spark, source_dir))
 
 
 def repeat_purchase_rate_by_cohort(spark, source_dir):
+    """Share of each first-purchase cohort with two or more orders."""
     return sales.repeat_purchase_rate_by_cohort(_items(spark, source_dir))
 
 
 def customer_rfm_scores(spark, source_dir):
+    """Recency, frequency and monetary scores (1-5) for every buyer."""
     return sales.customer_rfm_scores(_items(spark, source_dir))
 
 
 def registration_to_first_purchase(spark, source_dir):
+    """Users, buyers and mean days to first purchase per registration month."""
     return sales.registration_to_first_purchase(_users(spark, source_dir), _items(spark, source_dir))
 
 
 def revenue_reconciliation(spark, source_dir):
+    """Daily, monthly and product revenue totals against the item total."""
     frames = LayerFrames(spark, source_dir)
     configure(spark)
     return sales.revenue_reconciliation(
@@ -287,73 +318,90 @@ def revenue_reconciliation(spark, source_dir):
 
 
 def customer_segment_counts(spark, source_dir):
+    """Customers, spend and share per value segment."""
     return sales.customer_segment_counts(layer_table(spark, source_dir, "customer_summary"))
 
 
 def cohort_retention_rates(spark, source_dir):
+    """Share of each cohort still buying in each later month."""
     return sales.cohort_retention_rates(layer_table(spark, source_dir, "user_cohorts"))
 
 
 def order_status_counts(spark, source_dir):
+    """Orders, users and completed orders per month and status."""
     return orders.order_status_counts(layer_table(spark, source_dir, "stg_orders"))
 
 
 def fulfillment_lead_times(spark, source_dir):
+    """Mean hours to ship and to deliver per order month."""
     return orders.fulfillment_lead_times(layer_table(spark, source_dir, "stg_orders"))
 
 
 def order_item_count_mismatch(spark, source_dir):
+    """Orders whose declared item count differs from the item rows."""
     return orders.order_item_count_mismatch(_src(spark, source_dir, "shop_orders"), _items(spark, source_dir))
 
 
 def inventory_on_hand_by_product(spark, source_dir):
+    """Units stocked, sold and on hand per product, with days to sell."""
     return inventory.inventory_on_hand_by_product(_inventory(spark, source_dir))
 
 
 def inventory_sell_through_by_category(spark, source_dir):
+    """Stock and sell-through per stocking month, category and centre."""
     return inventory.inventory_sell_through_by_category(_inventory(spark, source_dir))
 
 
 def inventory_sale_mismatch(spark, source_dir):
+    """Sold items whose stock unit is missing, of another product or unsold."""
     return inventory.inventory_sale_mismatch(_items(spark, source_dir), _inventory(spark, source_dir))
 
 
 # -- assertions ----------------------------------------------------------------
 
 def check_not_null_order_item_ids(spark, source_dir):
+    """Order items without an id."""
     return quality.check_not_null(_items(spark, source_dir), "id")
 
 
 def check_unique_order_item_ids(spark, source_dir):
+    """Order item ids held by more than one row."""
     return quality.check_unique(_items(spark, source_dir), "id")
 
 
 def check_unique_order_ids(spark, source_dir):
+    """Order ids held by more than one header row."""
     return quality.check_unique(_src(spark, source_dir, "shop_orders"), "order_id")
 
 
 def check_unique_user_ids(spark, source_dir):
+    """User ids held by more than one account row."""
     return quality.check_unique(_users(spark, source_dir), "id")
 
 
 def check_unique_product_ids(spark, source_dir):
+    """Product ids listed more than once."""
     return quality.check_unique(_products(spark, source_dir), "id")
 
 
 def check_order_status_values(spark, source_dir):
+    """Raw order statuses outside the five accepted values."""
     return quality.check_accepted_values(_src(spark, source_dir, "shop_orders"), "status", quality.SOURCE_STATUSES)
 
 
 def check_silver_order_status_values(spark, source_dir):
+    """Normalised order statuses outside the five accepted values."""
     return quality.check_accepted_values(layer_table(spark, source_dir, "stg_orders"), "status",
                                          quality.SILVER_STATUSES)
 
 
 def check_unique_event_session_sequence(spark, source_dir):
+    """(session, sequence number) pairs naming more than one event."""
     return quality.check_unique_combination(_events(spark, source_dir), ["session_id", "sequence_number"])
 
 
 def check_unique_user_emails(spark, source_dir):
+    """Normalised e-mail addresses shared by more than one account row."""
     return quality.check_unique_user_emails(_users(spark, source_dir))
 
 
@@ -372,18 +420,22 @@ def quarantine_invalid_order_items(spark, source_dir, target: str = DEFAULT_TARG
 # -- click-stream --------------------------------------------------------------
 
 def normalize_event_times(spark, source_dir):
+    """Click-stream times parsed from their mixed formats, lenient."""
     return events.normalize_event_times(_events(spark, source_dir))
 
 
 def normalize_event_times_strict(spark, source_dir):
+    """Click-stream times parsed strictly: an impossible date fails the job."""
     return events.normalize_event_times_strict(_events(spark, source_dir))
 
 
 def event_surrogate_keys(spark, source_dir):
+    """MD5 key of session id and sequence number for every event."""
     return events.event_surrogate_keys(_events(spark, source_dir))
 
 
 def event_surrogate_keys_binary(spark, source_dir):
+    """The event key as 16 raw bytes."""
     return events.event_surrogate_keys(_events(spark, source_dir), binary=True)
 
 
@@ -397,67 +449,83 @@ def stg_events(spark, source_dir, target: str = DEFAULT_TARGET):
 
 
 def deduplicate_events(spark, source_dir):
+    """One row per event id, re-delivered copies removed."""
     return events.deduplicate_events(_events(spark, source_dir))
 
 
 def daily_event_counts(spark, source_dir):
+    """Events, sessions and signed-in users per day and event type."""
     return events.daily_event_counts(_events(spark, source_dir))
 
 
 def session_summary(spark, source_dir):
+    """One row per browsing session: user, events, span and purchase."""
     return events.session_summary(_events(spark, source_dir))
 
 
 def conversion_funnel_by_traffic_source(spark, source_dir):
+    """Sessions reaching product, cart and purchase per traffic source."""
     return events.conversion_funnel_by_traffic_source(_events(spark, source_dir))
 
 
 def product_views_and_sales(spark, source_dir):
+    """Product page views and viewers beside units sold, per product."""
     return events.product_views_and_sales(_events(spark, source_dir), sales.valid_sales(_items(spark, source_dir)))
 
 
 def late_event_counts(spark, source_dir):
+    """Events per day and how many arrive more than an hour or a day late."""
     return events.late_event_counts(_events(spark, source_dir))
 
 
 def shared_address_user_groups(spark, source_dir):
+    """Groups of accounts linked through shared network addresses."""
     return graph.shared_address_user_groups(_events(spark, source_dir))
 
 
 # -- baskets, sketches and models -------------------------------------------------
 
 def products_bought_together(spark, source_dir):
+    """Product pairs bought together in at least three orders."""
     return baskets.products_bought_together(sales.valid_sales(_items(spark, source_dir)))
 
 
 def frequent_product_sets(spark, source_dir):
+    """Sets of one to three products in at least five baskets."""
     return baskets.frequent_product_sets(sales.valid_sales(_items(spark, source_dir)))
 
 
 def approx_daily_unique_customers(spark, source_dir):
+    """Sketched distinct customers and orders per day."""
     return approx.approx_daily_unique_customers(sales.valid_sales(_items(spark, source_dir)))
 
 
 def approx_product_unique_buyers(spark, source_dir):
+    """Sketched distinct buyers per product."""
     return approx.approx_product_unique_buyers(sales.valid_sales(_items(spark, source_dir)))
 
 
 def approx_sale_price_quantiles(spark, source_dir):
+    """Approximate median, 90th and 99th percentile price per month."""
     return approx.approx_sale_price_quantiles(sales.valid_sales(_items(spark, source_dir)))
 
 
 def approx_heavy_hitter_products(spark, source_dir):
+    """Products holding at least 1% of units, with their counts."""
     return approx.approx_heavy_hitter_products(sales.valid_sales(_items(spark, source_dir)))
 
 
 def customer_value_clusters(spark, source_dir):
+    """Buyers clustered by recency, frequency and spend."""
     return models.customer_value_clusters(_items(spark, source_dir))
 
 
 def return_risk_scores(spark, source_dir):
+    """Estimated return probability of every open item."""
     return models.return_risk_scores(_items(spark, source_dir), _products(spark, source_dir),
                                      _users(spark, source_dir))
 
 
 def monthly_revenue_forecast(spark, source_dir):
+    """Next months' revenue per department from trend and season."""
     return models.monthly_revenue_forecast(_items(spark, source_dir), _products(spark, source_dir))
