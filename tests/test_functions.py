@@ -71,3 +71,13 @@ def test_rounded_ratio_is_exact_half_away_from_zero(spark):
     assert got == [75.01, -75.01, 0.0, 0.01, None, None]
     pct = [r[0] for r in df.select(rounded_ratio("n", "d", 10000)).collect()]
     assert pct[:4] == [750050.0, -750050.0, 33.33, 66.67]
+
+
+def test_event_analytics_accept_the_silver_events_table(spark):
+    from shoplake.operators import events
+    from tests.conftest import data_dir
+
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/web_events.parquet")
+    silver = events.stg_events(raw)
+    for op in (events.daily_event_counts, events.session_summary):
+        assert sorted(map(repr, op(raw).collect())) == sorted(map(repr, op(silver).collect()))
