@@ -63,3 +63,14 @@ def test_bucketed_jobs_match_oracle_sql(spark, monkeypatch, name):
            "rpt_top_products": reporting.RPT_TOP_PRODUCTS_SQL}[name]
     folder = data_dir("sf0.01")
     assert difference(getattr(jobs, name)(spark, folder), duck(folder), sql) is None
+
+
+def test_bucketed_rank_window_is_partitioned_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+    df = spark.range(5000).selectExpr("id % 997 AS v")
+    lookup = ranking.rows_before_lookup(df, "v", descending=True, nulls_first=False, rows_per_bucket=100)
+    jvm = spark.sparkContext._jvm
+    plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(lookup._jdf.queryExecution(), "simple")
+    assert "hashpartitioning(_b" in plan
+    # the only single-partition step is the prefix over one row per bucket
+    assert plan.count("SinglePartition") <= 1
