@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, norm, rounded_ratio, trim_ws, utc_date
 from shoplake.functions import sqltext as q
-from shoplake.operators.gold import CUSTOMER_SUMMARY_SQL, PRODUCT_PERFORMANCE_BODY, USER_COHORTS_SQL
+from shoplake.operators.gold import CUSTOMER_SUMMARY_SQL, DAILY_REVENUE_BODY, PRODUCT_PERFORMANCE_BODY, USER_COHORTS_SQL
 from shoplake.operators.ranking import rows_before_lookup
 from shoplake.operators.silver import EXCLUDED_STATUSES, STG_ORDER_ITEMS_SQL, valid_items
 from shoplake.session import cut_lineage
@@ -452,3 +452,17 @@ SELECT r.cohort_month, r.months_since_first_order, r.active_users, s.cohort_size
        {q.ratio('r.active_users', 's.cohort_size', 10000)} AS retention_pct
 FROM rows r LEFT JOIN size s ON r.cohort_month = s.cohort_month
 """
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH stg AS ({STG_ORDER_ITEMS_SQL}), v AS (SELECT * FROM stg WHERE {q.VALID}),
+daily AS ({DAILY_REVENUE_BODY}), pp AS ({PRODUCT_PERFORMANCE_BODY}),
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+             {q.from_cents('sum(' + q.cents('total_revenue') + ')')} AS monthly_revenue
+      FROM daily GROUP BY 1),
+t AS (
+  SELECT 'daily' AS measure, coalesce(sum({q.cents('total_revenue')}), 0) AS c FROM daily
+  UNION ALL SELECT 'monthly', coalesce(sum({q.cents('monthly_revenue')}), 0) FROM m
+  UNION ALL SELECT 'product', coalesce(sum({q.cents('total_revenue')}), 0) FROM pp
+  UNION ALL SELECT 'items', coalesce(sum({q.cents('sale_price')}), 0) FROM v)
+SELECT measure, {q.from_cents('c')} AS total, c = (SELECT c FROM t WHERE measure = 'items') AS matches FROM t
+"""
