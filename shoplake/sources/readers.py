@@ -78,3 +78,30 @@ def read_sources_validated(spark: SparkSession, location: str, fail_on_missing:
 # Oracle SQL (DuckDB) for the pass-through sources.
 READ_EVENTS_SOURCE_SQL = "SELECT * FROM web_events"
 READ_INVENTORY_ITEMS_SOURCE_SQL = "SELECT * FROM inventory_items"
+WRITE_TABLE_REPLACE_SQL = "SELECT * FROM products"
+
+
+def _declared_values() -> str:
+    rows = [f"('{src}', '{col}', {i})" for src, cols in SOURCE_COLUMNS.items() for i, (col, _) in enumerate(cols)]
+    return ", ".join(rows)
+
+
+READ_SOURCES_VALIDATED_SQL = f"""
+WITH declared(source, column_name, pos) AS (VALUES {_declared_values()}),
+stored AS (
+  SELECT 'shop_orders' AS source, column_name FROM (DESCRIBE shop_orders)
+  UNION ALL SELECT 'shop_users', column_name FROM (DESCRIBE shop_users)
+  UNION ALL SELECT 'order_items', column_name FROM (DESCRIBE order_items)
+  UNION ALL SELECT 'products', column_name FROM (DESCRIBE products)),
+counts AS (
+  SELECT 'shop_orders' AS source, count(*) AS n FROM shop_orders
+  UNION ALL SELECT 'shop_users', count(*) FROM shop_users
+  UNION ALL SELECT 'order_items', count(*) FROM order_items
+  UNION ALL SELECT 'products', count(*) FROM products)
+SELECT coalesce(d.source, s.source) AS source, coalesce(d.column_name, s.column_name) AS column_name,
+       CASE WHEN d.column_name IS NULL THEN 'extra' WHEN s.column_name IS NULL THEN 'missing' ELSE 'present' END
+         AS status,
+       c.n AS rows
+FROM declared d FULL OUTER JOIN stored s ON d.source = s.source AND d.column_name = s.column_name
+JOIN counts c ON c.source = coalesce(d.source, s.source)
+"""
