@@ -7,6 +7,8 @@ probabilities, and a document stays if its probability of being good reaches a f
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,12 +95,8 @@ def _calibrate(margins: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, keep: list[str] | None = None) -> DataFrame:
-    """Every row with COUNTS, `base_failed`, `good` (calibrated probability) and `kept`.
-
-    A NULL or empty text has counts of 0 and fails. Repeated rows are judged alike. Texts are read
-    whole, in one pass. `keep`: the input's columns to return, all by default.
-    """
+def _judge(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[Texts], list[np.ndarray]]:
+    """Fit the model; returns what computes COUNTS, base_failed, good and kept of texts."""
     weights, slope, intercept = train(labelled_sample(docs, labels, "quality", sample_rows))
 
     def compute(batch: Texts) -> list[np.ndarray]:
@@ -108,6 +106,23 @@ def apply_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         good = 1 / (1 + np.exp(-np.clip(slope * mean_weights(batch, weights) + intercept, -40, 40)))
         return [*found, failed, good, ~failed & (good >= KEEP_FROM)]
 
+    return compute
+
+
+def apply_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, keep: list[str] | None = None) -> DataFrame:
+    """Every row with COUNTS, `base_failed`, `good` (calibrated probability) and `kept`.
+
+    A NULL or empty text has counts of 0 and fails. Repeated rows are judged alike. Texts are read
+    whole, in one pass. `keep`: the input's columns to return, all by default; a column that has the
+    name of a new one gives way to it.
+    """
     fields = [T.StructField(c, T.LongType()) for c in COUNTS]
     fields += [T.StructField("base_failed", T.BooleanType()), T.StructField("good", T.DoubleType()), T.StructField("kept", T.BooleanType())]
-    return add_columns(docs, fields, compute, keep=keep)
+    return add_columns(docs, fields, _judge(docs, labels, sample_rows), keep=keep)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of `docs` that are kept, with their own columns only."""
+    judge = _judge(docs, labels, sample_rows)
+    verdict = [T.StructField("_kept_by_rules", T.BooleanType())]
+    return add_columns(docs, verdict, lambda batch: judge(batch)[-1:]).where("_kept_by_rules").select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, mixing, pseudonyms, quality_classifier, quality_rules
+from shoplake.llm import decontaminate, katz, mixing, ngram_join, pseudonyms, quality_classifier, quality_rules, repeats
 
 #: Names the session setting with the secret key of pseudonyms. Without it, a public trial key is used.
 KEY_SETTING = "shoplake.pseudonym.key"
@@ -44,3 +44,19 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced by pseudonyms."""
     return pseudonyms.replace_private(_table(spark, folder, "documents"), pseudonym_key(spark), keep=["doc_id", "text"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word n-grams agree to 90 % or more."""
+    return ngram_join.similar_groups(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the byte strings that earlier ones have too."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a word model finds each document."""
+    return katz.score_held_out(_table(spark, folder, "documents"))
