@@ -3,8 +3,9 @@
 1. Documents with equal n-gram sets form one class; only classes are compared.
 2. N-grams have one global order, that of their hashes. Two similar sets share n-grams among the
    first ones of each (the prefix), so only classes that share one there can be similar. Prefixes
-   are longer than need be by some slack: a class may leave out that many n-grams that very many
-   classes have, and still meets every similar one.
+   are longer than need be by some slack, and similar classes share more n-grams there than the
+   slack: a class whose prefix has fewer n-grams in common with any others is done, and a class may
+   leave out as many n-grams that very many classes have and still meets every similar one.
 3. Classes that share a prefix n-gram meet in the block of the least class that has it. The many
    n-grams shared by near copies lead to the same few blocks.
 4. In a block, the ordered sets are put into a prefix tree. A set walks down the tree, sums up its
@@ -58,6 +59,7 @@ def _sets(batch: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _slack(n: np.ndarray) -> np.ndarray:
+    """N-grams by which a prefix is longer than need be."""
     return 2 + n // 20
 
 
@@ -76,18 +78,19 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return add_columns(docs, fields, compute, keep=["doc_id"])
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
+def _blocks(classes: DataFrame, percent: int) -> DataFrame:
     """item, doc_id, block: where each class has to be compared."""
     common = F.col("n") > COMMON
     tokens = classes.select("item", F.explode("prefix").alias("shingle"))
     group = W.partitionBy("shingle")
     shared = tokens.select("item", F.count("*").over(group).alias("n"), F.min("item").over(group).alias("block")).where("n > 1")
     met = shared.groupBy("item").agg(
-        F.sum(common.cast("int")).alias("n_common"), F.collect_set(F.when(common, F.col("block"))).alias("of_common"), F.collect_set(F.when(~common, F.col("block"))).alias("of_rare"),
+        F.count("*").alias("n_shared"), F.sum(common.cast("int")).alias("n_common"), F.collect_set(F.when(common, F.col("block"))).alias("of_common"), F.collect_set(F.when(~common, F.col("block"))).alias("of_rare"),
     )
-    slack = F.floor(F.col("n_shingles") / 20) + 2
+    # The least slack of any similar class, which may be smaller.
+    slack = F.floor(F.col("n_shingles") * percent / 2000) + 2
     blocks = F.when(F.col("n_common") > slack, F.array_union("of_rare", "of_common")).otherwise(F.col("of_rare"))
-    placed = cut_lineage(classes.select("item", "doc_id", "n_shingles").join(met, "item").select("item", "doc_id", F.explode(blocks).alias("block")))
+    placed = cut_lineage(classes.select("item", "doc_id", "n_shingles").join(met, "item").where(F.col("n_shared") > slack).select("item", "doc_id", F.explode(blocks).alias("block")))
     # A block of k pieces is compared as k (k + 1) / 2 pairs of pieces; nearly all have one.
     sizes = cut_lineage(placed.groupBy("block").agg((F.floor((F.count("*") - 1) / BLOCK_CLASSES) + 1).alias("pieces"), F.count("*").alias("n")).where("n > 1"))
     own = F.pmod(F.xxhash64("item"), F.col("pieces"))
@@ -218,7 +221,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = cut_lineage(_prefixes(docs.select("doc_id", "text"), size, percent))
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
     classes = cut_lineage(classes)
-    met = _blocks(classes)
+    met = _blocks(classes, percent)
     sets = met.join(docs.select("doc_id", "text"), "doc_id").select("block", "item", "text")
     links = cut_lineage(sets.groupBy("block").applyInArrow(_compare(size, percent), "a long, b long"))
     # Components are named by the least doc_id of a class, which is the least of its documents.
