@@ -1,11 +1,12 @@
 """Exact Jaccard join of documents on word n-grams, by prefix trees.
 
 1. Documents with equal n-gram sets form one class; only classes are compared.
-2. N-grams have one global order, that of their hashes. Two similar sets share n-grams among the
-   first ones of each (the prefix), so only classes that share one there can be similar. Prefixes
-   are longer than need be by some slack, and similar classes share more n-grams there than the
-   slack: a class whose prefix has fewer n-grams in common with any others is done, and a class may
-   leave out as many n-grams that very many classes have and still meets every similar one.
+2. N-grams have one global order: those with most letters first, which are the rarest. Two similar
+   sets share n-grams among the first ones of each (the prefix), so only classes that share one
+   there can be similar. Prefixes are longer than need be by some slack, and similar classes share
+   more n-grams there than the slack: a class whose prefix has fewer n-grams in common with any
+   others is done, and a class may leave out as many n-grams that very many classes have and still
+   meets every similar one.
 3. Classes that share a prefix n-gram meet in the block of the least class that has it. The many
    n-grams shared by near copies lead to the same few blocks.
 4. In a block, the ordered sets are put into a prefix tree. A set walks down the tree, sums up its
@@ -36,18 +37,24 @@ BLOCK_CLASSES = 4_000
 
 
 def _sets(batch: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text in ascending order, each text's range, and a key per set.
+    """The distinct n-grams of each text in the global order, each text's range, and a key per set.
+
+    An n-gram is a number: 255 less its length in bytes, without white space, then 56 bits of hash.
 
     A text of fewer than `size` words has all its words as one n-gram, an empty one has none.
     """
     found = words(batch)
     hashes, at = shingles(found, size)
     text = found.text[at]
+    letters = np.concatenate([[0], np.cumsum(found.end - found.start)])
+    ranked = lambda hashes, first, last: (hashes >> np.uint64(8)) | ((255 - np.minimum(letters[last] - letters[first], 255)).astype(np.uint64) << np.uint64(56))
+    hashes = ranked(hashes, at, at + size)
     counts = np.diff(found.first)
     short = np.flatnonzero((counts > 0) & (counts < size))
     if len(short):
         whole = [mix(np.bitwise_xor.reduce(mix(found.hash[a:b] + np.arange(1, b - a + 1, dtype=np.uint64)), keepdims=True))[0] for a, b in zip(found.first[short], found.first[short + 1], strict=True)]
-        hashes, text = np.append(hashes, np.array(whole, np.uint64)), np.append(text, short)
+        hashes = np.append(hashes, ranked(np.array(whole, np.uint64), found.first[short], found.first[short + 1]))
+        text = np.append(text, short)
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), dtype=bool)
