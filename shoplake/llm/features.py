@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from shoplake.llm.textbatch import Texts, mix, repeated, shingles, texts, totals
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 CHARACTER_SIZES = (3, 5)
-#: Labelled documents that a model is fitted on at most; they pass through the driver.
+#: Labelled documents that a model is fitted on at most; they pass through one task.
 SAMPLE_ROWS = 6_000
 
 
@@ -78,17 +79,33 @@ def remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string")) % divisor
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> pa.Table:
-    """`text` and `label` (0 or 1) of up to `rows` labelled documents, chosen by a hash of their id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """`doc_id`, `text` and `label` (0 or 1) of up to `rows` labelled documents, by a hash of their id.
 
     A document with contradictory labels takes the more frequent one, in a tie 1; NULL labels and
-    ids count for nothing. Only the chosen ids are sent to the executors, only their texts return.
+    ids count for nothing. Only the chosen ids are broadcast.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
         .groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
-    found = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    table = found.select("doc_id", "text", "label").toArrow()
-    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def fit(sample: DataFrame, train: Callable[[pa.Table], tuple[np.ndarray, list[float]]]) -> tuple[np.ndarray, list[float]]:
+    """Run `train` on the whole bounded sample in one task, so that the driver only gets the model.
+
+    `train` returns one float32 weight for each bucket and a few further numbers.
+    """
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "label": pa.int32()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
+        weights, numbers = train(table.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+        yield pa.record_batch({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()), "numbers": pa.array([numbers], pa.list_(pa.float64()))})
+
+    found = sample.repartition(1).mapInArrow(run, "weights binary, numbers array<double>").first()
+    if found is None:  # an empty sample may have no task at all
+        return train(schema.empty_table())
+    return np.frombuffer(found["weights"], np.float32), found["numbers"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.features import BUCKETS, SAMPLE_ROWS, bags, labelled_sample, mean_weights, remainder
+from shoplake.llm.features import BUCKETS, SAMPLE_ROWS, bags, fit, labelled_sample, mean_weights, remainder
 from shoplake.llm.textbatch import Texts, add_columns
 
 DIMENSIONS = 12
@@ -23,7 +23,7 @@ EPOCHS = 6
 LEARNING_RATE = 0.3
 
 
-def train(sample: pa.Table, seed: int = 17) -> tuple[np.ndarray, float]:
+def train(sample: pa.Table, seed: int = 17) -> tuple[np.ndarray, list[float]]:
     """Fit on columns `text` and `label`; returns each bucket's margin for class 1, and the bias.
 
     Without rows, or with one class only, the margin is 0 and the bias says what was seen.
@@ -57,15 +57,15 @@ def train(sample: pa.Table, seed: int = 17) -> tuple[np.ndarray, float]:
                 squares[ids] += shares * shares * (back @ back)
                 vectors[ids] -= np.outer(shares * (rate / np.sqrt(squares[ids])), back)
     margin = vectors @ (layer[:, 1] - layer[:, 0])
-    return margin.astype(np.float32), float(bias[1] - bias[0])
+    return margin, [float(bias[1] - bias[0])]
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float], keep: list[str] | None = None) -> DataFrame:
+def score(docs: DataFrame, model: tuple[np.ndarray, list[float]], keep: list[str] | None = None) -> DataFrame:
     """Add `score` (probability of class 1) from the whole text; a NULL text is scored as empty.
 
     An empty text has no n-grams and gets the probability that the bias alone gives.
     """
-    margin, bias = model
+    margin, (bias,) = model
 
     def compute(batch: Texts) -> list[np.ndarray]:
         return [1 / (1 + np.exp(-np.clip(mean_weights(batch, margin) + bias, -40, 40)))]
@@ -80,6 +80,6 @@ def classify_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     id is never learned from and counts as not held out.
     """
     held_out = F.coalesce(remainder(F.col("doc_id"), 3) == 1, F.lit(False))
-    model = train(labelled_sample(docs, labels.where(~held_out), "quality", sample_rows))
+    model = fit(labelled_sample(docs, labels.where(~held_out), "quality", sample_rows), train)
     scored = score(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shoplake.llm.features import BUCKETS, SAMPLE_ROWS, bags, labelled_sample, mean_weights
+from shoplake.llm.features import BUCKETS, SAMPLE_ROWS, bags, fit, labelled_sample, mean_weights
 from shoplake.llm.textbatch import SPACE, Texts, add_columns, prefix_hashes, range_hashes, repeated, shingles, totals, words
 
 MIN_WORDS = 50
@@ -54,7 +54,7 @@ def counts(batch: Texts) -> list[np.ndarray]:
     return [np.diff(found.first).astype(np.int64), characters, totals(SYMBOLS[data], low, high), duplicate_lines.astype(np.int64), repeats]
 
 
-def train(sample: pa.Table, seed: int = 23) -> tuple[np.ndarray, float, float]:
+def train(sample: pa.Table, seed: int = 23) -> tuple[np.ndarray, list[float]]:
     """Weights by bucket, and the slope and intercept that turn a mean weight into log-odds.
 
     Without examples of both classes every document gets the share of good ones that was seen.
@@ -65,7 +65,7 @@ def train(sample: pa.Table, seed: int = 23) -> tuple[np.ndarray, float, float]:
     weights = np.zeros(BUCKETS)
     prior = (label.sum() + 1) / (len(label) + 2)
     if min(label[part].sum(), (1 - label[part]).sum(), label[~part].sum(), (1 - label[~part]).sum()) < 1:
-        return weights.astype(np.float32), 0.0, float(np.log(prior / (1 - prior)))
+        return weights, [0.0, float(np.log(prior / (1 - prior)))]
     documents = bags(sample.column("text").combine_chunks())
     squares, bias = np.full(BUCKETS, 1e-8), float(np.log(prior / (1 - prior)))
     for _ in range(EPOCHS):
@@ -77,8 +77,7 @@ def train(sample: pa.Table, seed: int = 23) -> tuple[np.ndarray, float, float]:
             weights[ids] -= 0.5 * step / np.sqrt(squares[ids])
             bias -= 0.02 * error
     margins = np.array([documents[i][1] @ weights[documents[i][0]] for i in np.flatnonzero(part)])
-    slope, intercept = _calibrate(margins, label[part])
-    return weights.astype(np.float32), slope, intercept
+    return weights, list(_calibrate(margins, label[part]))
 
 
 def _calibrate(margins: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -97,7 +96,7 @@ def _calibrate(margins: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 def _judge(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[Texts], list[np.ndarray]]:
     """Fit the model; returns what computes COUNTS, base_failed, good and kept of texts."""
-    weights, slope, intercept = train(labelled_sample(docs, labels, "quality", sample_rows))
+    weights, (slope, intercept) = fit(labelled_sample(docs, labels, "quality", sample_rows), train)
 
     def compute(batch: Texts) -> list[np.ndarray]:
         found = counts(batch)
