@@ -32,7 +32,7 @@ PAIR_BITS = 18
 #: Tokens that one bucket looks up, roughly.
 BUCKET_TOKENS = 4_000_000
 #: Keys that a task gathers before it hands them on, and that one stored row holds.
-GATHER = 4_000_000
+GATHER = 2_000_000
 CHUNK = 1_000_000
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5

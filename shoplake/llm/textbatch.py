@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that are worked on at once; a longer single text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE = np.zeros(256, dtype=bool)
@@ -95,7 +95,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64, at least `size` of them."""
-    return _powers(base, 1 << max(22, int(size).bit_length()))
+    return _powers(base, 1 << max(16, int(size).bit_length()))
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
