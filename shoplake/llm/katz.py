@@ -30,7 +30,7 @@ from shoplake.session import cut_lineage
 NUMBERED = 1 << 17
 PAIR_BITS = 18
 #: Tokens that one bucket looks up, roughly.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 1_500_000
 #: Keys that a task gathers before it hands them on, and that one stored row holds.
 GATHER = 2_000_000
 CHUNK = 1_000_000
