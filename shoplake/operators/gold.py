@@ -188,15 +188,13 @@ FROM u LEFT JOIN stats s ON u.user_id = s.user_id
 
 USER_COHORTS_SQL = f"""
 WITH {_STG}, {_VALID},
-first_month AS (SELECT user_id, min(order_month) AS cohort_month FROM v WHERE user_id IS NOT NULL GROUP BY user_id),
-activity AS (
-  SELECT user_id, order_month AS activity_month, sum({q.cents('sale_price')}) AS rev,
-         count(DISTINCT order_id) AS orders
+buyer_months AS (
+  SELECT user_id, order_month, sum({q.cents('sale_price')}) AS spent, count(DISTINCT order_id) AS n_orders,
+         min(order_month) OVER (PARTITION BY user_id) AS cohort_month
   FROM v WHERE user_id IS NOT NULL GROUP BY user_id, order_month)
-SELECT f.cohort_month, a.activity_month,
-       CAST(date_diff('month', f.cohort_month, a.activity_month) AS BIGINT) AS months_since_first_order,
-       count(DISTINCT a.user_id) AS active_users, {q.from_cents('sum(a.rev)')} AS cohort_revenue,
-       CAST(sum(a.orders) AS BIGINT) AS cohort_orders
-FROM first_month f JOIN activity a ON f.user_id = a.user_id
-GROUP BY f.cohort_month, a.activity_month
+SELECT cohort_month, order_month AS activity_month,
+       CAST(date_diff('month', cohort_month, order_month) AS BIGINT) AS months_since_first_order,
+       count(*) AS active_users, {q.from_cents('sum(spent)')} AS cohort_revenue,
+       CAST(sum(n_orders) AS BIGINT) AS cohort_orders
+FROM buyer_months GROUP BY cohort_month, order_month
 """

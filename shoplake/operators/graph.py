@@ -15,7 +15,7 @@ def user_address_edges(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_users(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """Label every user with the smallest user id reachable through shared addresses.
 
     Min-label propagation on the user-address bipartite graph: each round every
@@ -28,7 +28,7 @@ def connected_users(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         addr = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("_al"))
         best = edges.join(addr, "ip_address").groupBy("user_id").agg(F.min("_al").alias("_new"))
         stepped = labels.join(best, "user_id", "left").select(
@@ -46,7 +46,6 @@ def connected_users(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def shared_address_user_groups(events: DataFrame) -> DataFrame:

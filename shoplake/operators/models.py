@@ -28,7 +28,7 @@ SEED = 42
 
 
 def buyer_features(order_items: DataFrame, as_of: _dt.date = _dt.date(2026, 1, 1)) -> DataFrame:
-    """One row per buyer: recency in days, number of orders and spend."""
+    """One row per buyer: recency in days (NULL without a dated item), number of orders and spend."""
     sales = valid_sales(order_items).where(F.col("user_id").isNotNull())
     agg = sales.groupBy("user_id").agg(
         F.max("order_date").alias("_last"),
@@ -37,26 +37,41 @@ def buyer_features(order_items: DataFrame, as_of: _dt.date = _dt.date(2026, 1, 1
     )
     return agg.select(
         "user_id",
-        F.coalesce(F.datediff(F.lit(as_of), "_last"), F.lit(10_000)).cast("double").alias("recency_days"),
+        F.datediff(F.lit(as_of), "_last").cast("double").alias("recency_days"),
         F.col("frequency").cast("double").alias("frequency"),
         F.coalesce(from_cents("_spent"), F.lit(0.0)).alias("monetary"),
     )
 
 
-def customer_value_clusters(order_items: DataFrame, k: int = VALUE_CLUSTERS, max_iter: int = 100,
-                            tol: float = 1e-6) -> DataFrame:
+def fit_until_settled(make_pipeline, train: DataFrame, iterations, rounds: int = 50):
+    """Fit ``make_pipeline(rounds)``, with more rounds as long as the last fit used all it had."""
+    while True:
+        model = make_pipeline(rounds).fit(train)
+        if iterations(model.stages[-1].summary) < rounds:
+            return model
+        rounds *= 4
+
+
+def customer_value_clusters(order_items: DataFrame, k: int = VALUE_CLUSTERS, tol: float = 1e-6) -> DataFrame:
     """Cluster buyers by recency, frequency and log spend; clusters numbered by mean spend.
 
     K-means (k-means|| initialisation) iterates until centres move less than
-    ``tol`` or ``max_iter`` rounds. Cluster 0 holds the lowest mean spend.
+    ``tol``. Cluster 0 holds the lowest mean spend. Buyers without a dated item
+    are placed at the mean recency of the others.
     """
     feats = cut_lineage(buyer_features(order_items).withColumn(
         "_log_spend", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0)))
     ).withColumn("_log_freq", F.log1p("frequency")))
-    assembler = VectorAssembler(inputCols=["recency_days", "_log_freq", "_log_spend"], outputCol="_raw")
+    mean_recency = feats.agg(F.avg("recency_days")).first()[0] or 0.0
+    feats = feats.withColumn("_recency", F.coalesce("recency_days", F.lit(mean_recency)))
+    assembler = VectorAssembler(inputCols=["_recency", "_log_freq", "_log_spend"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=SEED, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="_cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+
+    def pipeline(rounds: int) -> Pipeline:
+        kmeans = KMeans(k=k, seed=SEED, maxIter=rounds, tol=tol, featuresCol="_features", predictionCol="_cluster")
+        return Pipeline(stages=[assembler, scaler, kmeans])
+
+    model = fit_until_settled(pipeline, feats, lambda summary: summary.numIter)
     scored = model.transform(feats)
     # renumber clusters by mean spend so labels are stable and meaningful
     order = scored.groupBy("_cluster").agg(F.avg("monetary").alias("_m"))
@@ -109,12 +124,12 @@ def return_features(order_items: DataFrame, products: DataFrame, users: DataFram
     return filled.withColumn("label", (F.col("status") == "returned").cast("double"))
 
 
-def return_model_pipeline() -> Pipeline:
+def return_model_pipeline(rounds: int = 50) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in CATEGORICAL],
                             outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"_{c}_v" for c in CATEGORICAL]], outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01,
+    lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=rounds, regParam=0.01,
                             probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
@@ -126,7 +141,7 @@ def return_risk_scores(order_items: DataFrame, products: DataFrame, users: DataF
     """
     feats = cut_lineage(return_features(order_items, products, users))
     train = feats.where(F.col("status").isin(*RETURN_LABELS))
-    model = return_model_pipeline().fit(train)
+    model = fit_until_settled(return_model_pipeline, train, lambda summary: summary.totalIterations)
     scored = model.transform(feats.where(F.col("status").isin(*OPEN_STATUSES)))
     return scored.select(
         "id", "order_id", "user_id", "product_id", "status",
@@ -167,16 +182,22 @@ def monthly_revenue_forecast(order_items: DataFrame, products: DataFrame,
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
     )
     trend = F.col("intercept") + F.col("slope") * F.col("t")
-    seasonal = hist.join(fit.select("department", "intercept", "slope"), ["department"]).where(trend > 0).groupBy(
+    seasonal = hist.join(
+        fit.select(F.col("department").alias("_department"), "intercept", "slope"),
+        F.col("department").eqNullSafe(F.col("_department")),
+    ).where(trend > 0).groupBy(
         "department", F.month("order_month").alias("calendar_month")
-    ).agg(F.avg(F.col("revenue") / trend).alias("season"))
+    ).agg(F.avg(F.col("revenue") / trend).alias("season")).toDF("_department", "_calendar_month", "season")
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     future = fit.select("department", "intercept", "slope", "last_t", "n", steps).withColumn(
         "t", F.col("last_t") + F.col("step")
     ).withColumn(
         "forecast_month", F.make_date((F.col("t") / 12).cast("int"), (F.col("t") % 12 + 1).cast("int"), F.lit(1))
     ).withColumn("calendar_month", F.month("forecast_month"))
-    out = future.join(seasonal, ["department", "calendar_month"], "left").select(
+    out = future.join(
+        seasonal,
+        F.col("department").eqNullSafe(F.col("_department")) & (F.col("calendar_month") == F.col("_calendar_month")), "left",
+    ).select(
         "department", "forecast_month", F.col("step").cast("int").alias("months_ahead"),
         F.round(F.greatest(F.lit(0.0), (F.col("intercept") + F.col("slope") * F.col("t"))
                            * F.coalesce("season", F.lit(1.0))), 2).alias("forecast_revenue"),

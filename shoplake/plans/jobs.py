@@ -173,15 +173,15 @@ def refresh_resume_after_stop(spark, source_dir, target: str = DEFAULT_TARGET):
     return _rows(spark, refresh.stored_tables(spark, root, target), "layer string, table_name string, row_count bigint")
 
 
-def _stored_layers(spark, source_dir, target):
-    """Sources and stored layer tables, rebuilding (unchecked) any that are missing or stale."""
-    root = warehouse_root(spark)
-    refresh.refresh_layers(spark, source_dir, root, target=target, gate=False, only_stale=True, check=False)
-    wh = Warehouse(spark, root, target)
-    frames = LayerFrames(spark, source_dir, wh, target)
-    tables = {s: frames.source(s) for s in refresh.SOURCES}
+def _tables_to_check(spark, source_dir, target):
+    """Sources and layer tables, as stored if current, else evaluated from the sources; writes none."""
+    wh = Warehouse(spark, warehouse_root(spark), target)
+    fused = LayerFrames(spark, source_dir, target=target)
+    stored = LayerFrames(spark, source_dir, wh, target)
+    current = refresh.fresh_tables(wh, stored)
+    tables = {s: fused.source(s) for s in refresh.SOURCES}
     for name in SPECS:
-        tables[name] = frames.stored(name)
+        tables[name] = stored.stored(name) if name in current else fused.table(name)
     return tables
 
 
@@ -194,19 +194,13 @@ def quality_report(spark, source_dir, target: str = DEFAULT_TARGET):
     Nothing is written.
     """
     configure(spark)
-    wh = Warehouse(spark, warehouse_root(spark), target)
-    fused = LayerFrames(spark, source_dir, target=target)
-    stored = LayerFrames(spark, source_dir, wh, target)
-    current = refresh.fresh_tables(wh, stored)
-    tables = {s: fused.source(s) for s in refresh.SOURCES}
-    for name in SPECS:
-        tables[name] = stored.stored(name) if name in current else fused.table(name)
+    tables = _tables_to_check(spark, source_dir, target)
     rows = quality.quality_report(tables).collect()
     return _rows(spark, rows, quality.REPORT_SCHEMA)
 
 
 def layer_quality_gate(spark, source_dir, layer: str = "reporting", target: str = DEFAULT_TARGET):
-    """One layer's assertion rows over its stored tables; fails when any assertion fails.
+    """One layer's assertion rows; fails when any assertion fails. Layer tables are only read.
 
     The rows are stored as ``gate_<layer>`` in namespace ``quality_<target>`` first,
     then QualityGateError is raised if any row did not pass.
@@ -214,7 +208,7 @@ def layer_quality_gate(spark, source_dir, layer: str = "reporting", target: str
     configure(spark)
     if layer not in quality.QUALITY_LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
-    tables = _stored_layers(spark, source_dir, target)
+    tables = _tables_to_check(spark, source_dir, target)
     rows = quality.quality_report(tables, layer=layer).collect()
     report = _rows(spark, rows, quality.REPORT_SCHEMA)
     wh = Warehouse(spark, warehouse_root(spark), target)

@@ -114,6 +114,9 @@ def refresh_one_layer(spark: SparkSession, source_dir: str, root: str, layer: st
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     wh = Warehouse(spark, root, target)
     frames = LayerFrames(spark, source_dir, wh, target)
+    if layer == "bronze":
+        for name in SOURCES:  # all must have their declared columns before any table is replaced
+            frames.source(name)
     written = []
     for spec in tables_of(layer):
         ns = resolve_namespace(layer, target)

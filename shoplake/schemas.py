@@ -32,19 +32,19 @@ SOURCE_COLUMNS: dict[str, list[tuple[str, str]]] = {
 UNDECLARED_SOURCES = ("web_events", "inventory_items")
 
 TABLE_DESCRIPTIONS: dict[str, str] = {
-    "bronze_orders": "Raw order headers as received, unfiltered.",
-    "bronze_users": "Raw registered accounts as received, unfiltered.",
-    "bronze_order_items": "Raw order items (one row per unit sold) as received, unfiltered.",
-    "bronze_products": "Raw product catalogue as received, unfiltered.",
-    "stg_orders": "Cleaned order headers with calendar columns and a completion flag.",
-    "stg_users": "Cleaned customer profiles with registration day, month and year.",
-    "stg_order_items": "Order items enriched with product attributes, cost and gross margin.",
-    "daily_revenue": "Orders, customers, revenue and margin per day over valid items.",
-    "product_performance": "Units, orders, buyers, revenue and margin per product sold.",
-    "customer_summary": "Lifetime value, order history and value segment per registered user.",
-    "user_cohorts": "Active users, revenue and orders by first-purchase and activity month.",
-    "rpt_executive_summary": "Monthly revenue roll-up with month-over-month growth.",
-    "rpt_top_products": "The 50 best-selling products by revenue, with revenue and margin ranks.",
+    "bronze_orders": "Copy of shop_orders with its declared columns; repeated and keyless rows are still in it.",
+    "bronze_users": "Copy of shop_users with its declared columns; repeated and keyless rows are still in it.",
+    "bronze_order_items": "Copy of order_items with its declared columns; id is named order_item_id.",
+    "bronze_products": "Copy of products with its declared columns; re-listed ids appear twice.",
+    "stg_orders": "One row per order header that has an id: trimmed lower-case status, UTC day and month.",
+    "stg_users": "One row per account that has an id: trimmed lower-case e-mail and channel, UTC sign-up day.",
+    "stg_order_items": "One row per unit with all its ids: price in whole cents, what the product is and what it cost.",
+    "daily_revenue": "One row per UTC day with a unit neither cancelled nor returned; sums are exact cents.",
+    "product_performance": "One row per product id with such a unit; re-listed ids count each unit twice.",
+    "customer_summary": "One row per account, with zeros for those that never bought; segments follow total spend.",
+    "user_cohorts": "One row per pair of first buying month and later buying month, counted over buyers.",
+    "rpt_executive_summary": "One row per month of daily_revenue, compared with the row before it.",
+    "rpt_top_products": "Products whose revenue rank is 50 or better, ties included, beside their margin rank.",
 }
 
 COLUMN_DESCRIPTIONS: dict[str, str] = {

@@ -26,6 +26,9 @@ from shoplake.schemas import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 _COMMIT = "_COMMITTED.json"
 
 
+TARGETS = ("dev", "prod")
+
+
 def resolve_namespace(layer: str | None = None, target: str = "prod", namespace: str | None = None,
                       default_prefix: str = "analytics") -> str:
     """``<layer>_<target>``; an explicit namespace is trimmed and used as is.
@@ -34,6 +37,8 @@ def resolve_namespace(layer: str | None = None, target: str = "prod", namespace:
     """
     if namespace is not None and namespace.strip():
         return namespace.strip()
+    if target not in TARGETS:
+        raise ValueError(f"unknown target {target!r}; expected one of {TARGETS}")
     if layer:
         return f"{layer}_{target}"
     return f"{default_prefix}_{target}"
