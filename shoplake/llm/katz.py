@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.features import remainder
-from shoplake.llm.textbatch import Texts, mix, slices, totals, words
+from shoplake.llm.textbatch import Texts, mix, runs, slices, totals, words
 from shoplake.session import cut_lineage
 
 #: Words with a number of their own at most; they and three values for each go to every task.
@@ -134,7 +134,7 @@ def _count(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], bucket_of: C
         bucket = bucket_of(keys)
         order = np.argsort(bucket, kind="stable")
         found, first = np.unique(bucket[order], return_index=True)
-        rows = np.split(order, first[1:])
+        rows = runs(order, first)
         return pa.record_batch({"bucket": pa.array(found, pa.int32()), "keys": pa.array([_planes(keys[r]) for r in rows], pa.binary()), "counts": pa.array([_planes(counts[r]) for r in rows], pa.binary())})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +285,7 @@ def _ask(model: Model):
             for order, asked, owner, bucket in ((1, hashes[rare], text[rare], _word_bucket(hashes[rare], buckets)), (2, keys, text, _pair_bucket(keys, spread, buckets))):
                 ranked = np.lexsort((asked, bucket))
                 found, begin = np.unique(bucket[ranked], return_index=True)
-                for b, rows in zip(found.tolist(), np.split(ranked, begin[1:]), strict=True):
+                for b, rows in zip(found.tolist(), runs(ranked, begin), strict=True):
                     out.append((order, b, piece, _planes(asked[rows]), _planes(owner[rows].astype(np.uint32)), None, None))
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary())
             names = [x.split()[0] for x in ASKED.split(", ")]

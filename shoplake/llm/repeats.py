@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.textbatch import Texts, mix, powers, prefix_hashes, BASE_INVERSE, texts, totals
+from shoplake.llm.textbatch import BASE_INVERSE, Texts, mix, powers, prefix_hashes, runs, texts, totals
 
 LEAST = 50
 ANCHOR = 20
@@ -270,7 +270,7 @@ def _compare_surroundings(bucket: pa.Table) -> pa.Table:
         at = at - offsets[text] + place[text]
         order = np.argsort(block[text], kind="stable")
         own, first = np.unique(block[text][order], return_index=True)
-        for b, rows in zip(own.tolist(), np.split(order, first[1:]), strict=True):
+        for b, rows in zip(own.tolist(), runs(order, first), strict=True):
             blocks.append(b), starts.append(at[rows]), lengths.append(length[rows])
     return pa.table({"block": pa.array(blocks, pa.int32()), "starts": pa.array(starts, INTEGERS), "lengths": pa.array(lengths, INTEGERS)})
 

@@ -137,6 +137,11 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, at
 
 
+def runs(order: np.ndarray, begin: np.ndarray) -> list[np.ndarray]:
+    """`order` cut where each run begins; `begin` starts with 0, or is empty as `order` is."""
+    return np.split(order, begin[1:]) if len(begin) else []
+
+
 def repeated(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once in their text, and which equal an earlier one there."""
     keys = keys ^ mix(text.astype(np.uint64) + np.uint64(1))
@@ -154,7 +159,8 @@ def totals(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     kind = np.float64 if values.dtype.kind == "f" else np.int64
     sums = np.zeros(len(values) + 1, dtype=kind)
     np.cumsum(values, out=sums[1:], dtype=kind)
-    return np.where(high > low, sums[np.maximum(low, high)] - sums[low], 0)
+    low = np.minimum(low, len(values))  # an empty range may lie beyond the last value
+    return sums[np.maximum(low, high)] - sums[low]
 
 
 def add_columns(
