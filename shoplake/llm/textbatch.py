@@ -159,7 +159,7 @@ def totals(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     kind = np.float64 if values.dtype.kind == "f" else np.int64
     sums = np.zeros(len(values) + 1, dtype=kind)
     np.cumsum(values, out=sums[1:], dtype=kind)
-    low = np.minimum(low, len(values))  # an empty range may lie beyond the last value
+    low, high = np.minimum(low, len(values)), np.minimum(high, len(values))  # empty ranges may lie beyond
     return sums[np.maximum(low, high)] - sums[low]
 
 
