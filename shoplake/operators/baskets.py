@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as q
+from shoplake.session import cut_lineage
 
 
 def baskets(valid_sales: DataFrame) -> DataFrame:
@@ -23,9 +24,10 @@ def baskets(valid_sales: DataFrame) -> DataFrame:
 
 
 def _frequent_singles(basket: DataFrame, min_orders: int) -> DataFrame:
-    return basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(
+    """Products in at least ``min_orders`` baskets; stored, so that Spark can split a best-seller's baskets in joins."""
+    return cut_lineage(basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders
-    )
+    ))
 
 
 def _pairs(basket: DataFrame) -> DataFrame:
@@ -54,9 +56,9 @@ def frequent_product_sets(valid_sales: DataFrame, min_orders: int = 5) -> DataFr
     singles = _frequent_singles(basket, min_orders)
     pruned = basket.join(singles.select("product_id"), "product_id", "left_semi")
     pair_rows = _pairs(pruned)
-    pairs = pair_rows.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
+    pairs = cut_lineage(pair_rows.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders
-    )
+    ))
     # triples (a, b, c): extend each frequent basket pair (a, b) by a product c > b of the
     # same basket, keeping it only when (a, c) and (b, c) are frequent pairs as well
     freq_keys = pairs.select("product_a", "product_b")

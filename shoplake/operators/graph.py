@@ -29,7 +29,8 @@ def connected_users(edges: DataFrame) -> DataFrame:
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
     while True:  # labels only ever fall, so this ends
-        addr = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("_al"))
+        # stored, so that Spark can split the users of a busy address in the join below
+        addr = cut_lineage(edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("_al")))
         best = edges.join(addr, "ip_address").groupBy("user_id").agg(F.min("_al").alias("_new"))
         stepped = labels.join(best, "user_id", "left").select(
             "user_id", "label", F.least("label", F.coalesce("_new", "label")).alias("_step"),
@@ -55,5 +56,5 @@ def shared_address_user_groups(events: DataFrame) -> DataFrame:
     grouped = users.join(labels, "user_id", "left").select(
         "user_id", F.coalesce("label", "user_id").alias("group_id")
     )
-    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = cut_lineage(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
     return grouped.join(sizes, "group_id").select("user_id", "group_id", "group_size")

@@ -109,7 +109,8 @@ def return_features(order_items: DataFrame, products: DataFrame, users: DataFram
         F.max(norm("traffic_source")).alias("traffic_source"),
         F.max("age").alias("age"),
     )
-    joined = items.join(cat, "product_id", "left").join(people, "user_id", "left")
+    # stored first, so that Spark can split the items of a best-seller, or those without a user
+    joined = items.join(cut_lineage(cat), "product_id", "left").join(cut_lineage(people), "user_id", "left")
     filled = joined.select(
         "id", "order_id", "user_id", "product_id", "status",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
@@ -139,7 +140,8 @@ def return_risk_scores(order_items: DataFrame, products: DataFrame, users: DataF
 
     Trained on items whose outcome is settled (returned or complete).
     """
-    feats = cut_lineage(return_features(order_items, products, users))
+    feats = return_features(order_items, products, users)
+    feats = cut_lineage(feats.where(F.col("status").isin(*RETURN_LABELS, *OPEN_STATUSES)))
     train = feats.where(F.col("status").isin(*RETURN_LABELS))
     model = fit_until_settled(return_model_pipeline, train, lambda summary: summary.totalIterations)
     scored = model.transform(feats.where(F.col("status").isin(*OPEN_STATUSES)))

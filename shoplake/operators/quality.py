@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import norm
 from shoplake.functions import sqltext as sq
 from shoplake.operators.silver import STG_ORDERS_SQL
+from shoplake.session import cut_lineage
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -219,11 +220,14 @@ def quarantine_invalid_order_items(order_items: DataFrame) -> DataFrame:
 
     Reasons: null_id, repeated_id (every copy of a non-NULL id held by two or more
     rows), null_sale_price, null_created_at and unknown_status (normalised status
-    NULL or outside the five known values). Repeated ids are found by a grouped
-    count joined back on the id, so no task holds more than one id's rows.
+    NULL or outside the five known values). Repeated ids are stored before they are
+    joined back, so that Spark can split an id with very many copies over several
+    tasks; rows without an id take no part in the join.
     """
-    repeated = check_unique(order_items, "id").select(F.col("id").alias("_rid"))
-    tagged = order_items.join(repeated, order_items["id"] == repeated["_rid"], "left")
+    repeated = cut_lineage(check_unique(order_items, "id").select(F.col("id").alias("_rid")))
+    with_id = order_items.where(F.col("id").isNotNull())
+    tagged = with_id.join(repeated, F.col("id") == F.col("_rid"), "left").unionByName(
+        order_items.where(F.col("id").isNull()), allowMissingColumns=True)
     status = norm("status")
     reasons = F.array_compact(F.array(
         F.when(F.col("id").isNull(), F.lit("null_id")),
@@ -238,13 +242,11 @@ def quarantine_invalid_order_items(order_items: DataFrame) -> DataFrame:
 
 def clean_order_items(order_items: DataFrame) -> DataFrame:
     """Raw order items with no quarantine reason."""
-    repeated = check_unique(order_items, "id").select(F.col("id").alias("_rid"))
+    repeated = cut_lineage(check_unique(order_items, "id").select(F.col("id").alias("_rid")))
     status = norm("status")
-    return (
-        order_items.join(repeated, order_items["id"] == repeated["_rid"], "left_anti")
-        .where(F.col("id").isNotNull() & F.col("sale_price").isNotNull() & F.col("created_at").isNotNull()
-               & status.isNotNull() & status.isin(*SILVER_STATUSES))
-    )
+    sound = order_items.where(F.col("id").isNotNull() & F.col("sale_price").isNotNull() & F.col("created_at").isNotNull()
+                              & status.isNotNull() & status.isin(*SILVER_STATUSES))
+    return sound.join(repeated, F.col("id") == F.col("_rid"), "left_anti")
 
 
 # Oracle SQL (DuckDB) over the raw sources.

@@ -17,35 +17,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.session import cut_lineage
 
-# Up to this many rows are ordered in one window task; beyond it they are bucketed.
-SINGLE_TASK_LIMIT = 200_000
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucketed(df: DataFrame, order: Column, n: int, rows_per_bucket: int | None) -> DataFrame:
-    """``df`` with ``_b``: ordered bucket ids (bucket i precedes bucket i + 1 in ``order``).
-
-    Range partitioning finds the bucket bounds from a sample and places each row by
-    binary search; the result is checkpointed so every later use sees the same ids.
-    """
-    if n <= SINGLE_TASK_LIMIT:
-        return df.withColumn("_b", F.lit(0))
-    buckets = max(2, math.ceil(n / (rows_per_bucket or ROWS_PER_BUCKET)))
-    ranged = df.repartitionByRange(buckets, order).withColumn("_b", F.spark_partition_id())
-    return cut_lineage(ranged)
-
-
-def _prefix(totals: DataFrame, value: str, agg, out: str) -> DataFrame:
-    """Per bucket, ``agg`` of ``value`` over all earlier buckets (one row per bucket)."""
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("_b", agg(value).over(before).alias(out))
-
-
 def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first: bool,
                        out: str = "rows_before", rows_per_bucket: int | None = None) -> DataFrame:
     """One row per distinct ``value`` (NULL included) with ``out`` = rows of ``df`` before it.
@@ -61,11 +40,15 @@ def rows_before_lookup(df: DataFrame, value: str, descending: bool, nulls_first:
         F.count(v),
     ).first()
     order = v.desc() if descending else v.asc()
-    tagged = _bucketed(counts.where(v.isNotNull()), order, n_distinct, rows_per_bucket)
+    # Range partitioning places values by bounds from a sample; stored, so that every use sees the same buckets.
+    buckets = max(1, math.ceil(n_distinct / (rows_per_bucket or ROWS_PER_BUCKET)))
+    ranged = counts.where(v.isNotNull()).repartitionByRange(buckets, order)
+    tagged = cut_lineage(ranged.withColumn("_b", F.spark_partition_id()))
     local = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_local", F.coalesce(F.sum("_n").over(local), F.lit(0)))
     totals = tagged.groupBy("_b").agg(F.sum("_n").alias("_t"))
-    offsets = _prefix(totals, "_t", F.sum, "_off")
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_b", F.sum("_t").over(earlier).alias("_off"))
     ranked = tagged.join(F.broadcast(offsets), "_b").select(
         v, (F.coalesce("_off", F.lit(0)) + F.col("_local") + F.lit(n_nulls if nulls_first else 0)).alias(out)
     )
@@ -83,20 +66,21 @@ def rows_before(df: DataFrame, value: str, descending: bool, nulls_first: bool,
     return df.join(lookup, df[value].eqNullSafe(lookup[value]), "left").drop(lookup[value])
 
 
-def after_running_max(df: DataFrame, order: str, value: str, out: str,
-                      rows_per_bucket: int | None = None) -> DataFrame:
+def after_running_max(df: DataFrame, order: str, value: str, out: str, bits: int = 20, levels: int = 2) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows with a smaller ``order`` key.
 
-    ``order`` must be unique and non-NULL. Each ordered bucket takes its running
-    maximum in its own window task; the maxima of earlier buckets come from a
-    prefix over the one-row-per-bucket table.
+    ``order`` is a unique 64-bit number (a NULL counts as the smallest). Without its last
+    ``bits`` binary digits it names a bucket of at most ``2**bits`` rows, which one window
+    task orders. The maxima of the buckets are ordered in the same way, in buckets of their
+    own, so however sparse the keys are, no task orders more than ``2**24`` rows.
     """
-    base = cut_lineage(df)
-    o = F.col(order)
-    tagged = _bucketed(base, o.asc(), base.count(), rows_per_bucket)
-    within = Window.partitionBy("_b").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("_in", F.max(value).over(within))
-    bucket_max = tagged.groupBy("_b").agg(F.max(value).alias("_bm"))
-    prefix = _prefix(bucket_max, "_bm", F.max, "_before")
-    joined = tagged.join(F.broadcast(prefix), "_b")
-    return joined.withColumn(out, F.greatest("_in", "_before")).drop("_b", "_in", "_before")
+    before = Window.orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    if levels == 0:
+        return df.withColumn(out, F.max(value).over(before))
+    bucket, most, inside, earlier = (f"_{name}{levels}" for name in ("bucket", "most", "inside", "earlier"))
+    tagged = df.withColumn(bucket, F.shiftright(F.coalesce(F.col(order), F.lit(-(1 << 63))), bits))
+    maxima = tagged.groupBy(bucket).agg(F.max(value).alias(most))
+    maxima = after_running_max(maxima, bucket, most, earlier, bits, levels - 1).select(bucket, earlier)
+    within = Window.partitionBy(bucket).orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    joined = tagged.withColumn(inside, F.max(value).over(within)).join(maxima, bucket)
+    return joined.withColumn(out, F.greatest(inside, earlier)).drop(bucket, inside, earlier)

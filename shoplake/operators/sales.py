@@ -214,32 +214,35 @@ def customer_rfm_scores(order_items: DataFrame, as_of: _dt.date = RFM_AS_OF_DAY)
     """Recency, frequency and monetary scores of 1 to 5 for every buyer.
 
     Each score is ``1 + floor(5 * k / n)`` with k the buyers strictly worse on that
-    measure (longer ago; fewer orders; less spend; NULL worst). The counts come
-    from the bucketed exact rank, so no task holds all buyers.
+    measure (longer ago; fewer orders; less spend; NULL worst). So each measure has
+    at most four values from which a score rises; they are looked up once, and every
+    buyer is compared with them.
     """
-    buyers = _buyers(order_items).select(
+    buyers = cut_lineage(_buyers(order_items).select(
         "user_id",
         F.datediff(F.lit(as_of), F.col("last_date")).cast("bigint").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("_spent"),
-    )
-    buyers = cut_lineage(buyers)
+    ))
     total = buyers.count()
-    r = rows_before_lookup(buyers, "recency_days", descending=True, nulls_first=True, out="_g")
-    f = rows_before_lookup(buyers, "frequency", descending=False, nulls_first=True, out="_sf")
-    m = rows_before_lookup(buyers, "_spent", descending=False, nulls_first=True, out="_sm")
-    out = (
-        buyers.join(r, buyers["recency_days"].eqNullSafe(r["recency_days"]), "left").drop(r["recency_days"])
-        .join(f, buyers["frequency"].eqNullSafe(f["frequency"]), "left").drop(f["frequency"])
-        .join(m, buyers["_spent"].eqNullSafe(m["_spent"]), "left").drop(m["_spent"])
-    )
+    better = [-F.col("recency_days"), F.col("frequency"), F.col("_spent")]  # each grows with the score
+    measured = buyers.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("measure"), m.cast("bigint").alias("value")) for k, m in enumerate(better)
+    ])).alias("_v"))
+    # one order over all measures: before measure k lie the k * total rows of those ahead of it
+    before = rows_before_lookup(measured, "_v", descending=False, nulls_first=True, out="_before")
+    cuts = before.agg(*[
+        F.min(F.when((F.col("_v.measure") == k) & ((F.col("_before") - k * total) * 5 >= step * total), F.col("_v.value")))
+        for k in range(3) for step in range(1, 5)
+    ]).first()
 
     def score(k):
-        return (F.lit(1) + F.floor(F.col(k) * 5 / F.lit(total))).cast("int")
+        risen = [F.when(better[k] >= cut, 1).otherwise(0) for cut in cuts[4 * k:4 * k + 4] if cut is not None]
+        return sum(risen, F.lit(1)).cast("int")
 
-    return out.select(
+    return buyers.select(
         "user_id", "recency_days", "frequency", from_cents("_spent").alias("monetary"),
-        score("_g").alias("r_score"), score("_sf").alias("f_score"), score("_sm").alias("m_score"),
+        score(0).alias("r_score"), score(1).alias("f_score"), score(2).alias("m_score"),
     )
 
 

@@ -7,11 +7,6 @@ import pytest
 from shoplake.operators import ranking
 
 
-@pytest.fixture
-def bucketed(monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
-
-
 def brute_before(values, descending, nulls_first):
     def before(a, b):  # is b strictly before a?
         if a is None and b is None:
@@ -25,7 +20,7 @@ def brute_before(values, descending, nulls_first):
 
 
 @pytest.mark.parametrize("descending,nulls_first", [(True, False), (False, True), (True, True), (False, False)])
-def test_rows_before_matches_brute_force(spark, bucketed, descending, nulls_first):
+def test_rows_before_matches_brute_force(spark, descending, nulls_first):
     rnd = random.Random(7)
     values = [rnd.choice([None, *range(40)]) for _ in range(600)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v long")
@@ -35,17 +30,17 @@ def test_rows_before_matches_brute_force(spark, bucketed, descending, nulls_firs
     assert [got[i] for i in range(len(values))] == want
 
 
-def test_running_max_matches_brute_force(spark, bucketed):
+def test_running_max_matches_brute_force(spark):
     rnd = random.Random(3)
     vals = [rnd.choice([None, *range(1000)]) for _ in range(500)]
-    df = spark.createDataFrame([(i * 3, v) for i, v in enumerate(vals)], "id long, v long")
-    got = {r["id"]: r["m"] for r in ranking.after_running_max(df, "id", "v", "m", rows_per_bucket=60).collect()}
+    df = spark.createDataFrame([((i - 100) * 3, v) for i, v in enumerate(vals)], "id long, v long")
+    got = {r["id"]: r["m"] for r in ranking.after_running_max(df, "id", "v", "m", bits=4).collect()}
     running, want = None, []
     for v in vals:
         want.append(running)
         if v is not None:
             running = v if running is None else max(running, v)
-    assert [got[i * 3] for i in range(len(vals))] == want
+    assert [got[(i - 100) * 3] for i in range(len(vals))] == want
 
 
 @pytest.mark.parametrize("name", ["customer_rfm_scores", "late_event_counts", "brand_revenue_ranking",
@@ -56,7 +51,6 @@ def test_bucketed_jobs_match_oracle_sql(spark, monkeypatch, name):
     from tests.compare import difference, duck
     from tests.conftest import data_dir
 
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
     monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
     sql = {"customer_rfm_scores": sales.CUSTOMER_RFM_SCORES_SQL, "late_event_counts": events.LATE_EVENT_COUNTS_SQL,
            "brand_revenue_ranking": sales.BRAND_REVENUE_RANKING_SQL,
@@ -65,8 +59,7 @@ def test_bucketed_jobs_match_oracle_sql(spark, monkeypatch, name):
     assert difference(getattr(jobs, name)(spark, folder), duck(folder), sql) is None
 
 
-def test_bucketed_rank_window_is_partitioned_by_bucket(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+def test_bucketed_rank_window_is_partitioned_by_bucket(spark):
     df = spark.range(5000).selectExpr("id % 997 AS v")
     lookup = ranking.rows_before_lookup(df, "v", descending=True, nulls_first=False, rows_per_bucket=100)
     jvm = spark.sparkContext._jvm
