@@ -7,15 +7,12 @@ result is swapped in as a new version of the stored table.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shoplake.functions import utc_date
 from shoplake.operators import bronze, gold, silver
 from shoplake.sources.tables import Warehouse
-from shoplake.streaming.daily_revenue import merge_days, on_days
+from shoplake.streaming.daily_revenue import between_days, merge_days, on_days
 
 
 def touched_days(batch_items: DataFrame) -> list:
@@ -23,14 +20,6 @@ def touched_days(batch_items: DataFrame) -> list:
     return [r[0] for r in batch_items.select(utc_date("created_at")).distinct().collect()]
 
 
-def _between(days: list) -> Column:
-    """Whether ``created_at`` lies between the first and the last of ``days``; NULL counts if it is one of them."""
-    created, known = F.col("created_at"), [d for d in days if d is not None]
-    midnight = lambda day: F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
-    within = (created >= midnight(min(known))) & (created < midnight(max(known) + dt.timedelta(1))) if known else F.lit(False)
-    return within | created.isNull() if None in days else within
-
-
 def merge_daily_revenue(wh: Warehouse, namespace: str, all_items: DataFrame, batch_items: DataFrame,
                         products: DataFrame, table: str = "daily_revenue") -> DataFrame:
     """Upsert the days ``batch_items`` touch into the stored daily table; return it.
@@ -42,7 +31,7 @@ def merge_daily_revenue(wh: Warehouse, namespace: str, all_items: DataFrame, bat
     current = wh.read(table, namespace) if wh.exists(table, namespace) else None
     if not days:
         return current
-    items = on_days(all_items.where(_between(days)).withColumn("_day", utc_date("created_at")), "_day", days).drop("_day")
+    items = on_days(all_items.where(between_days(days)).withColumn("_day", utc_date("created_at")), "_day", days).drop("_day")
     recomputed = gold.daily_revenue(
         silver.stg_order_items(bronze.bronze_order_items(items), bronze.bronze_products(products))
     )

@@ -94,6 +94,10 @@ class HadoopFS:
         if not self.fs.rename(self._Path(tmp), self._Path(p)):
             raise OSError(f"could not publish {p}")
 
+    def mark(self, p: str) -> None:
+        """Create an empty file."""
+        self.fs.createNewFile(self._Path(p))
+
     def modification_stamp(self, p: str) -> str:
         """SHA-256 of the name, length and modification time of every file under a path."""
         it = self.fs.listFiles(self._Path(p), True)

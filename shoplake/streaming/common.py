@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.sources.tables import HadoopFS
 from pyspark.sql.types import StructType
@@ -36,52 +36,44 @@ def run_file_stream(spark: SparkSession, path: str, schema: StructType | str,
         raise query.exception()
 
 
-class BatchStage:
-    """Rows staged per micro-batch, append-only.
+NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
-    Each attempt at a batch writes a fresh folder ``batch_id=<n>/attempt=<id>`` and
-    then publishes a commit marker by rename; nothing is ever overwritten or deleted.
-    Readers take exactly one committed attempt per batch (the greatest attempt id),
-    so a batch replayed after a failure is counted once and a half-written attempt
-    is never read.
+
+class DatedStage:
+    """Rows staged by a date column, append-only, with an index from each date to its folders.
+
+    Each attempt at a batch writes a fresh folder with a subfolder for each of its dates (days,
+    or months by their first day), then leaves a marker in each date's index. A reader lists only their
+    markers and opens only their folders, however many batches there were. All attempts at a
+    batch hold the same rows and one is read for each date, so a batch replayed after a failure
+    counts once, and a half-written attempt is never read.
     """
 
-    def __init__(self, spark: SparkSession, base: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, column: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.partition = partition
+        self.column = column
         self._fs = HadoopFS(spark, self.base)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        writer = df.write.mode("errorifexists")
-        if self.partition:
-            writer = writer.partitionBy(self.partition)
-        writer.parquet(f"{self.base}/batch_id={batch_id}/attempt={attempt}")
-        self._fs.publish_text(f"{self.base}/_commits/{batch_id}-{attempt}", "")
-
-    def committed(self) -> dict[int, str]:
-        """The attempt read for each committed batch."""
-        marks = self._fs.list_names(f"{self.base}/_commits")
-        chosen: dict[int, str] = {}
-        for name in marks:
-            if name.endswith(".tmp"):
-                continue
-            batch, attempt = name.split("-", 1)
-            b = int(batch)
-            chosen[b] = max(chosen.get(b, ""), attempt)
-        return chosen
-
-    def read(self, values=None, before_batch: int | None = None) -> DataFrame | None:
-        """Committed rows, optionally of some partition values or of earlier batches only."""
-        chosen = {b: a for b, a in self.committed().items() if before_batch is None or b < before_batch}
-        if not chosen:
-            return None
-        if self.partition and values is not None:
-            leaves = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
-            paths = [f"{self.base}/batch_id=*/attempt=*/{self.partition}={leaf}" for leaf in leaves]
-        else:
-            paths = [f"{self.base}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
-        rows = self.spark.read.option("basePath", self.base).parquet(*paths)
-        keys = [f"{b}:{a}" for b, a in chosen.items()]
-        return rows.where(F.concat_ws(":", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))
+    def write(self, rows: DataFrame, batch_id: int) -> list[dt.date | None]:
+        """Stage a batch; returns its dates in order, None last for rows without one."""
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        # few files for each date, but a busy one's rows still come from several tasks
+        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(f"{self.base}/rows/{attempt}")
+        leaves = [n for n in self._fs.list_dirs(f"{self.base}/rows/{attempt}") if n.startswith(f"{self.column}=")]
+        dates = [leaf.split("=", 1)[1] for leaf in leaves]
+        for day in dates:
+            self._fs.mark(f"{self.base}/dates/{day}/{attempt}")
+        return [None if day == NULL_DATE else dt.date.fromisoformat(day) for day in dates]
+
+    def folders(self, dates: list[dt.date | None]) -> list[str]:
+        """The folders with the rows of ``dates``: one for each date and batch that has such rows."""
+        found = []
+        for day in (NULL_DATE if d is None else d.isoformat() for d in dates):
+            attempts = {name.split("-")[0]: name for name in self._fs.list_names(f"{self.base}/dates/{day}")}
+            found += [f"{self.base}/rows/{attempt}/{self.column}={day}" for attempt in attempts.values()]
+        return found
+
+    def read(self, dates: list[dt.date | None]) -> DataFrame:
+        """All staged rows of ``dates`` (at least one of which has rows), without the date column."""
+        return self.spark.read.parquet(*self.folders(dates))

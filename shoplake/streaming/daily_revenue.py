@@ -1,22 +1,23 @@
 """Daily revenue kept current from a stream of order item files.
 
-Each micro-batch is staged under its batch id, partitioned by UTC month; a replayed
-batch is staged again as a new attempt and exactly one committed attempt is read. The days the batch touches are then
-recomputed from every staged item of those days (partition pruning reads only
-them) and swapped into the stored table. Replaying a batch restages the same
-rows and recomputes the same days, so nothing is lost or counted twice.
+Each micro-batch is staged by UTC month. The days it touches are then recomputed from
+every staged item of those days and swapped into the stored table. Only folders of their
+months are opened, and a filter on the time skips files of other days. Replaying a batch stages the same rows as a new attempt, of
+which one is read, and recomputes the same days, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import month_start, utc_date
 from shoplake.operators import bronze, gold, silver
 from shoplake.schemas import SOURCE_COLUMNS
 from shoplake.sources.tables import Warehouse, resolve_namespace
-from shoplake.streaming.common import BatchStage, run_file_stream
+from shoplake.streaming.common import DatedStage, run_file_stream
 
 ITEM_SCHEMA = ", ".join(f"{c} {t}" for c, t in SOURCE_COLUMNS["order_items"])
 
@@ -36,6 +37,14 @@ def on_days(df: DataFrame, column: str, days: list, keep: bool = True) -> DataFr
     return df.join(F.broadcast(table), cond, "left_semi" if keep else "left_anti")
 
 
+def between_days(days: list) -> Column:
+    """Whether ``created_at`` lies between the first and the last of ``days``; NULL counts if it is one of them."""
+    created, known = F.col("created_at"), [d for d in days if d is not None]
+    midnight = lambda day: F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+    within = (created >= midnight(min(known))) & (created < midnight(max(known) + dt.timedelta(1))) if known else F.lit(False)
+    return within | created.isNull() if None in days else within
+
+
 def merge_days(stored: DataFrame | None, recomputed: DataFrame, days: list) -> DataFrame:
     """Stored rows of untouched days, plus the recomputed rows of touched days."""
     if stored is None:
@@ -50,23 +59,16 @@ def stream_daily_revenue(spark: SparkSession, items_path: str, products: DataFra
     wh = Warehouse(spark, root, target)
     ns = resolve_namespace("gold", target)
     # staging belongs to this stream's progress: a new checkpoint starts a new staging area
-    stage = BatchStage(spark, f"{checkpoint.rstrip('/')}-staged-items", "order_month")
+    stage = DatedStage(spark, f"{checkpoint.rstrip('/')}-staged-items", "order_month")
     catalogue = bronze.bronze_products(products)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("order_date", utc_date("created_at")).withColumn(
-            "order_month", month_start("order_date")).persist()
-        try:
-            pairs = keyed.select("order_month", "order_date").distinct().collect()
-            if not pairs:
-                return
-            stage.write(keyed, batch_id)
-        finally:
-            keyed.unpersist()
-        days = sorted({r["order_date"] for r in pairs}, key=lambda d: (d is not None, d))
-        months = {r["order_month"] for r in pairs}
-        items = on_days(stage.read(months), "order_date", days)
-        items = items.select(*[c for c, _ in SOURCE_COLUMNS["order_items"]])
+        months = stage.write(batch.withColumn("order_month", month_start(utc_date("created_at"))), batch_id)
+        if not months:
+            return
+        days = [r[0] for r in batch.select(utc_date("created_at")).distinct().collect()]
+        items = stage.read(months).where(between_days(days)).withColumn("order_date", utc_date("created_at"))
+        items = on_days(items, "order_date", days).select(*[c for c, _ in SOURCE_COLUMNS["order_items"]])
         recomputed = gold.daily_revenue(silver.stg_order_items(bronze.bronze_order_items(items), catalogue))
         current = wh.read(table, ns) if wh.exists(table, ns) else None
         wh.write(merge_days(current, recomputed, days), table, ns,

@@ -2,11 +2,10 @@
 
 An event is dropped when its time is NULL or more than the allowed lateness
 (7 days) earlier than the greatest time among events of smaller id. Within a
-micro-batch that running maximum is computed over id order; across batches the
-maximum of all earlier batches is carried in a tiny per-batch summary. Accepted
-events are staged per batch and UTC month; counts of the hours a batch touches
-are recomputed from the staged events of those days, with re-delivered copies
-(same id) counted once.
+micro-batch that running maximum is computed over id order; each batch leaves the
+greatest time so far to the next one. Accepted events are staged by month; the hours of
+the days a batch touches are recounted from the staged events of those days alone,
+with re-delivered copies (same id) counted once.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.datetimes import parse_datetime
 from shoplake.operators.events import EVENT_TIME_SQL, deduplicate_events
 from shoplake.operators.ranking import after_running_max
-from shoplake.sources.tables import Warehouse, resolve_namespace
-from shoplake.streaming.common import BatchStage, run_file_stream
+from shoplake.sources.tables import HadoopFS, Warehouse, resolve_namespace
+from shoplake.streaming.common import DatedStage, run_file_stream
 from shoplake.streaming.daily_revenue import on_days
 
 EVENT_SCHEMA = (
@@ -60,8 +59,7 @@ def accept_in_order(events: DataFrame, carried_max, lateness: _dt.timedelta = AL
     return ordered.where(keep).select(
         "id", "event_time", "session_id", "event_type",
         F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
-        F.to_date("event_time").alias("event_date"),
-        F.trunc(F.to_date("event_time"), "month").alias("event_month"),
+        F.trunc("event_time", "month").alias("event_month"),
     )
 
 
@@ -72,26 +70,27 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
     wh = Warehouse(spark, root, target)
     ns = resolve_namespace("gold", target)
     base = checkpoint.rstrip("/")
-    stage = BatchStage(spark, f"{base}-accepted", "event_month")
-    maxima = BatchStage(spark, f"{base}-maxima")
+    stage = DatedStage(spark, f"{base}-accepted", "event_month")
+    files = HadoopFS(spark, base)
+    greatest = f"{base}-greatest-time"  # one small file for each batch
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = maxima.read(before_batch=batch_id)
-        carried = prior.agg(F.max("max_time")).first()[0] if prior is not None else None
-        maxima.write(batch.select(parse_datetime("created_at").alias("t")).agg(F.max("t").alias("max_time")),
-                     batch_id)
+        before = files.read_text(f"{greatest}/{batch_id - 1}") if batch_id else ""
+        carried = _dt.datetime.fromisoformat(before) if before else None
+        if not files.exists(f"{greatest}/{batch_id}"):  # else this batch is replayed
+            own = batch.agg(F.max(parse_datetime("created_at"))).first()[0]
+            known = [t for t in (carried, own) if t is not None]
+            files.publish_text(f"{greatest}/{batch_id}", max(known).isoformat() if known else "")
         accepted = accept_in_order(batch, carried).persist()
         try:
-            pairs = accepted.select("event_month", "event_date").distinct().collect()
-            if not pairs:
-                return
-            stage.write(accepted, batch_id)
+            days = [r[0] for r in accepted.select(F.to_date("event_time")).distinct().collect()]
+            months = stage.write(accepted, batch_id)
         finally:
             accepted.unpersist()
-        days = sorted({r["event_date"] for r in pairs})
-        months = {r["event_month"] for r in pairs}
-        touched = on_days(stage.read(months), "event_date", days)
-        recomputed = hourly_counts(touched)
+        if not months:
+            return
+        staged = stage.read(months).where(F.col("event_time") >= F.lit(min(days)))
+        recomputed = hourly_counts(on_days(staged.withColumn("event_date", F.to_date("event_time")), "event_date", days))
         current = wh.read(table, ns) if wh.exists(table, ns) else None
         if current is not None:
             keep = on_days(current.withColumn("_d", F.to_date("window_start")), "_d", days, keep=False).drop("_d")

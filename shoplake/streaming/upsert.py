@@ -93,7 +93,8 @@ class RangedState:
         current = self.read(touched)
         merged = merge(current, keyed).withColumn("range", range_of)
         version = uuid.uuid4().hex
-        merged.write.mode("errorifexists").partitionBy("range").parquet(f"{self.base}/v={version}")
+        # one file for each range, which holds `range_size` ids at most
+        merged.repartition("range").write.mode("errorifexists").partitionBy("range").parquet(f"{self.base}/v={version}")
         manifest = {**manifest, **{k: version for k in touched}}
         self._fs.publish_text(f"{self.base}/_manifests/{seq + 1:020d}.json", json.dumps(manifest, sort_keys=True))
 

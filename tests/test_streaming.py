@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shoplake.operators import bronze, gold, silver
+from shoplake.streaming.common import DatedStage
 from shoplake.streaming.daily_revenue import stream_daily_revenue
 from shoplake.streaming.hourly_events import stream_hourly_event_counts
 from shoplake.streaming.upsert import ITEM_SCHEMA, latest_per_id, stream_order_items_upsert
@@ -90,15 +91,26 @@ def test_hourly_stream_drops_late_and_repeated_events(spark):
 
 
 def test_replayed_batch_is_read_once(spark):
-    from shoplake.streaming.common import BatchStage
-
-    stage = BatchStage(spark, tempfile.mkdtemp() + "/stage", "m")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "v bigint, m string")
-    stage.write(rows, 0)
+    stage = DatedStage(spark, tempfile.mkdtemp() + "/stage", "day")
+    monday, tuesday = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([(1, monday), (2, tuesday), (4, None)], "v bigint, day date")
+    assert stage.write(rows, 0) == [monday, tuesday, None]
     stage.write(rows, 0)  # the same batch again, as after a failure before the stream committed it
-    stage.write(spark.createDataFrame([(3, "a")], "v bigint, m string"), 1)
-    assert sorted(r["v"] for r in stage.read(["a", "b"]).collect()) == [1, 2, 3]
-    assert sorted(r["v"] for r in stage.read(before_batch=1).collect()) == [1, 2]
+    stage.write(spark.createDataFrame([(3, monday)], "v bigint, day date"), 1)
+    assert sorted(r["v"] for r in stage.read([monday, tuesday, None]).collect()) == [1, 2, 3, 4]
+    assert [r["v"] for r in stage.read([None]).collect()] == [4]
+    assert stage.write(rows.limit(0), 2) == []
+
+
+def test_reading_a_day_opens_only_its_folders(spark):
+    stage = DatedStage(spark, tempfile.mkdtemp() + "/stage", "day")
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(12)]
+    for n, day in enumerate(days):  # many small batches; each also has a late row of the day before
+        stage.write(spark.createDataFrame([(n, day), (-n, day - dt.timedelta(1))], "v bigint, day date"), n)
+    assert len(stage.folders([days[5]])) == 2
+    read = stage.read([days[5]])
+    assert all("day=2024-01-06" in name for name in read.inputFiles())
+    assert sorted(r["v"] for r in read.collect()) == [-6, 5]
 
 
 def test_ranged_state_rewrites_only_touched_ranges(spark):
