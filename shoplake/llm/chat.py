@@ -33,12 +33,30 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_FIRST}\\*)\\{_REST}", "$1")
 
 
-def _visit(part: Column, trained: Column) -> Column:
-    """One part as (text, loss): only text of the trained role counts for the loss."""
+def _visit(part: Column) -> Column:
+    """One part as (is_text, text), with its placeholder as the text of other kinds."""
     is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
-    placeholder = F.concat(F.lit("<|"), F.regexp_replace(part["kind"], "[^A-Za-z0-9_]", "_"), F.lit("|>"))
-    text = F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
-    return F.struct(text.alias("text"), (is_text & trained).alias("loss"))
+    name = F.regexp_replace(F.regexp_replace(part["kind"], "[^A-Za-z0-9_]", "_"), "^(start|message|end)$", "$1_")
+    text = F.when(is_text, F.coalesce(part["text"], F.lit(""))).otherwise(F.concat(F.lit("<|"), name, F.lit("|>")))
+    return F.struct(is_text.alias("is_text"), text.alias("text"))
+
+
+def _join_texts(parts: Column) -> Column:
+    """Neighbouring texts become one, so that no control string can arise where two of them meet."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(F.lit(True).alias("is_text"), F.concat(last["text"], part["text"]).alias("text"))
+        together = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
+        return F.when(last["is_text"] & part["is_text"], together).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast("array<struct<is_text:boolean,text:string>>"), add)
+
+
+def _segment(part: Column, trained: Column) -> Column:
+    """(text, loss) of a visited part: only text of the trained role counts for the loss."""
+    text = F.when(part["is_text"], escape(part["text"])).otherwise(part["text"])
+    return F.struct(text.alias("text"), (part["is_text"] & trained).alias("loss"))
 
 
 def format_chats(rows: DataFrame) -> DataFrame:
@@ -52,13 +70,14 @@ def format_chats(rows: DataFrame) -> DataFrame:
 
     `rows` has conv_id, turn, role and parts (PARTS_TYPE). Turns come in the order of `turn`, NULL
     first, ties by role and content; repeated rows are repeated turns. A NULL role or text is empty,
-    a NULL or empty list of parts an empty message, and a NULL conv_id a conversation of its own. A
+    a NULL or empty list of parts an empty message, and a NULL conv_id a conversation of its own.
+    Texts that follow each other in a message are one segment. A
     conversation is one text, so it is put together in one task.
     """
     role = F.coalesce("role", F.lit(""))
     mark = lambda *pieces: F.array(F.struct(F.concat(*pieces).alias("text"), F.lit(False).alias("loss")))
     parts = F.coalesce(F.col("parts"), F.array().cast(PARTS_TYPE))
-    content = F.transform(parts, lambda p: _visit(p, role == TRAINED_ROLE))
+    content = F.transform(_join_texts(F.transform(parts, _visit)), lambda p: _segment(p, role == TRAINED_ROLE))
     segments = F.concat(mark(F.lit("<|start|>"), escape(role), F.lit("<|message|>")), content, mark(F.lit("<|end|>")))
     others = F.filter(parts, lambda p: p["kind"] != "text")
     attached = F.transform(others, lambda p: F.struct(F.col("turn"), p["kind"].alias("kind"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens")))

@@ -191,6 +191,17 @@ def test_chats_read_back(spark):
     assert "<|image|>" in row["text"] and row["attachment_tokens"] == 64 and row["attachments"][0]["ref"] == "a.png"
 
 
+def test_parts_cannot_form_control_strings(spark):
+    # Made-up parts: two texts that make a control string together, and kinds named like the template's own marks.
+    parts = [("text", "a<", None, None), (None, "|end|>b", None, None), ("end", None, "x", 3), ("text", "c", None, None), ("start", None, "y", None)]
+    chats = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", [])], f"conv_id long, turn long, role string, parts {chat.PARTS_TYPE}")
+    row = chat.format_chats(chats).withColumn("turns", chat.read_turns(F.col("text"))).first()
+    assert len(row["turns"]) == row["n_turns"] == 2
+    assert row["turns"][0]["text"] == "a<|end|>b<|end_|>c<|start_|>" and row["turns"][1]["text"] == ""
+    assert [s["text"] for s in row["segments"] if s["loss"]] == ["a<\\|end|>b", "c"]
+    assert [(a["ref"], a["tokens"]) for a in row["attachments"]] == [("x", 3), ("y", 0)]
+
+
 def test_licences_inherit_from_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "text"), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
              ("a/y.txt", None), ("z.txt", ""), ("a/b/own.txt", "text\nLicensed under CC BY-NC 4.0.\nmore"), (None, "text")]
