@@ -1,7 +1,8 @@
-"""Command line: run a layered refresh as one Spark application.
+"""Command line: run a layered refresh, or only its checks, as one Spark application.
 
     python -m shoplake refresh --sources s3://raw/shop --warehouse s3://lake/shop \\
         [--layer silver] [--target prod] [--resume]
+    python -m shoplake check --sources s3://raw/shop --warehouse s3://lake/shop [--layer silver] [--target prod]
 
 (or ``spark-submit`` a two-line script calling :func:`main`, with the package on
 ``--py-files``).
@@ -11,6 +12,9 @@ application exits non-zero when an assertion fails (after writing). Without it a
 four layers run in order and the run stops at the first failing layer. ``LAYER``
 and ``TARGET`` environment variables are read when the options are absent, so a
 scheduler can set them per job.
+
+``check`` runs the assertions on the sources and the stored tables, or on one layer,
+writes nothing, and exits non-zero when one fails.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import json
 import os
 import sys
 
-from shoplake.operators.quality import QualityGateError
+from shoplake.operators.quality import QUALITY_LAYERS, QualityGateError
 from shoplake.plans import refresh
 from shoplake.plans.layers import LAYERS
 
@@ -29,10 +33,12 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="shoplake")
     sub = p.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="rebuild and check layers")
-    r.add_argument("--sources", required=True, help="folder holding the raw <name>.parquet sources")
-    r.add_argument("--warehouse", required=True, help="shared folder for stored layer tables")
-    r.add_argument("--layer", default=os.environ.get("LAYER"), choices=LAYERS)
-    r.add_argument("--target", default=os.environ.get("TARGET", "prod"))
+    c = sub.add_parser("check", help="check stored tables without writing any")
+    for command, layers in ((r, LAYERS), (c, QUALITY_LAYERS)):
+        command.add_argument("--sources", required=True, help="folder holding the raw <name>.parquet sources")
+        command.add_argument("--warehouse", required=True, help="shared folder for stored layer tables")
+        command.add_argument("--layer", default=os.environ.get("LAYER"), choices=layers)
+        command.add_argument("--target", default=os.environ.get("TARGET", "prod"))
     r.add_argument("--resume", action="store_true", help="rebuild only missing or stale tables")
     return p.parse_args(argv)
 
@@ -44,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     from shoplake.session import configure
 
     spark = configure(SparkSession.builder.appName(f"shoplake-{args.command}").getOrCreate())
+    if args.command == "check":
+        layers = [args.layer] if args.layer else QUALITY_LAYERS
+        report = refresh.check_stored(spark, args.sources, args.warehouse, layers, args.target)
+        for row in report:
+            print(json.dumps(row.asDict()))
+        return 0 if all(row["passed"] for row in report) else 1
     try:
         if args.layer:
             rows = refresh.refresh_one_layer(spark, args.sources, args.warehouse, args.layer, args.target)

@@ -72,8 +72,18 @@ class Rule:
     layer: str
     table: str
     column: str
-    check: str  # unique | not_null | accepted_values
-    values: tuple = ()
+    check: str  # unique | not_null | accepted_values | unique_combination
+    values: tuple = ()  # the accepted values, or the columns of the combination
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns whose values must not repeat, if the rule says so."""
+        return {"unique": (self.column,), "unique_combination": self.values}.get(self.check, ())
+
+
+def unique_combination(layer: str, table: str, *columns: str) -> Rule:
+    """No two rows may agree in all ``columns``; NULLs agree with each other."""
+    return Rule(layer, table, ", ".join(columns), "unique_combination", columns)
 
 
 SOURCE_STATUSES = ("Shipped", "Complete", "Processing", "Cancelled", "Returned")
@@ -116,51 +126,40 @@ QUALITY_LAYERS = ("source", "bronze", "silver", "gold", "reporting")
 REPORT_SCHEMA = "layer string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
 
 
-def _column_failures(df: DataFrame, column: str, rules: list[Rule]) -> DataFrame:
-    """Failure counts of every rule on one column, as rows.
+def _failures(df: DataFrame, key: tuple[str, ...], rules: list[Rule]) -> DataFrame:
+    """Failure counts of ``rules`` as rows, from one pass over the table.
 
-    A column with a uniqueness rule is grouped once by its values (partial
-    aggregation, one shuffle); its NULL count and values outside an accepted
-    list are read off the same grouped rows. Other columns need no shuffle.
+    With a ``key``, whose values must not repeat, the table is grouped by it once
+    (partial aggregation, one shuffle) and the NULLs of other columns are counted on
+    the way. Without one, only values outside an accepted list are shuffled.
     """
-    c = F.col(column)
-    grouped_by_value = any(r.check == "unique" for r in rules)
-
-    def accepted(vals):
-        outside = c.isNotNull() & ~c.isin(*vals)
-        if grouped_by_value:
-            return F.count(F.when(outside, F.lit(1)))
-        return F.count_distinct(F.when(outside, c))
-
-    if grouped_by_value:
-        grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-        measures = {
-            "unique": F.count(F.when(c.isNotNull() & (F.col("_n") > 1), F.lit(1))),
-            "not_null": F.coalesce(F.sum(F.when(c.isNull(), F.col("_n"))), F.lit(0)),
-        }
-        source = grouped
-    else:
-        measures = {"not_null": F.count(F.when(c.isNull(), F.lit(1)))}
-        source = df
-    aggs = []
-    for i, r in enumerate(rules):
-        m = accepted(r.values) if r.check == "accepted_values" else measures[r.check]
-        aggs.append(m.cast("bigint").alias(f"f{i}"))
-    row = source.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(r.column).alias("column_name"), F.lit(r.check).alias("check_name"),
-                 F.col(f"f{i}").alias("failures"))
+    nulls = {r: F.count(F.when(F.col(r.column).isNull(), F.lit(1))) for r in rules if r.check == "not_null"}
+    if key:
+        df = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), *(n.alias(f"_{r.column}_nulls") for r, n in nulls.items()))
+        nulls = {r: F.coalesce(F.sum(f"_{r.column}_nulls"), F.lit(0)) for r in nulls}
+
+    def measure(r: Rule) -> Column:
+        if r.check == "not_null":
+            return nulls[r]
+        if r.check == "accepted_values":
+            return F.count_distinct(F.when(~F.col(r.column).isin(*r.values), F.col(r.column)))
+        repeated = F.col("_n") > 1
+        return F.count(F.when(repeated & F.col(r.column).isNotNull() if r.check == "unique" else repeated, F.lit(1)))
+
+    row = df.agg(*(measure(r).cast("bigint").alias(f"f{i}") for i, r in enumerate(rules)))
+    return row.select(F.inline(F.array(*(
+        F.struct(F.lit(r.column).alias("column_name"), F.lit(r.check).alias("check_name"), F.col(f"f{i}").alias("failures"))
         for i, r in enumerate(rules)
-    ])).alias("s")
-    return row.select(stack).select("s.*")
+    ))))
 
 
 def _table_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Failure counts of all rules on one table, as rows, in one plan."""
-    by_column: dict[str, list[Rule]] = {}
+    """Failure counts of all rules on one table, as rows: one pass for each key, at most one for the rest."""
+    passes: dict[tuple[str, ...], list[Rule]] = {r.key: [] for r in rules if r.key}
+    first = next(iter(passes), ())
     for r in rules:
-        by_column.setdefault(r.column, []).append(r)
-    return reduce(DataFrame.unionByName, [_column_failures(df, c, rs) for c, rs in by_column.items()])
+        passes.setdefault(first if r.check == "not_null" else r.key, []).append(r)
+    return reduce(DataFrame.unionByName, [_failures(df, key, rs) for key, rs in passes.items()])
 
 
 def quality_report(tables: dict[str, DataFrame], rules=RULES, layer: str | None = None) -> DataFrame:
@@ -168,7 +167,8 @@ def quality_report(tables: dict[str, DataFrame], rules=RULES, layer: str | None
 
     ``tables`` maps table names to their current contents. With ``layer`` only that
     layer's assertions run. ``failures`` counts NULL rows (not_null), distinct
-    repeated values (unique) or distinct values outside the list (accepted_values).
+    repeated values (unique, unique_combination) or distinct values outside the list
+    (accepted_values).
     """
     if layer is not None and layer not in QUALITY_LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {QUALITY_LAYERS}")

@@ -3,14 +3,15 @@
 Each layer's tables are built from the stored tables of the layer before (bronze
 from the sources), written with whole-table replacement, then checked. Commit
 records carry the versions of their inputs, which lets an interrupted refresh
-resume by rebuilding only missing or stale tables.
+resume by rebuilding only missing or stale tables. After a refresh each table can
+be read by name, for example ``spark.table("gold_prod.daily_revenue")``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.quality import QualityGateError, enforce, quality_report
+from shoplake.operators.quality import QUALITY_LAYERS, RULES, QualityGateError, enforce, quality_report
 from shoplake.plans.layers import LAYERS, SOURCES, SPECS, TABLES, LayerFrames, tables_of
 from shoplake.sources.readers import source_path
 from shoplake.sources.tables import Warehouse, resolve_namespace
@@ -50,9 +51,19 @@ def _layer_tables(wh: Warehouse, frames: LayerFrames, layer: str) -> dict[str, D
     return {t.name: frames.stored(t.name) for t in tables_of(layer)}
 
 
-def check_layer(wh: Warehouse, frames: LayerFrames, layer: str) -> list:
+def check_layer(wh: Warehouse, frames: LayerFrames, layer: str, rules=RULES) -> list:
     """Run one layer's assertions over its current contents; returns the report rows."""
-    return quality_report(_layer_tables(wh, frames, layer), layer=layer).collect()
+    if not any(r.layer == layer for r in rules):
+        return []
+    return quality_report(_layer_tables(wh, frames, layer), rules, layer).collect()
+
+
+def check_stored(spark: SparkSession, source_dir: str, root: str, layers=QUALITY_LAYERS, target: str = "prod",
+                 rules=RULES) -> list:
+    """Report rows of the given layers as they are stored. Writes nothing; a missing table is an error."""
+    wh = Warehouse(spark, root, target)
+    frames = LayerFrames(spark, source_dir, wh, target)
+    return [row for layer in layers for row in check_layer(wh, frames, layer, rules)]
 
 
 def _passed_by_table(rows) -> dict[str, bool]:
@@ -63,7 +74,7 @@ def _passed_by_table(rows) -> dict[str, bool]:
 
 
 def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYERS, target: str = "prod",
-                   gate: bool = True, only_stale: bool = False, check: bool = True) -> list[tuple]:
+                   gate: bool = True, only_stale: bool = False, check: bool = True, rules=RULES) -> list[tuple]:
     """Rebuild the given layers in order; returns (layer, table_name, row_count, passed) rows.
 
     After each checked layer (all but bronze) its assertions run; with ``gate`` a
@@ -71,6 +82,7 @@ def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYER
     published and later layers as they were. With ``only_stale`` a table whose
     stored inputs are unchanged since it was written is kept as it is. With
     ``check`` false nothing is checked (``passed`` is NULL) and nothing stops.
+    ``rules`` are the assertions, by default the declared ones.
     """
     for layer in layers:
         if layer not in LAYERS:
@@ -89,22 +101,25 @@ def refresh_layers(spark: SparkSession, source_dir: str, root: str, layers=LAYER
             stamps = _input_stamps(wh, frames, spec.name)
             info = wh.current(spec.name, ns)
             if only_stale and info is not None and info.get("inputs") == stamps:
-                written.append((spec.name, info["rows"], False))
+                wh.name_table(spec.name, ns)
+                written.append((spec.name, info["rows"]))
                 continue
             info = wh.write(frames.build(spec.name), spec.name, ns, inputs=stamps)
-            written.append((spec.name, info["rows"], True))
+            wh.name_table(spec.name, ns)
+            written.append((spec.name, info["rows"]))
         if layer == "bronze" or not check:
-            results += [(layer, n, rows, None) for n, rows, _ in written]
+            results += [(layer, n, rows, None) for n, rows in written]
             continue
-        report = check_layer(wh, frames, layer)
+        report = check_layer(wh, frames, layer, rules)
         passed = _passed_by_table(report)
-        results += [(layer, n, rows, passed.get(n, True)) for n, rows, _ in written]
+        results += [(layer, n, rows, passed.get(n, True)) for n, rows in written]
         if gate and not all(passed.values()):
             break
     return results
 
 
-def refresh_one_layer(spark: SparkSession, source_dir: str, root: str, layer: str, target: str = "prod") -> list[tuple]:
+def refresh_one_layer(spark: SparkSession, source_dir: str, root: str, layer: str, target: str = "prod",
+                      rules=RULES) -> list[tuple]:
     """Rebuild and check one layer from the stored layer before it.
 
     Raises QualityGateError after writing when an assertion fails; an unknown layer
@@ -121,10 +136,11 @@ def refresh_one_layer(spark: SparkSession, source_dir: str, root: str, layer: st
     for spec in tables_of(layer):
         ns = resolve_namespace(layer, target)
         info = wh.write(frames.build(spec.name), spec.name, ns, inputs=_input_stamps(wh, frames, spec.name))
+        wh.name_table(spec.name, ns)
         written.append((spec.name, info["rows"]))
     if layer == "bronze":
         return [(layer, n, rows, None) for n, rows in written]
-    report = check_layer(wh, frames, layer)
+    report = check_layer(wh, frames, layer, rules)
     passed = _passed_by_table(report)
     rows = [(layer, n, r, passed.get(n, True)) for n, r in written]
     enforce(report, layer)
@@ -142,4 +158,4 @@ def stored_tables(spark: SparkSession, root: str, target: str = "prod") -> list[
     return out
 
 
-__all__ = ["QualityGateError", "RESULT_SCHEMA", "check_layer", "refresh_layers", "refresh_one_layer", "stored_tables"]
+__all__ = ["QualityGateError", "RESULT_SCHEMA", "check_layer", "check_stored", "refresh_layers", "refresh_one_layer", "stored_tables"]

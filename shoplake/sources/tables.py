@@ -8,7 +8,8 @@ leaves the previous table readable and never exposes a half-written one.
 
 Old versions are kept: removing them is a retention decision for the operator of
 the storage, not for a refresh. Tables are addressed by path, so a later process
-(or another layer's job) finds them without a shared metastore.
+(or another layer's job) finds them without a shared metastore. ``name_table`` also
+makes a table's current version readable as ``<namespace>.<name>`` in SQL.
 """
 
 from __future__ import annotations
@@ -193,6 +194,17 @@ class Warehouse:
         info["path"] = path
         return info
 
+    def name_table(self, name: str, namespace: str) -> None:
+        """Point the view ``<namespace>.<name>`` of the session's catalog at the current version."""
+        info = self.current(name, namespace)
+        if info is None:
+            raise FileNotFoundError(f"no stored table {namespace}.{name}")
+        text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        quoted = lambda value: "`" + value.replace("`", "``") + "`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {text(f'{self.root}/{namespace}')}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(name)} COMMENT {text(info['description'])} "
+                       f"AS SELECT * FROM parquet.{quoted(info['path'])}")
+
     def fingerprint(self, path: str) -> str:
         """A stamp of the files under a path; changes when any file changes."""
         return self._fs.modification_stamp(path)

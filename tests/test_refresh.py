@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.quality import QualityGateError
+from shoplake import cli
+from shoplake.operators.quality import QualityGateError, unique_combination
 from shoplake.plans import refresh
 
 T = dt.datetime(2024, 1, 5, 12, 0)
@@ -176,3 +177,36 @@ def test_fresh_tables_follow_their_inputs(spark):
     fresh = refresh.fresh_tables(wh, LayerFrames(spark, src, wh))
     assert "bronze_products" not in fresh and "stg_order_items" not in fresh and "daily_revenue" not in fresh
     assert "bronze_orders" in fresh and "stg_orders" in fresh
+
+
+def test_repeated_combination_stops_refresh(spark):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    rules = [unique_combination("silver", "stg_order_items", "order_id", "product_id")]
+    assert len(refresh.refresh_layers(spark, src, root, target="dev", rules=rules)) == 13
+    items = spark.read.parquet(f"{src}/order_items.parquet")
+    dirty = tempfile.mkdtemp()
+    write_sources(spark, dirty, only=("shop_orders", "shop_users", "products"))
+    items.union(items.where("id = 100").withColumn("id", F.lit(102).cast("long"))).write.parquet(f"{dirty}/order_items.parquet")
+    rows = refresh.refresh_layers(spark, dirty, root, target="dev", rules=rules)
+    assert {r[0] for r in rows} == {"bronze", "silver"}
+    assert [r[1] for r in rows if r[3] is False] == ["stg_order_items"]
+
+
+def test_tables_are_read_by_name_and_checked_from_the_command_line(spark, capsys):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    refresh.refresh_layers(spark, src, root, target="dev")
+    assert spark.table("gold_dev.daily_revenue").count() == 1
+    assert spark.table("silver_dev.stg_order_items").count() == 2
+    command = ["check", "--sources", src, "--warehouse", root, "--target", "dev"]
+    before = sorted(os.listdir(root))
+    assert cli.main(command) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 39
+    write_sources(spark, src, repeat_product=True)
+    spark.catalog.refreshByPath(src)
+    assert cli.main([*command, "--layer", "source"]) == 1
+    assert cli.main([*command, "--layer", "silver"]) == 0  # the stored tables are still the clean ones
+    assert sorted(os.listdir(root)) == before
+    refresh.refresh_layers(spark, src, root, target="dev")
+    assert spark.table("silver_dev.stg_order_items").count() == 3
