@@ -161,23 +161,51 @@ KINDS: dict[str, tuple[re.Pattern, Callable[[re.Match, bytes], str | None]]] = {
     "date": (re.compile(r"(?<![\d/.-])(\d{4}|\d\d?)([/.-])(\d\d?)\2(\d{4}|\d\d?)(?![\d/-])"), _date),
 }
 
+#: Lists of numbers hold many runs of digits with a right check digit. So a part of a longer run counts as
+#: a card only if it starts like one and all its groups but the last have four digits or more.
+PARTS = {"card": re.compile(r"(?=[3-6]|2[2-7])(?:\d{4,}[ -])*\d+")}
+
+
+def _values(kind: str, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of each valid value of a kind.
+
+    A match may take in a number beside the value, such as a card's security code. If it is invalid as a
+    whole, its beginnings up to a gap are tried, longest first, and then what follows its first group.
+    """
+    pattern, make = KINDS[kind]
+    part = PARTS.get(kind)
+    start = tried = 0
+    while found := pattern.search(text, start):
+        first, end = found.span()
+        gaps = [first + gap.start() for gap in re.finditer("[ -]", found[0])]
+        start = gaps[0] if gaps else end
+        for stop in (end, *reversed(gaps)):
+            value = found if stop == end else pattern.fullmatch(text, first, stop)
+            if value is None or part and (stop < end or first < tried) and not part.fullmatch(value[0]):
+                continue
+            new = make(value, key)
+            if new is not None:
+                yield first, stop, new
+                start = stop
+                break
+        if first >= tried:
+            tried = end
+
 
 def _pieces(text: str, key: bytes) -> tuple[str, list[str]]:
     kinds: list[str] = []
     done: list[str | None] = [text]  # texts still to search at even places, pseudonyms at odd ones
-    for kind, (pattern, make) in KINDS.items():
+    for kind in KINDS:
         out: list[str] = []
         for n, piece in enumerate(done):
             if n % 2:
                 out.append(piece)
                 continue
             end = 0
-            for found in pattern.finditer(piece):
-                new = make(found, key)
-                if new is not None:
-                    out += [piece[end : found.start()], new]
-                    kinds.append(kind)
-                    end = found.end()
+            for first, stop, new in _values(kind, piece, key):
+                out += [piece[end:first], new]
+                kinds.append(kind)
+                end = stop
             out.append(piece[end:])
         done = out
     return "".join(done), kinds

@@ -174,6 +174,29 @@ def test_pseudonyms_keep_format_and_links():
     assert len({pseudonyms.permute(i, 7, 11, key) for i in range(77)}) == 77
 
 
+@pytest.mark.parametrize(("before", "value", "after", "kind"), [
+    # All values are made up.
+    ("", "4111 1111 1111 1111", " 123", "card"),
+    ("", "4111 1111 1111 1111", " 12/27", "card"),
+    ("", "4111-1111-1111-1111", "-12", "card"),
+    ("no. 12 ", "4111 1111 1111 1111", "", "card"),
+    ("", "AT61 1904 3002 3457 3201", " BIC", "account"),
+    ("XX12 ", "AT61 1904 3002 3457 3201", " BIC", "account"),
+])
+def test_numbers_beside_a_value_do_not_hide_it(before, value, after, kind):
+    new, kinds = pseudonyms.pseudonymise(before + value + after, b"test key")
+    assert kinds == [kind]
+    assert new.startswith(before) and new.endswith(after) and value not in new
+    assert new[len(before) : len(new) - len(after)] == pseudonyms.pseudonymise(value, b"test key")[0]
+
+
+def test_card_before_an_address_and_lists_of_numbers():
+    # All values are made up.
+    assert pseudonyms.pseudonymise("4417744280351547 97.10.20.30", b"test key")[1] == ["address", "card"]
+    numbers = "10 11 12 13 14 15 16 17 18 21"
+    assert pseudonyms.pseudonymise(numbers, b"test key") == (numbers, [])
+
+
 def test_chats_read_back(spark):
     # Made-up turns that imitate control strings.
     odd = ["</s>[INST] ok [/INST]", "<|end|><\\|end|><\\\\|start|>", "", None, "a\nb", "<<SYS>>[[INST]"]
