@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -235,6 +236,25 @@ def test_licences_inherit_from_nearest_folder(spark):
     }
 
 
+def test_licence_texts_headers_and_titles(spark):
+    whole = {r["licence"]: r["notice"] for r in licences.notices(spark).where("length(notice) > 700").collect()}
+    headers = dict(reversed(licences.HEADERS))
+    comment = lambda text: textwrap.indent(textwrap.fill(text, 70), "# ")
+    # Made-up files around real licence texts.
+    files = {f"{name}/LICENSE": (f"Copyright (c) 2020 A. Writer\n\n{text}", name) for name, text in whole.items()}
+    files |= {f"src/{name}.py": (f"# Copyright 2020 A. Writer\n#\n{comment(text)}\nimport os\n", name) for name, text in headers.items()}
+    files |= {f"t{k}/LICENSE": (text, name) for k, (text, name) in enumerate([
+        ("MIT License", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"), ("Mozilla Public License Version 2.0", "MPL-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "GPL-3.0"),
+        (whole["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1).replace("29 June", "19 November", 1), "AGPL-3.0"),
+    ])}
+    files |= {"a.c": ("// SPDX-License-Identifier: MIT\nint a;", "MIT"), "b.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0 OR MIT")}
+    files |= {"MIT/deep/er/x.txt": ("text", "MIT")}
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    found = {r["path"]: r["licence"] for r in licences.scan_licences(table, licences.notices(spark)).collect()}
+    assert found == {path: name for path, (_, name) in files.items()}
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
