@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -123,14 +124,20 @@ class Node:
 
 
 class PrefixTree:
-    """Sets inserted one by one; each is linked with the components of similar earlier ones."""
+    """Sets inserted one by one; each is linked with the components of similar earlier ones.
 
-    def __init__(self, vocabulary: int, percent: int) -> None:
+    With `weigh`, every similar pair is visited: it returns what the pair (item, other) counts, and
+    `similar` adds that up for both.
+    """
+
+    def __init__(self, vocabulary: int, percent: int, weigh: Callable[[int, int], tuple[int, int]] | None = None) -> None:
         self.root = Node(np.zeros(0, np.int64), 0, -1, 1 << 60, 0)
         self.has = np.zeros(vocabulary, dtype=bool)
         self.percent = percent
         self.parent: list[int] = []
         self.links: list[tuple[int, int]] = []
+        self.weigh = weigh
+        self.similar: list[int] = []
 
     def find(self, item: int) -> int:
         while self.parent[item] != item:
@@ -146,6 +153,7 @@ class PrefixTree:
     def add(self, ordered: np.ndarray) -> None:
         item = len(self.parent)
         self.parent.append(item)
+        self.similar.append(0)
         self.has[ordered] = True
         self._walk(item, ordered)
         self.has[ordered] = False
@@ -155,12 +163,18 @@ class PrefixTree:
         stack = [(child, 0) for child in self.root.children.values()]
         while stack:
             node, overlap = stack.pop()
-            if self._united(node) and self.find(node.item) == self.find(item):
+            if self.weigh is None and self._united(node) and self.find(node.item) == self.find(item):
                 continue
             overlap += int(np.count_nonzero(self.has[node.piece]))
             depth = node.depth + len(node.piece)
             for other in node.ends:
-                if 100 * overlap >= self.percent * (len(own) + depth - overlap) and self.find(other) != self.find(item):
+                if 100 * overlap < self.percent * (len(own) + depth - overlap):
+                    continue
+                if self.weigh is not None:
+                    more, back = self.weigh(item, other)
+                    self.similar[item] += more
+                    self.similar[other] += back
+                if self.find(other) != self.find(item):
                     self.links.append((item, other))
                     self.parent[self.find(other)] = self.find(item)
             if node.children:
@@ -195,11 +209,15 @@ class PrefixTree:
             node, at = child, at + same
 
 
-def _compare(size: int, percent: int):
-    """Links within one block, enough to connect what is connected there."""
+def _compare(size: int, percent: int, count: bool):
+    """Links within one block, enough to connect what is connected there.
+
+    If asked to `count`, also one row for each class with the documents `n` in classes similar to it.
+    A pair that meets in several blocks counts in the least of them.
+    """
 
     def run(block: pa.Table) -> pa.Table:
-        a, b = [], []
+        a, b, n = [], [], []
         if block.num_rows > 1:
             items = block.column("item").to_numpy()
             hashes, first, keys = _sets(texts(block.column("text")), size)
@@ -208,37 +226,63 @@ def _compare(size: int, percent: int):
             wanted = np.flatnonzero(keys.view(np.int64) == items)
             rows = wanted[np.unique(items[wanted], return_index=True)[1]]
             vocabulary, numbers = np.unique(hashes, return_inverse=True)
-            tree = PrefixTree(len(vocabulary), percent)
+            weigh = None
+            if count:
+                here = block.column("block")[0].as_py()
+                documents = block.column("documents").to_numpy()[rows].tolist()
+                blocks = [set(x) for x in block.column("blocks").take(pa.array(rows)).to_pylist()]
+                weigh = lambda i, j: (documents[j], documents[i]) if min(blocks[i] & blocks[j]) == here else (0, 0)
+            tree = PrefixTree(len(vocabulary), percent, weigh)
             for row in rows:
                 tree.add(numbers[first[row] : first[row + 1]])
             a, b = [items[rows[i]] for i, _ in tree.links], [items[rows[j]] for _, j in tree.links]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            n = [None] * len(a)
+            if count:
+                found = [k for k, similar in enumerate(tree.similar) if similar]
+                a, b, n = a + [items[rows[k]] for k in found], b + [None] * len(found), n + [tree.similar[k] for k in found]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
     return run
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: bool = True) -> DataFrame:
+    """doc_id, n_shingles, component_id and n_links for every row of `docs` (doc_id, text).
 
     Two documents are linked if their sets of `size`-word n-grams (A-Z in lower case) have a Jaccard
     similarity of `percent` or more; component_id is the least doc_id reachable over links, a
     document's own at least. Texts without words, NULL ones too, are linked with nothing. Repeated
     rows keep their number; rows with a NULL doc_id are counted but belong to no component.
+
+    n_links is the number of other documents that a document is linked to, NULL without a doc_id. Every
+    similar pair is visited for it; without `count` the column is left out, and pairs that are connected
+    already are skipped.
     """
     rows = cut_lineage(_prefixes(docs.select("doc_id", "text"), size, percent))
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
     classes = cut_lineage(classes)
     met = _blocks(classes, percent)
-    sets = met.join(docs.select("doc_id", "text"), "doc_id").select("block", "item", "text")
-    links = cut_lineage(sets.groupBy("block").applyInArrow(_compare(size, percent), "a long, b long"))
+    columns = ["block", "item"]
+    if count:
+        documents = cut_lineage(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").select("item", "doc_id").distinct().groupBy("item").agg(F.count("*").alias("documents")))
+        met = cut_lineage(met)
+        met = met.join(met.groupBy("item").agg(F.collect_set("block").alias("blocks")), "item").join(documents, "item")
+        columns += ["blocks", "documents"]
+    sets = met.join(docs.select("doc_id", "text"), "doc_id").select(*columns, "text")
+    found = cut_lineage(sets.groupBy("block").applyInArrow(_compare(size, percent, count), "a long, b long, n long"))
+    links = found.where("b IS NOT NULL").select("a", "b")
     # Components are named by the least doc_id of a class, which is the least of its documents.
     names = classes.select("item", F.col("doc_id").alias("name"))
     named = links.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b").select("from", "to")
     components = connected_components(named)
     labels = names.join(components, F.col("name") == F.col("node"), "left").select(F.col("item").alias("_item"), F.coalesce("component", "name").alias("component"))
+    if count:
+        similar = found.where("n IS NOT NULL").groupBy(F.col("a").alias("_item")).agg(F.sum("n").alias("n"))
+        labels = labels.join(documents.withColumnRenamed("item", "_item"), "_item").join(similar, "_item", "left")
+        labels = labels.select("_item", "component", (F.col("documents") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
     joined = rows.join(cut_lineage(labels), (F.col("item") == F.col("_item")) & (F.col("n_shingles") > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"))
+    links_of = [F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")] if count else []
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), *links_of)
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -246,6 +290,6 @@ def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     Rows with a NULL doc_id can't be told apart and all stay.
     """
-    dropped = similar_groups(docs, size, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    dropped = similar_groups(docs, size, percent, count=False).where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))

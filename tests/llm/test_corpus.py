@@ -49,8 +49,9 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_similar_groups_match_all_pairs(docs, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, ngram_join.BLOCK_CLASSES), (5, 80, ngram_join.BLOCK_CLASSES), (5, 80, 4)])
+def test_similar_groups_match_all_pairs(docs, monkeypatch, size, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", block)
     sets = {}
     for i, text in texts().items():
         w = tokens(text)
@@ -67,6 +68,9 @@ def test_similar_groups_match_all_pairs(docs, size, percent):
     assert len(rows) == len(sets) + 1
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
     assert len(set(group.values())) < len(group) - 5
+    similar = lambda a, b: a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    assert {r["doc_id"]: r["n_links"] for r in rows} == {a: sum(bool(similar(a, b)) for b in sets) for a in sets}
+    assert max(r["n_links"] for r in rows) > 5
 
 
 def test_repeated_bytes_match_direct_search(docs, monkeypatch):
