@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, katz, mixing, ngram_join, pseudonyms, quality_classifier, quality_rules, repeats
+from shoplake.llm import bpe, decontaminate, katz, mixing, ngram_join, pseudonyms, quality_classifier, quality_rules, repeats
 
 #: Names the session setting with the secret key of pseudonyms. Without it, a public trial key is used.
 KEY_SETTING = "shoplake.pseudonym.key"
@@ -60,3 +62,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a word model finds each document."""
     return katz.score_held_out(_table(spark, folder, "documents"))
+
+
+def tokens_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, and the text that they decode to, as digests.
+
+    The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.round_trip(_table(spark, folder, "documents"), vocabulary)
