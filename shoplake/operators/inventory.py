@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, from_cents, month_start, norm, rounded_ratio, utc_date
 from shoplake.functions import sqltext as q
+from shoplake.session import cut_lineage
 
 
 def inventory_on_hand_by_product(inventory: DataFrame) -> DataFrame:
@@ -70,6 +71,44 @@ def inventory_sale_mismatch(order_items: DataFrame, inventory: DataFrame) -> Dat
     return joined.select("id", "inventory_item_id", F.explode(problems).alias("problem"))
 
 
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
+
+
+def inventory_aging(inventory: DataFrame) -> DataFrame:
+    """Units on hand by full weeks since stocking, category and distribution centre.
+
+    Age is counted up to the latest stocking or sale in the table.
+    """
+    latest = inventory.agg(F.max(F.greatest(F.unix_micros("created_at"), F.unix_micros("sold_at")))).first()[0] or 0
+    weeks = F.floor((F.lit(latest) - F.unix_micros("created_at")) / WEEK_MICROS).cast("bigint").alias("weeks_in_stock")
+    return inventory.where(F.col("sold_at").isNull()).groupBy("product_category", "product_distribution_center_id", weeks).agg(
+        F.count(F.lit(1)).alias("units"))
+
+
+def product_stockout_periods(inventory: DataFrame) -> DataFrame:
+    """Periods in which none of a product's units was on hand, though one was earlier.
+
+    Arrivals and departures are netted per moment, so a unit that arrives just as the last one
+    leaves prevents a period, and then summed up over time. Sums run within months and go on from
+    the totals of earlier months, so a product with very many units is spread over several tasks.
+    """
+    units = inventory.where(F.col("sold_at").isNull() | (F.col("sold_at") > F.col("created_at")))
+    moves = units.select("product_id", F.explode(F.array(
+        F.struct(F.col("created_at").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("sold_at").alias("at"), F.lit(-1).alias("change")),
+    )).alias("move")).select("product_id", "move.*").where("at IS NOT NULL")
+    net = moves.groupBy("product_id", "at").agg(F.sum("change").alias("change")).where("change != 0")
+    net = cut_lineage(net.withColumn("month", month_start("at")))
+    months = net.groupBy("product_id", "month").agg(F.sum("change").alias("_total"), F.min("at").alias("_first"))
+    by_month = Window.partitionBy("product_id").orderBy("month")
+    months = months.select(
+        "product_id", "month", (F.sum("_total").over(by_month) - F.col("_total")).alias("_before"), F.lead("_first").over(by_month).alias("_next"))
+    in_month = Window.partitionBy("product_id", "month").orderBy("at")
+    moments = net.select("product_id", "month", "at", F.sum("change").over(in_month).alias("_so_far"), F.lead("at").over(in_month).alias("_following"))
+    return moments.join(months, ["product_id", "month"]).where(F.col("_before") + F.col("_so_far") == 0).select(
+        "product_id", F.col("at").alias("out_from"), F.coalesce("_following", "_next").alias("back_at"))
+
+
 # Oracle SQL (DuckDB) over the raw sources.
 INVENTORY_ON_HAND_BY_PRODUCT_SQL = f"""
 SELECT product_id, count(*) AS stocked, count(sold_at) AS sold, count(*) - count(sold_at) AS on_hand,
@@ -97,3 +136,20 @@ SELECT id, inventory_item_id, 'other_product' FROM j
 UNION ALL
 SELECT id, inventory_item_id, 'not_sold' FROM j WHERE unit_id IS NOT NULL AND sold_at IS NULL
 """
+
+INVENTORY_AGING_SQL = """
+SELECT product_category, product_distribution_center_id,
+       CAST(floor((epoch_us((SELECT greatest(max(created_at), max(sold_at)) FROM inventory_items)) - epoch_us(created_at))
+                  / 604800000000) AS BIGINT) AS weeks_in_stock, count(*) AS units
+FROM inventory_items WHERE sold_at IS NULL GROUP BY 1, 2, 3
+"""
+
+PRODUCT_STOCKOUT_PERIODS_SQL = """
+WITH u AS (SELECT * FROM inventory_items WHERE sold_at IS NULL OR sold_at > created_at),
+m AS (SELECT product_id, created_at AS moment, 1 AS change FROM u
+      UNION ALL SELECT product_id, sold_at, -1 FROM u WHERE sold_at IS NOT NULL),
+n AS (SELECT product_id, moment, sum(change) AS change FROM m GROUP BY 1, 2 HAVING sum(change) <> 0),
+r AS (SELECT product_id, moment AS out_from, sum(change) OVER w AS on_hand, lead(moment) OVER w AS back_at
+      FROM n WINDOW w AS (PARTITION BY product_id ORDER BY moment))
+SELECT product_id, out_from, back_at FROM r WHERE on_hand = 0
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import approx, baskets, events, graph, inventory, models, orders, quality, sales
+from shoplake.operators import activity, approx, baskets, events, graph, inventory, models, orders, quality, sales, touches
 from shoplake.plans import refresh
 from shoplake.plans.layers import SPECS, LayerFrames
 from shoplake.session import configure, shared_dir
@@ -321,6 +321,26 @@ def cohort_retention_rates(spark, source_dir):
     return sales.cohort_retention_rates(layer_table(spark, source_dir, "user_cohorts"))
 
 
+def rolling_active_customers(spark, source_dir):
+    """Distinct buyers per day and over the trailing 7 and 30 days."""
+    return activity.rolling_active_customers(_items(spark, source_dir))
+
+
+def revenue_by_last_touch(spark, source_dir):
+    """Sales by the traffic source that last brought the buyer before buying."""
+    return touches.revenue_by_last_touch(_items(spark, source_dir), _events(spark, source_dir))
+
+
+def inventory_aging(spark, source_dir):
+    """Units on hand by weeks since stocking, category and distribution centre."""
+    return inventory.inventory_aging(_inventory(spark, source_dir))
+
+
+def product_stockout_periods(spark, source_dir):
+    """When each product was sold out, and when it came back."""
+    return inventory.product_stockout_periods(_inventory(spark, source_dir))
+
+
 def order_status_counts(spark, source_dir):
     """Orders, users and completed orders per month and status."""
     return orders.order_status_counts(layer_table(spark, source_dir, "stg_orders"))
