@@ -53,19 +53,21 @@ class LayerFrames:
 
     With no warehouse every table is a lazy plan fused from the sources, so one
     query reads only the sources and columns it needs. With a warehouse, inputs of
-    a layer are read from the stored tables of the layer before it.
+    a layer are read from the stored tables of the layer before it. ``sources`` are
+    taken in place of those in the source folder.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                 target: str = "prod"):
+    def __init__(self, spark: SparkSession, source_dir: str | None, warehouse: Warehouse | None = None,
+                 target: str = "prod", sources: dict[str, DataFrame] | None = None):
         self.spark = spark
+        self.sources = sources or {}
         self.source_dir = source_dir
         self.warehouse = warehouse
         self.target = target
         self._memo: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, name, self.source_dir)
+        return self.sources[name] if name in self.sources else read_source(self.spark, name, self.source_dir)
 
     def stored(self, name: str) -> DataFrame:
         spec = SPECS[name]

@@ -1,15 +1,17 @@
 """Stored tables with whole-table replacement.
 
-A table lives at ``<root>/<namespace>/<name>/`` as a series of immutable versions.
-A write goes to a fresh version folder; only after Spark's job commit succeeds is a
-small commit record (row count, descriptions, inputs) published beside it by a
-rename. Readers take the newest committed version, so a failed or killed rewrite
-leaves the previous table readable and never exposes a half-written one.
-
-Old versions are kept: removing them is a retention decision for the operator of
-the storage, not for a refresh. Tables are addressed by path, so a later process
-(or another layer's job) finds them without a shared metastore. ``name_table`` also
-makes a table's current version readable as ``<namespace>.<name>`` in SQL.
+A table lives at ``<root>/<namespace>/<name>/``. A write puts its rows in a fresh
+folder; only after Spark's job commit succeeds is the version published, by a small
+record ``log/<version>.json`` (row count, descriptions, inputs) that is renamed into
+place. Readers take the newest record, so a failed or killed rewrite leaves the
+previous table readable and never exposes a half-written one. A hint names a recent
+version, so finding the newest costs the same however many there were.
+
+Records are never changed, so together they are the history of all tables
+(``history``). Old versions are kept: removing them is a retention decision for the
+operator of the storage, not for a refresh. Tables are addressed by path, so a later
+process finds them without a shared metastore. Each write also makes the table
+readable as ``<namespace>.<name>`` in SQL.
 """
 
 from __future__ import annotations
@@ -24,8 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplake.schemas import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 
-_COMMIT = "_COMMITTED.json"
-
+_LOG, _HINT = "log", "latest"
 
 TARGETS = ("dev", "prod")
 
@@ -95,6 +96,14 @@ class HadoopFS:
         if not self.fs.rename(self._Path(tmp), self._Path(p)):
             raise OSError(f"could not publish {p}")
 
+    def replace_text(self, p: str, text: str) -> None:
+        """Overwrite a small file in place; a reader may find it empty for a moment."""
+        out = self.fs.create(self._Path(p), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def mark(self, p: str) -> None:
         """Create an empty file."""
         self.fs.createNewFile(self._Path(p))
@@ -121,6 +130,10 @@ def with_descriptions(df: DataFrame, docs: dict[str, str] | None = None) -> Data
     return df.select(cols)
 
 
+def _record(base: str, version: int) -> str:
+    return f"{base}/{_LOG}/{version:010d}.json"
+
+
 class Warehouse:
     """Path-addressed layer tables under one root folder."""
 
@@ -133,20 +146,26 @@ class Warehouse:
     def table_path(self, name: str, namespace: str) -> str:
         return f"{self.root}/{namespace}/{name}"
 
-    def _versions(self, name: str, namespace: str) -> list[str]:
-        base = self.table_path(name, namespace)
-        return [v for v in self._fs.list_dirs(base) if v.startswith("v=")]
+    def _newest(self, base: str) -> int:
+        """Number of the newest published version, 0 if there is none."""
+        hint = self._fs.read_text(f"{base}/{_HINT}") if self._fs.exists(f"{base}/{_HINT}") else ""
+        if hint.isdigit():
+            version = int(hint)
+        else:
+            version = max((int(n.split(".")[0]) for n in self._fs.list_names(f"{base}/{_LOG}") if n.endswith(".json")), default=0)
+        while self._fs.exists(_record(base, version + 1)):
+            version += 1
+        return version
 
     def current(self, name: str, namespace: str) -> dict | None:
-        """Commit record of the newest committed version, or None if there is none."""
+        """Record of the newest published version, or None if there is none."""
         base = self.table_path(name, namespace)
-        for v in reversed(self._versions(name, namespace)):
-            marker = f"{base}/{v}/{_COMMIT}"
-            if self._fs.exists(marker):
-                info = json.loads(self._fs.read_text(marker))
-                info["path"] = f"{base}/{v}"
-                return info
-        return None
+        version = self._newest(base)
+        if not version:
+            return None
+        info = json.loads(self._fs.read_text(_record(base, version)))
+        info["path"] = f"{base}/{info['folder']}"
+        return info
 
     def path_exists(self, path: str) -> bool:
         return self._fs.exists(path)
@@ -162,17 +181,18 @@ class Warehouse:
 
     def write(self, df: DataFrame, name: str, namespace: str, description: str | None = None,
               column_docs: dict[str, str] | None = None, inputs: dict | None = None,
-              max_records_per_file: int = 5_000_000, checks=None) -> dict:
+              max_records_per_file: int = 5_000_000, checks=None, run: int | None = None) -> dict:
         """Replace a table in full; returns its commit record.
 
         The previous version stays readable until the new one is committed, and
         remains readable if the query producing ``df`` fails. ``checks``, when
         given, is evaluated on the written rows before the commit and its result
-        rows are kept in the commit record.
+        rows are kept in the version's record. ``inputs`` maps what the table was built
+        from to its state then, and ``run`` numbers the refresh that writes it.
         """
         base = self.table_path(name, namespace)
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{base}/{version}"
+        folder = f"rows-{uuid.uuid4().hex}"
+        path = f"{base}/{folder}"
         (with_descriptions(df, column_docs).write
          .option("maxRecordsPerFile", max_records_per_file)
          .mode("errorifexists").parquet(path))
@@ -180,20 +200,32 @@ class Warehouse:
         # session unable to serialise closures that capture it (e.g. fitted ML models)
         rows = self.spark.read.parquet(path).count()
         results = checks(self.spark.read.parquet(path)) if checks is not None else []
+        version = self._newest(base) + 1
         info = {
             "table": name,
             "namespace": namespace,
             "version": version,
+            "run": run,
+            "folder": folder,
             "rows": rows,
             "description": description or TABLE_DESCRIPTIONS.get(name, ""),
             "inputs": inputs or {},
             "checks": results,
             "committed_at": time.time(),
         }
-        self._fs.publish_text(f"{path}/{_COMMIT}", json.dumps(info, sort_keys=True))
+        self._fs.publish_text(_record(base, version), json.dumps(info, sort_keys=True))
+        self._fs.replace_text(f"{base}/{_HINT}", str(version))
+        self.name_table(name, namespace)
         info["path"] = path
         return info
 
+    def history(self, tables: list[tuple[str, str]]) -> DataFrame:
+        """Every published version of the given (name, namespace) pairs: one row for each record."""
+        logs = [f"{self.table_path(*t)}/{_LOG}" for t in tables]
+        fields = "namespace string, table string, version bigint, run bigint, rows bigint, inputs map<string, string>, committed_at double"
+        found = [log for log in logs if self._fs.exists(log)]
+        return self.spark.read.schema(fields).json(found) if found else self.spark.createDataFrame([], fields)
+
     def name_table(self, name: str, namespace: str) -> None:
         """Point the view ``<namespace>.<name>`` of the session's catalog at the current version."""
         info = self.current(name, namespace)

@@ -43,9 +43,8 @@ def test_half_written_version_is_never_read(spark):
     root = tempfile.mkdtemp(prefix="tables-")
     wh = Warehouse(spark, root)
     wh.write(spark.createDataFrame([(1,)], "id bigint"), "t", "silver_prod")
-    # a newer version whose job died before its commit record was published
-    spark.createDataFrame([(9,), (9,)], "id bigint").write.parquet(
-        f"{root}/silver_prod/t/v=99999999999999999999-deadbeef")
+    # a newer version whose job died before its record was published
+    spark.createDataFrame([(9,), (9,)], "id bigint").write.parquet(f"{root}/silver_prod/t/rows-{'9' * 32}")
     assert [r[0] for r in wh.read("t", "silver_prod").collect()] == [1]
     assert wh.current("t", "silver_prod")["rows"] == 1
 
@@ -61,3 +60,23 @@ def test_every_layer_column_is_described(spark):
         missing = [c for c in jobs.layer_table(spark, data_dir("sf0.001"), spec.name).columns
                    if c not in COLUMN_DESCRIPTIONS]
         assert missing == [], spec.name
+
+
+def test_finding_the_newest_version_does_not_depend_on_how_many_there_were(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tables-")
+    wh = Warehouse(spark, root)
+    opened = []
+    read, exists = wh._fs.read_text, wh._fs.exists
+    monkeypatch.setattr(wh._fs, "read_text", lambda p: opened.append(p) or read(p))
+    monkeypatch.setattr(wh._fs, "exists", lambda p: opened.append(p) or exists(p))
+    costs = []
+    for n in range(5):
+        wh.write(spark.createDataFrame([(n,)], "id bigint"), "t", "gold_dev")
+        opened.clear()
+        assert wh.current("t", "gold_dev")["version"] == n + 1
+        costs.append(len(opened))
+        assert spark.table("gold_dev.t").first()[0] == n
+    assert len(set(costs)) == 1
+    wh._fs.replace_text(f"{root}/gold_dev/t/latest", "")  # as if a writer had just begun to replace it
+    assert wh.current("t", "gold_dev")["version"] == 5
+    assert [r["version"] for r in wh.history([("t", "gold_dev"), ("u", "gold_dev")]).orderBy("version").collect()] == [1, 2, 3, 4, 5]
