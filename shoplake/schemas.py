@@ -38,10 +38,10 @@ TABLE_DESCRIPTIONS: dict[str, str] = {
     "bronze_products": "Copy of products with its declared columns; re-listed ids appear twice.",
     "stg_orders": "One row per order header that has an id: trimmed lower-case status, UTC day and month.",
     "stg_users": "One row per account that has an id: trimmed lower-case e-mail and channel, UTC sign-up day.",
-    "stg_order_items": "One row per unit with all its ids: price in whole cents, what the product is and what it cost.",
+    "stg_order_items": "One row per item that has an id and catalogue row of its product: status, prices rounded to cents, margin.",
     "daily_revenue": "One row per UTC day with a unit neither cancelled nor returned; sums are exact cents.",
-    "product_performance": "One row per product id with such a unit; re-listed ids count each unit twice.",
-    "customer_summary": "One row per account, with zeros for those that never bought; segments follow total spend.",
+    "product_performance": "One row per product id, name, category, brand and department with such a unit; re-listed ids count units twice.",
+    "customer_summary": "One row per account; those that never bought have NULL measures and the segment No Purchase.",
     "user_cohorts": "One row per pair of first buying month and later buying month, counted over buyers.",
     "rpt_executive_summary": "One row per month of daily_revenue, compared with the row before it.",
     "rpt_top_products": "Products whose revenue rank is 50 or better, ties included, beside their margin rank.",
