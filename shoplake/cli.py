@@ -24,7 +24,7 @@ import json
 import os
 import sys
 
-from shoplake.operators.quality import QUALITY_LAYERS, QualityGateError
+from shoplake.operators.quality import COMPOSITE_KEYS, QUALITY_LAYERS, RULES, QualityGateError
 from shoplake.plans import refresh
 from shoplake.plans.layers import LAYERS
 
@@ -52,10 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"shoplake-{args.command}").getOrCreate())
     if args.command == "check":
         layers = [args.layer] if args.layer else QUALITY_LAYERS
-        report = refresh.check_stored(spark, args.sources, args.warehouse, layers, args.target)
+        report = refresh.check_stored(spark, args.sources, args.warehouse, layers, args.target, (*RULES, *COMPOSITE_KEYS))
         for row in report:
-            print(json.dumps(row.asDict()))
-        return 0 if all(row["passed"] for row in report) else 1
+            print(json.dumps(dict(zip(("layer", "table_name", "column_name", "check_name", "failures", "passed"), row, strict=True))))
+        return 0 if all(passed for *_, passed in report) else 1
     try:
         if args.layer:
             rows = refresh.refresh_one_layer(spark, args.sources, args.warehouse, args.layer, args.target)

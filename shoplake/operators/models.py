@@ -43,13 +43,8 @@ def buyer_features(order_items: DataFrame, as_of: _dt.date = _dt.date(2026, 1, 1
     )
 
 
-def fit_until_settled(make_pipeline, train: DataFrame, iterations, rounds: int = 50):
-    """Fit ``make_pipeline(rounds)``, with more rounds as long as the last fit used all it had."""
-    while True:
-        model = make_pipeline(rounds).fit(train)
-        if iterations(model.stages[-1].summary) < rounds:
-            return model
-        rounds *= 4
+#: More rounds than a fit needs; it stops by itself once it has settled.
+ROUNDS = 10_000
 
 
 def customer_value_clusters(order_items: DataFrame, k: int = VALUE_CLUSTERS, tol: float = 1e-6) -> DataFrame:
@@ -67,12 +62,11 @@ def customer_value_clusters(order_items: DataFrame, k: int = VALUE_CLUSTERS, tol
     assembler = VectorAssembler(inputCols=["_recency", "_log_freq", "_log_spend"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
 
-    def pipeline(rounds: int) -> Pipeline:
-        kmeans = KMeans(k=k, seed=SEED, maxIter=rounds, tol=tol, featuresCol="_features", predictionCol="_cluster")
-        return Pipeline(stages=[assembler, scaler, kmeans])
-
-    model = fit_until_settled(pipeline, feats, lambda summary: summary.numIter)
-    scored = model.transform(feats)
+    kmeans = KMeans(k=k, seed=SEED, maxIter=ROUNDS, tol=tol, featuresCol="_features", predictionCol="_cluster")
+    if feats.isEmpty():
+        scored = feats.withColumn("_cluster", F.lit(0))
+    else:
+        scored = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats).transform(feats)
     # renumber clusters by mean spend so labels are stable and meaningful
     order = scored.groupBy("_cluster").agg(F.avg("monetary").alias("_m"))
     order = order.withColumn("cluster", (F.rank().over(Window.orderBy("_m", "_cluster")) - 1).cast("int"))
@@ -125,12 +119,12 @@ def return_features(order_items: DataFrame, products: DataFrame, users: DataFram
     return filled.withColumn("label", (F.col("status") == "returned").cast("double"))
 
 
-def return_model_pipeline(rounds: int = 50) -> Pipeline:
+def return_model_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in CATEGORICAL],
                             outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"_{c}_v" for c in CATEGORICAL]], outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=rounds, regParam=0.01,
+    lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=ROUNDS, regParam=0.01,
                             probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
@@ -138,17 +132,15 @@ def return_model_pipeline(rounds: int = 50) -> Pipeline:
 def return_risk_scores(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Each open item (processing or shipped) with its estimated chance of being returned.
 
-    Trained on items whose outcome is settled (returned or complete).
+    Trained on items whose outcome is settled (returned or complete). Without any, the chance is NULL.
     """
     feats = return_features(order_items, products, users)
     feats = cut_lineage(feats.where(F.col("status").isin(*RETURN_LABELS, *OPEN_STATUSES)))
     train = feats.where(F.col("status").isin(*RETURN_LABELS))
-    model = fit_until_settled(return_model_pipeline, train, lambda summary: summary.totalIterations)
-    scored = model.transform(feats.where(F.col("status").isin(*OPEN_STATUSES)))
-    return scored.select(
-        "id", "order_id", "user_id", "product_id", "status",
-        F.round(vector_to_array("_prob")[1], 6).alias("return_probability"),
-    )
+    open_items, chance = feats.where(F.col("status").isin(*OPEN_STATUSES)), F.lit(None).cast("double")
+    if not train.isEmpty():
+        open_items, chance = return_model_pipeline().fit(train).transform(open_items), F.round(vector_to_array("_prob")[1], 6)
+    return open_items.select("id", "order_id", "user_id", "product_id", "status", chance.alias("return_probability"))
 
 
 FORECAST_MONTHS = 3

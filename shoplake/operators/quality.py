@@ -72,18 +72,18 @@ class Rule:
     layer: str
     table: str
     column: str
-    check: str  # unique | not_null | accepted_values | unique_combination
+    check: str  # unique | not_null | accepted_values | unique_combination_of_columns
     values: tuple = ()  # the accepted values, or the columns of the combination
 
     @property
     def key(self) -> tuple[str, ...]:
         """The columns whose values must not repeat, if the rule says so."""
-        return {"unique": (self.column,), "unique_combination": self.values}.get(self.check, ())
+        return {"unique": (self.column,), "unique_combination_of_columns": self.values}.get(self.check, ())
 
 
 def unique_combination(layer: str, table: str, *columns: str) -> Rule:
     """No two rows may agree in all ``columns``; NULLs agree with each other."""
-    return Rule(layer, table, ", ".join(columns), "unique_combination", columns)
+    return Rule(layer, table, ", ".join(columns), "unique_combination_of_columns", columns)
 
 
 SOURCE_STATUSES = ("Shipped", "Complete", "Processing", "Cancelled", "Returned")
@@ -121,6 +121,12 @@ RULES: tuple[Rule, ...] = tuple(
     + _unique_not_null("reporting", "rpt_top_products", "product_id")
 )
 
+#: Keys of several columns that stored tables should have; they don't stop a refresh by themselves.
+COMPOSITE_KEYS: tuple[Rule, ...] = (
+    unique_combination("silver", "stg_order_items", "order_id", "inventory_item_id"),
+    unique_combination("gold", "user_cohorts", "cohort_month", "activity_month"),
+)
+
 QUALITY_LAYERS = ("source", "bronze", "silver", "gold", "reporting")
 
 REPORT_SCHEMA = "layer string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
@@ -167,7 +173,7 @@ def quality_report(tables: dict[str, DataFrame], rules=RULES, layer: str | None
 
     ``tables`` maps table names to their current contents. With ``layer`` only that
     layer's assertions run. ``failures`` counts NULL rows (not_null), distinct
-    repeated values (unique, unique_combination) or distinct values outside the list
+    repeated values (unique, unique_combination_of_columns) or distinct values outside the list
     (accepted_values).
     """
     if layer is not None and layer not in QUALITY_LAYERS:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import activity, approx, baskets, events, graph, inventory, models, orders, quality, sales, touches
-from shoplake.plans import refresh
+from shoplake.operators import activity, approx, baskets, events, graph, inventory, models, orders, quality, recommend, sales, touches
+from shoplake.plans import quarantine, refresh
 from shoplake.plans.layers import SPECS, LayerFrames
-from shoplake.session import configure, shared_dir
+from shoplake.session import configure, cut_lineage, shared_dir
 from shoplake.sources import readers
 from shoplake.sources.readers import read_source
 from shoplake.sources.tables import Warehouse, resolve_namespace, write_table
@@ -158,6 +158,14 @@ def refresh_all_layers(spark, source_dir, target: str = DEFAULT_TARGET):
     return _rows(spark, rows, refresh.RESULT_SCHEMA)
 
 
+def refresh_with_quarantine(spark, source_dir, target: str = DEFAULT_TARGET):
+    """Set bad source rows aside, then rebuild and check all four layers from the others."""
+    configure(spark)
+    sources = {name: read_source(spark, name, source_dir) for name in refresh.SOURCES}
+    rows = quarantine.refresh_with_quarantine(spark, sources, warehouse_root(spark), target)
+    return _rows(spark, rows, refresh.RESULT_SCHEMA)
+
+
 def refresh_one_layer(spark, source_dir, layer: str = "bronze", target: str = DEFAULT_TARGET):
     """Rebuild and check one layer from the stored layer before it."""
     configure(spark)
@@ -180,6 +188,8 @@ def _tables_to_check(spark, source_dir, target):
     stored = LayerFrames(spark, source_dir, wh, target)
     current = refresh.fresh_tables(wh, stored)
     tables = {s: fused.source(s) for s in refresh.SOURCES}
+    if len(current & set(SPECS)) < len(SPECS):
+        fused.keep("stg_order_items", cut_lineage(fused.table("stg_order_items")))  # most tables below build on it
     for name in SPECS:
         tables[name] = stored.stored(name) if name in current else fused.table(name)
     return tables
@@ -331,6 +341,11 @@ def revenue_by_last_touch(spark, source_dir):
     return touches.revenue_by_last_touch(_items(spark, source_dir), _events(spark, source_dir))
 
 
+def product_recommendations(spark, source_dir):
+    """Products for each buyer that similar buyers bought."""
+    return recommend.product_recommendations(_items(spark, source_dir), _products(spark, source_dir))
+
+
 def inventory_aging(spark, source_dir):
     """Units on hand by weeks since stocking, category and distribution centre."""
     return inventory.inventory_aging(_inventory(spark, source_dir))

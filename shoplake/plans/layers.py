@@ -88,3 +88,7 @@ class LayerFrames:
         if name not in self._memo:
             self._memo[name] = self.build(name)
         return self._memo[name]
+
+    def keep(self, name: str, table: DataFrame) -> None:
+        """Use ``table`` wherever ``name`` is read from now on."""
+        self._memo[name] = table

@@ -52,26 +52,32 @@ def fresh_tables(wh: Warehouse, frames: LayerFrames) -> set[str]:
     return fresh
 
 
-def _layer_tables(wh: Warehouse, frames: LayerFrames, layer: str) -> dict[str, DataFrame]:
+def _layer_tables(frames: LayerFrames, layer: str, tables: set[str]) -> dict[str, DataFrame]:
     """Current contents of everything a layer's checks read."""
     if layer == "source":
         return {s: frames.source(s) for s in SOURCES}
-    return {t.name: frames.stored(t.name) for t in tables_of(layer)}
+    return {t.name: frames.stored(t.name) for t in tables_of(layer) if t.name in tables}
 
 
 def check_layer(wh: Warehouse, frames: LayerFrames, layer: str, rules=RULES) -> list:
     """Run one layer's assertions over its current contents; returns the report rows."""
     if not any(r.layer == layer for r in rules):
         return []
-    return quality_report(_layer_tables(wh, frames, layer), rules, layer).collect()
+    return quality_report(_layer_tables(frames, layer, {r.table for r in rules}), rules, layer).collect()
 
 
-def check_stored(spark: SparkSession, source_dir: str, root: str, layers=QUALITY_LAYERS, target: str = "prod",
-                 rules=RULES) -> list:
-    """Report rows of the given layers as they are stored. Writes nothing; a missing table is an error."""
+def check_stored(spark: SparkSession, source_dir: str | None, root: str, layers=QUALITY_LAYERS, target: str = "prod",
+                 rules=RULES) -> list[tuple]:
+    """(layer, table_name, columns, check_name, failures, passed) of each rule on the tables as they are stored.
+
+    Writes nothing. Rules on a table that isn't stored have no failures (None) and don't pass.
+    """
     wh = Warehouse(spark, root, target)
     frames = LayerFrames(spark, source_dir, wh, target)
-    return [row for layer in layers for row in check_layer(wh, frames, layer, rules)]
+    stored = {*SOURCES, *(name for _, name, _ in stored_tables(spark, root, target))}
+    found = [r for r in rules if r.table in stored]
+    rows = [tuple(row) for layer in layers for row in check_layer(wh, frames, layer, found)]
+    return rows + [(r.layer, r.table, r.column, r.check, None, False) for r in rules if r.layer in layers and r.table not in stored]
 
 
 def _passed_by_table(rows) -> dict[str, bool]:

@@ -84,3 +84,11 @@ def test_value_clusters_recover_separated_groups(spark):
     assert {got[g * 100 + u] for g in groups for u in range(25)} == {0, 1, 2, 3}
     for g in groups:
         assert {got[g * 100 + u] for u in range(25)} == {g}
+
+
+def test_models_without_items_give_no_rows(spark):
+    from shoplake.schemas import SOURCE_COLUMNS
+
+    empty = {name: spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns)) for name, columns in SOURCE_COLUMNS.items()}
+    assert models.customer_value_clusters(empty["order_items"]).collect() == []
+    assert models.return_risk_scores(empty["order_items"], empty["products"], empty["shop_users"]).collect() == []
