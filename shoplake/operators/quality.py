@@ -123,7 +123,7 @@ RULES: tuple[Rule, ...] = tuple(
 
 #: Keys of several columns that stored tables should have; they don't stop a refresh by themselves.
 COMPOSITE_KEYS: tuple[Rule, ...] = (
-    unique_combination("silver", "stg_order_items", "order_id", "inventory_item_id"),
+    unique_combination("silver", "stg_order_items", "order_id", "order_item_id"),
     unique_combination("gold", "user_cohorts", "cohort_month", "activity_month"),
 )
 

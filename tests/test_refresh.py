@@ -202,7 +202,7 @@ def test_tables_are_read_by_name_and_checked_from_the_command_line(spark, capsys
     command = ["check", "--sources", src, "--warehouse", root, "--target", "dev"]
     before = sorted(os.listdir(root))
     assert cli.main(command) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 39
+    assert len(capsys.readouterr().out.splitlines()) == 41
     write_sources(spark, src, repeat_product=True)
     spark.catalog.refreshByPath(src)
     assert cli.main([*command, "--layer", "source"]) == 1
@@ -210,3 +210,40 @@ def test_tables_are_read_by_name_and_checked_from_the_command_line(spark, capsys
     assert sorted(os.listdir(root)) == before
     refresh.refresh_layers(spark, src, root, target="dev")
     assert spark.table("silver_dev.stg_order_items").count() == 3
+
+
+def test_rules_on_stored_tables_report_missing_ones(spark):
+    from shoplake.operators.quality import COMPOSITE_KEYS, RULES
+
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src, repeat_product=True)
+    refresh.refresh_layers(spark, src, root, target="dev")
+    rules = [r for r in (*RULES, *COMPOSITE_KEYS) if r.layer != "source"]
+    got = {r[1:4]: r[4:] for r in refresh.check_stored(spark, None, root, ("bronze", "silver", "gold", "reporting"), "dev", rules)}
+    assert len(got) == len(rules) == 31
+    assert got["stg_order_items", "order_id, order_item_id", "unique_combination_of_columns"] == (1, False)
+    assert got["stg_users", "user_id", "unique"] == (0, True)
+    assert got["user_cohorts", "cohort_month, activity_month", "unique_combination_of_columns"] == (None, False)
+
+
+def test_history_has_each_published_version(spark):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    refresh.refresh_layers(spark, src, root, target="dev")
+    first = {tuple(map(str, r)) for r in refresh.refresh_history(spark, root, "dev").collect()}
+    write_sources(spark, src, repeat_product=True)
+    refresh.refresh_layers(spark, src, root, target="dev")  # stops after silver
+    rows = refresh.refresh_history(spark, root, "dev").collect()
+    assert len(first) == 13 and first <= {tuple(map(str, r)) for r in rows} and len(rows) == 20
+    newest = {r["table_name"]: r for r in rows if r["run"] == 2}
+    assert newest["stg_order_items"]["inputs"] == ["bronze_order_items@2", "bronze_products@2"]
+    assert newest["bronze_users"]["inputs"] == ["shop_users"] and newest["bronze_users"]["version"] == 2
+
+
+def test_catalog_describes_every_column_under_its_name(spark):
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_sources(spark, src)
+    refresh.refresh_layers(spark, src, root, target="dev")
+    rows = refresh.table_catalog(spark, root, "dev").collect()
+    assert len({r["table_name"] for r in rows}) == 13 and all(r["description"] for r in rows)
+    assert {(r["position"], r["data_type"], r["row_count"]) for r in rows if (r["table_name"], r["column_name"]) == ("bronze_orders", "created_at")} == {(5, "timestamp", 2)}
