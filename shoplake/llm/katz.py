@@ -1,349 +1,198 @@
 """Score texts with a word model that backs off after Katz.
 
-A word that followed its predecessor in training has its discounted share of what followed there;
+A word that followed its context in training has its discounted share of what followed there;
 Good-Turing estimates from the counts of counts say how much small counts are discounted. The mass
-that this frees goes to the words that never followed, in proportion to their own probability, by a
-weight for each predecessor that makes all probabilities sum to exactly 1.
-
-Words that are frequent in training have numbers; the others form one class, from which a word is
-drawn by its own count. So only a table of bounded size is sent to all tasks. All counts, of words
-and of pairs, lie in stored tables of sorted keys, dealt to buckets; texts send their keys to the
-buckets and get sums back. Very frequent predecessors are spread over many buckets.
+that this frees goes to the words that never followed, in proportion to their probability after the
+context without its first word, by a weight for each context that makes all probabilities sum to
+exactly 1. Single words come first: their counts plus a half, with one more half for unknown ones.
+
+Written out for a whole text, the recursion is a sum. If no longer n-gram were known, each token
+would add the logarithm of its own probability and the weights of the contexts before it. Each
+n-gram that is known adds the difference to that. So every n-gram has one number, its value, and
+the score of a text is the sum of the values of its n-grams. Counting and scoring are plain
+groupings and joins over all n-grams of all words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.features import remainder
-from shoplake.llm.textbatch import Texts, mix, runs, slices, totals, words
-from shoplake.session import cut_lineage
-
-#: Words with a number of their own at most; they and three values for each go to every task.
-NUMBERED = 1 << 17
-PAIR_BITS = 18
-#: Tokens that one bucket looks up, roughly.
-BUCKET_TOKENS = 1_500_000
-#: Keys that a task gathers before it hands them on, and that one stored row holds.
-GATHER = 2_000_000
-CHUNK = 1_000_000
+from shoplake.llm.numbering import stored
+from shoplake.llm.textbatch import Texts, slices, words
+
+#: Words of the longest n-grams.
+ORDER = 2
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 END = np.uint64(0x2545F4914F6CDD1D)
+#: N-grams that a task counts before it hands them on.
+GATHER = 4_000_000
+#: Values are whole multiples of this, so that sums don't depend on their order.
+UNIT = 2.0**-30
 
 
 @dataclass
 class Model:
-    #: Hashes of the numbered words, ascending, and their training counts.
-    hashes: np.ndarray
-    counts: np.ndarray
-    #: All training tokens, distinct ones, and buckets of either table.
+    order: int
+    #: Training tokens, distinct ones, and the log10 probability of an unknown word.
     tokens: int
     distinct: int
-    buckets: int
-    #: order (1: words, 2: pairs), bucket, keys, counts.
-    tables: DataFrame | None = None
-    #: By predecessor: training pairs, factor of seen pairs, factor of unseen words.
-    followed: np.ndarray | None = None
-    seen: np.ndarray | None = None
-    unseen: np.ndarray | None = None
-    discount: np.ndarray | None = None
-
-    @property
-    def rare(self) -> int:
-        """The number of the class of all other words."""
-        return len(self.hashes)
-
-    def probabilities(self) -> np.ndarray:
-        """Of each numbered word and last of the class, without regard to the predecessor."""
-        counts = np.append(self.counts, self.tokens - self.counts.sum())
-        return (counts + 0.5) / (self.tokens + 0.5 * len(counts))
-
-    def spread(self) -> np.ndarray:
-        """Over how many buckets each predecessor's pairs are dealt."""
-        counts = np.append(self.counts, self.tokens - self.counts.sum())
-        return 1 + counts * 4 * self.buckets // max(1, self.tokens)
-
-
-def _tokens(batch: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text's, the text of each, and where each begins."""
-    found = words(batch)
-    first = found.first + np.arange(len(batch) + 1)
-    hashes = np.full(first[-1], END, dtype=np.uint64)
-    hashes[np.arange(len(found.hash)) + found.text] = found.hash
-    return hashes, np.repeat(np.arange(len(batch)), np.diff(first)), first
-
-
-def _numbers(hashes: np.ndarray, model: Model) -> np.ndarray:
-    if not len(model.hashes):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
-    return np.where(model.hashes[at] == hashes, at, model.rare)
-
-
-def _pairs(numbers: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
-    """Predecessor and word as one key; a text's first word follows an end."""
-    before = np.empty_like(numbers)
-    before[1:] = numbers[:-1]
-    before[first[:-1]] = _numbers(np.array([END]), model)[0]
-    return ((before << PAIR_BITS) | numbers).astype(np.uint64)
+    unknown: float
+    #: key, value, base for each n-gram; `base` is a single word's own log10 probability.
+    values: DataFrame
+    #: By order from 2 on: context, shorter, key, logp of each n-gram, and context, weight.
+    grams: dict[int, DataFrame]
+    weights: dict[int, DataFrame]
 
 
-def _pair_bucket(keys: np.ndarray, spread: np.ndarray, buckets: int) -> np.ndarray:
-    before, word = keys >> np.uint64(PAIR_BITS), keys & np.uint64((1 << PAIR_BITS) - 1)
-    share = mix(word) % spread[before.astype(np.int64)].astype(np.uint64)
-    return (mix(before + (share << np.uint64(32))) % np.uint64(buckets)).astype(np.int32)
+def _rotation(order: int) -> int:
+    return 13 * order
 
 
-def _word_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-
-
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[begin], np.add.reduceat(counts, begin) if len(begin) else counts
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """Byte position by byte position, in which sorted and small values compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _values(packed: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
-TABLE = "bucket int, keys binary, counts binary"
+def _tokens(batch: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with an end after each text's, and where each text begins."""
+    found = words(batch)
+    first = found.first + np.arange(len(batch) + 1)
+    hashes = np.full(first[-1], END, dtype=np.uint64)
+    hashes[np.arange(len(found.hash)) + found.text] = found.hash
+    return hashes, first
 
 
-def _count(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs, as stored rows of up to CHUNK ascending keys of one bucket."""
+def _ngrams(batch: Texts, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length n: n, text, key, context and shorter of every n-gram; an end precedes each text.
 
-    def hand_on(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = _merged(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        bucket = bucket_of(keys)
-        order = np.argsort(bucket, kind="stable")
-        found, first = np.unique(bucket[order], return_index=True)
-        rows = runs(order, first)
-        return pa.record_batch({"bucket": pa.array(found, pa.int32()), "keys": pa.array([_planes(keys[r]) for r in rows], pa.binary()), "counts": pa.array([_planes(counts[r]) for r in rows], pa.binary())})
+    `context` is the key of all words but the last, `shorter` of all but the first.
+    """
+    hashes, first = _tokens(batch)
+    text = np.repeat(np.arange(len(batch)), np.diff(first))
+    yield 1, text, hashes, np.zeros_like(hashes), np.zeros_like(hashes)
+    place, keys = np.arange(len(hashes)) - first[text], hashes
+    for n in range(2, order + 1):
+        before = np.concatenate([[END], keys[:-1]])
+        before[place == 0] = END
+        turn = np.uint64(_rotation(n))
+        longer = before ^ (keys << turn | keys >> (np.uint64(64) - turn))
+        some = place >= n - 2
+        yield n, text[some], longer[some], before[some], keys[some]
+        keys = longer
+
+
+def _key(order: int) -> Column:
+    """The key of an n-gram from its context and its shorter n-gram, as in `_ngrams`."""
+    turn = _rotation(order)
+    turned = F.shiftleft("shorter", turn).bitwiseOR(F.shiftrightunsigned("shorter", 64 - turn))
+    return F.col("context").bitwiseXOR(turned)
+
+
+def _counts(docs: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram of `order` words occurs: context, shorter, n. For single words `shorter` is the word."""
+
+    def count(parts: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch({"context": pairs["context"].view(np.int64), "shorter": pairs["shorter"].view(np.int64), "n": n.astype(np.int64)})
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for _, batch in slices(batches, "text"):
-            parts.append(_merged(keys := keys_of(batch), np.ones(len(keys), np.int64)))
-            size += len(parts[-1][0])
+            *_, (n, _, keys, context, shorter) = _ngrams(batch, order)
+            pairs = np.empty(len(keys), dtype=[("context", np.uint64), ("shorter", np.uint64)])
+            pairs["context"], pairs["shorter"] = context, keys if n == 1 else shorter
+            parts.append(pairs)
+            size += len(pairs)
             if size > GATHER:
-                yield hand_on(parts)
+                yield count(parts)
                 parts, size = [], 0
         if parts:
-            yield hand_on(parts)
-
-    def merge(bucket: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([_values(x, kind) for x in bucket.column(name).to_pylist()])
-        keys, counts = _merged(read("keys", np.uint64), read("counts", np.int64))
-        parts = range(0, len(keys), CHUNK)
-        number = bucket.column("bucket")[0].as_py()
-        return pa.table({"bucket": pa.array([number] * len(parts), pa.int32()), "keys": pa.array([_planes(keys[i : i + CHUNK]) for i in parts], pa.binary()), "counts": pa.array([_planes(counts[i : i + CHUNK]) for i in parts], pa.binary())})
-
-    return docs.select("text").mapInArrow(gather, TABLE).groupBy("bucket").applyInArrow(merge, TABLE)
-
-
-def _words_of(table: DataFrame, least: int) -> DataFrame:
-    """hash and n of the words that occur `least` times or more."""
+            yield count(parts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                keys, counts = _values(keys, np.uint64), _values(counts, np.int64)
-                wanted = counts >= least
-                yield pa.record_batch({"hash": keys[wanted].view(np.int64), "n": counts[wanted]})
-
-    return table.mapInArrow(run, "hash long, n long")
-
-
-def _counts_of_counts(table: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in batch.column("counts").to_pylist():
-                n, words = np.unique(_values(counts, np.int64), return_counts=True)
-                yield pa.record_batch({"n": n, "words": words.astype(np.int64)})
+    rows = docs.select("text").mapInArrow(run, "context long, shorter long, n long")
+    return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
 
-    return table.mapInArrow(run, "n long, words long").groupBy("n").agg(F.sum("words").alias("words"))
 
-
-def discounts(having: np.ndarray) -> np.ndarray:
-    """The factor for each count up to RELIABLE; `having[r]` pairs occur r times.
+def discounts(having: dict[int, int]) -> list[float]:
+    """The factor for each count up to RELIABLE; `having[r]` n-grams occur r times.
 
     Where the counts of counts give no factor between 0 and 1, as in small corpora, half a count is
     taken away.
     """
-    factors = np.ones(RELIABLE + 1)
-    beyond = (RELIABLE + 1) * having[RELIABLE + 1] / max(1, having[1])
+    having = {r: having.get(r, 0) for r in range(RELIABLE + 2)}
+    factors, beyond = [1.0], (RELIABLE + 1) * having[RELIABLE + 1] / max(1, having[1])
     for r in range(1, RELIABLE + 1):
         turing = (r + 1) * having[r + 1] / (r * max(1, having[r]))
         factor = (turing - beyond) / (1 - beyond) if beyond < 1 else 0
-        factors[r] = factor if 0 < factor < 1 else 1 - 0.5 / r
+        factors.append(factor if 0 < factor < 1 else 1 - 0.5 / r)
     return factors
 
 
-def _successors(table: DataFrame, probabilities: np.ndarray) -> DataFrame:
-    """By predecessor: pairs that occur 1 to RELIABLE + 1 times, reliable counts, seen words' mass."""
-    names = [f"n{r}" for r in range(1, RELIABLE + 2)]
+def _extend(counts: DataFrame, order: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of the n-grams of `order`, and the weights of their contexts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                keys, counts = _values(keys, np.uint64).astype(np.int64), _values(counts, np.int64)
-                before, group = np.unique(keys >> PAIR_BITS, return_inverse=True)
-                add = lambda values, group=group, before=before: np.bincount(group, weights=values, minlength=len(before))
-                columns = {name: add(counts == r + 1) for r, name in enumerate(names)}
-                columns |= {"reliable": add(np.where(counts > RELIABLE, counts, 0)), "mass": add(probabilities[keys & ((1 << PAIR_BITS) - 1)])}
-                yield pa.record_batch({"before": before} | columns)
-
-    sums = [*names, "reliable", "mass"]
-    return table.mapInArrow(run, "before long, " + ", ".join(f"{n} double" for n in sums)).groupBy("before").agg(*(F.sum(n).alias(n) for n in sums))
-
-
-def train(docs: DataFrame) -> Model:
-    """Count the words and pairs of all texts and fit the factors. A NULL text is an empty one."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(1 + size // (6 * BUCKET_TOKENS))
-    word_table = cut_lineage(_count(docs, lambda batch: _tokens(batch)[0], lambda keys: _word_bucket(keys, buckets)))
-    having = sorted((r["n"], r["words"]) for r in _counts_of_counts(word_table).toLocalIterator())
-    tokens, distinct = sum(n * w for n, w in having), sum(w for _, w in having)
-    # The least count for which the numbered words stay within their bound.
-    least, numbered = 1 << 62, 0
-    for n, w in reversed(having):
-        numbered += w
-        if numbered > NUMBERED:
-            break
-        least = n
-    head = _words_of(word_table, least).toArrow()
-    hashes, counts = head.column("hash").to_numpy().view(np.uint64), head.column("n").to_numpy()
-    order = np.argsort(hashes)
-    model = Model(hashes[order], counts[order], int(tokens), int(distinct), buckets)
-
-    def pairs(batch: Texts) -> np.ndarray:
-        found, _, first = _tokens(batch)
-        return _pairs(_numbers(found, model), first, model)
-
-    spread = model.spread()
-    pair_table = cut_lineage(_count(docs, pairs, lambda keys: _pair_bucket(keys, spread, buckets)))
-    probabilities = model.probabilities()
-    found = _successors(pair_table, probabilities).toArrow()
-    before = found.column("before").to_numpy()
-    column = lambda name: np.bincount(before, weights=found.column(name).to_numpy(), minlength=model.rare + 1)
-    by_count = np.array([np.zeros(model.rare + 1), *(column(f"n{r}") for r in range(1, RELIABLE + 2))])
-    factors = discounts(by_count.sum(axis=1))
-    times = np.arange(RELIABLE + 1)
-    reliable, mass = column("reliable"), column("mass")
-    followed = times @ by_count[:-1] + reliable
-    kept = ((factors * times) @ by_count[:-1] + reliable) / np.maximum(followed, 1)
-    # Without small counts nothing was freed: then one more pair is assumed to have been unseen.
-    seen = np.where((kept >= 1 - 1e-9) & (followed > 0), followed / (followed + 1), 1.0)
-    left = 1 - mass
-    complete = left <= 1e-9  # every word followed: nothing to free mass for
-    seen = np.where(complete, 1 / np.maximum(kept, 1e-300), seen)
-    unseen = np.where(complete, 0.0, (1 - seen * kept) / np.where(complete, 1, left))
-    model.followed, model.seen, model.unseen, model.discount = followed, seen, unseen, factors
-    model.tables = word_table.select(F.lit(1).alias("order"), "*").union(pair_table.select(F.lit(2).alias("order"), "*"))
-    return model
-
-
-ASKED = "order int, bucket int, piece long, keys binary, rows binary, ids array<long>, sums binary"
-ANSWER = "piece long, rows binary, ids array<long>, sums binary"
-#: Sums by text: base score, known tokens, model's score, tokens.
-SUMS = 4
-
-
-def _ask(model: Model):
-    """One row for each piece's texts, with what the numbered words tell, and its keys by bucket."""
-    spread, buckets = model.spread(), model.buckets
-    base = np.log10((np.append(model.counts, 0) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    base[-1] = 0
+    `shorter` has key and logp of the n-grams that are one word shorter. What very frequent words
+    and contexts are joined with is stored first, so that Spark can split them.
+    """
+    few = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("grams")).collect()
+    factors = F.lit(discounts({r["n"]: r["grams"] for r in few}))
+    kept = F.col("n") * F.when(F.col("n") > RELIABLE, 1.0).otherwise(F.get(factors, F.least("n", F.lit(RELIABLE)).cast("int")))
+    joined = stored(counts.join(shorter.select(F.col("key").alias("shorter"), F.col("logp").alias("lower")), "shorter").withColumn("kept", kept))
+    sums = joined.groupBy("context").agg(F.sum("n").alias("followed"), F.sum("kept").alias("all_kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("seen"))
+    # Without small counts nothing is freed: then one more word is assumed to have been unseen.
+    followed = F.when(F.col("all_kept") < F.col("followed"), F.col("followed")).otherwise(F.col("followed") + 1)
+    sums = sums.withColumn("of", followed)
+    weights = stored(sums.select("context", "of", F.log10((1 - F.col("all_kept") / F.col("of")) / (1 - F.col("seen"))).alias("weight")))
+    logp = F.log10(F.col("kept") / F.col("of"))
+    grams = joined.join(weights, "context").select("context", "shorter", _key(order).alias("key"), logp.alias("logp"), (logp - F.col("weight") - F.col("lower")).alias("value"))
+    return stored(grams), weights
+
+
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count all n-grams of up to `order` words of all texts. A NULL text is an empty one."""
+    single = stored(_counts(docs, 1).select(F.col("shorter").alias("key"), "n"))
+    tokens, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    share = lambda n: F.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
+    logp = share(F.col("n"))
+    table = single.select("key", logp.alias("logp"), logp.alias("value"), logp.alias("base"))
+    grams, weights, values = {}, {}, []
+    for n in range(2, order + 1):
+        longer, weights[n] = _extend(stored(_counts(docs, n)), n, table)
+        grams[n] = longer
+        # A known n-gram is also the context of what follows it.
+        context = weights[n].select(F.col("context").alias("key"), "weight")
+        values.append(table.join(context, "key", "left").select("key", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value"), "base"))
+        table = longer.select("key", "logp", "value", F.lit(None).cast("double").alias("base"))
+    values.append(table.select("key", "value", "base"))
+    whole = lambda c: F.round(F.col(c) / UNIT).cast("long").alias(c)
+    every = values[0]
+    for more in values[1:]:
+        every = every.union(more)
+    unknown = float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
+    return Model(order, int(tokens), int(distinct), unknown, stored(every.select("key", whole("value"), whole("base"))), grams, weights)
+
+
+def _asked(docs: DataFrame, order: int) -> DataFrame:
+    """row, doc_id, key, n, single: how often each n-gram occurs in each text, `row` numbering the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        for piece, (batch, content) in enumerate(slices(batches, "text"), start=task):
-            hashes, text, first = _tokens(content)
-            numbers = _numbers(hashes, model)
-            low, high = first[:-1], first[1:]
-            sums = np.array([totals(base[numbers], low, high), totals(numbers < model.rare, low, high), np.zeros(len(content)), high - low], np.float64)
-            out = [(0, int(piece % buckets), piece, None, None, batch.column("doc_id").to_pylist(), sums.tobytes())]
-            rare = np.flatnonzero(numbers == model.rare)
-            keys = _pairs(numbers, first, model)
-            for order, asked, owner, bucket in ((1, hashes[rare], text[rare], _word_bucket(hashes[rare], buckets)), (2, keys, text, _pair_bucket(keys, spread, buckets))):
-                ranked = np.lexsort((asked, bucket))
-                found, begin = np.unique(bucket[ranked], return_index=True)
-                for b, rows in zip(found.tolist(), runs(ranked, begin), strict=True):
-                    out.append((order, b, piece, _planes(asked[rows]), _planes(owner[rows].astype(np.uint32)), None, None))
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary())
-            names = [x.split()[0] for x in ASKED.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
-
-    return run
-
-
-def _answer(model: Model):
-    """Look the keys of one bucket up and sum the logarithms for each text."""
-    followed, seen, unseen, discount = model.followed, model.seen, model.unseen, model.discount
-    probabilities, tokens, distinct = model.probabilities(), model.tokens, model.distinct
-    rare_tokens, rare_words = tokens - int(model.counts.sum()), distinct - len(model.hashes)
-
-    def logarithms(order: int, keys: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-        if order == 1:
-            return [np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1))), (n > 0).astype(float), np.log10((n + 0.5) / (rare_tokens + 0.5 * (rare_words + 1)))]
-        before, word = (keys >> np.uint64(PAIR_BITS)).astype(np.int64), (keys & np.uint64((1 << PAIR_BITS) - 1)).astype(np.int64)
-        factor = np.where(n > RELIABLE, 1.0, discount[np.minimum(n, RELIABLE)])
-        chance = np.where(n > 0, seen[before] * factor * n / np.maximum(followed[before], 1), unseen[before] * probabilities[word])
-        return [np.zeros(0), np.zeros(0), np.log10(np.maximum(chance, 1e-300))]
-
-    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.zeros(0, kind), *(_values(x, kind) for x in table.column(name).to_pylist())])
-        known, counts = read("keys", np.uint64), read("counts", np.int64)
-        if len(known) and (known[1:] < known[:-1]).any():  # stored rows may arrive in any order
-            order = np.argsort(known)
-            known, counts = known[order], counts[order]
-        pieces, rows, ids, sums = [], [], [], []
-        for k in range(asked.num_rows):
-            row = {name: asked.column(name)[k].as_py() for name in ("order", "piece", "keys", "rows", "ids", "sums")}
-            pieces.append(row["piece"])
-            ids.append(row["ids"])
-            if row["order"] == 0:
-                rows.append(None), sums.append(row["sums"])
-                continue
-            keys, owner = _values(row["keys"], np.uint64), _values(row["rows"], np.uint32)
-            n = np.zeros(len(keys), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                n = np.where(known[at] == keys, counts[at], 0)
-            texts = np.unique(owner)
-            add = lambda x, owner=owner, texts=texts: np.bincount(owner, weights=x)[texts] if len(x) else np.zeros(len(texts))
-            rows.append(texts.tobytes()), sums.append(np.array([*map(add, logarithms(row["order"], keys, n))]).tobytes())
-        return pa.table({"piece": pa.array(pieces, pa.int64()), "rows": pa.array(rows, pa.binary()), "ids": pa.array(ids, pa.list_(pa.int64())), "sums": pa.array(sums, pa.binary())})
-
-    return run
-
-
-def _sum_up(piece: pa.Table) -> pa.Table:
-    rows, ids, sums = (piece.column(name).to_pylist() for name in ("rows", "ids", "sums"))
-    own = next(k for k, x in enumerate(rows) if x is None)
-    total = np.frombuffer(sums[own]).reshape(SUMS, -1).copy()
-    # In a fixed order, so that reruns agree to the last digit.
-    for k in sorted((k for k in range(len(rows)) if k != own), key=lambda k: (rows[k], sums[k])):
-        total[:3, np.frombuffer(rows[k], np.uint32)] += np.frombuffer(sums[k]).reshape(3, -1)
-    whole = lambda x: np.round(x).astype(np.int64)
-    return pa.table({"doc_id": pa.array(ids[own], pa.int64()), "n_tokens": whole(total[3]), "n_known": whole(total[1]), "base_score": total[0], "score": total[2]})
+        row = TaskContext.get().partitionId() << 33
+        for batch, content in slices(batches, "text"):
+            ids = batch.column("doc_id")
+            for n, text, keys, _, _ in _ngrams(content, order):
+                pairs = np.empty(len(keys), dtype=[("text", np.int64), ("key", np.uint64)])
+                pairs["text"], pairs["key"] = text, keys
+                pairs, times = np.unique(pairs, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs["text"] + row), ids.take(pa.array(pairs["text"])), pa.array(pairs["key"].view(np.int64)), pa.array(times.astype(np.int32)), pa.array(np.full(len(times), n == 1))],
+                    ["row", "doc_id", "key", "n", "single"])
+            row += len(content)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, n int, single boolean")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -353,10 +202,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens, c being a token's training count, N all
     training tokens and V the distinct ones; `n_known` counts tokens with c > 0.
     """
-    numbers = replace(model, tables=None)  # what tasks take along
-    asked = docs.select("doc_id", "text").mapInArrow(_ask(numbers), ASKED)
-    answers = asked.groupBy("order", "bucket").cogroup(model.tables.groupBy("order", "bucket")).applyInArrow(_answer(numbers), ANSWER)
-    return answers.groupBy("piece").applyInArrow(_sum_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    found = _asked(docs, model.order).join(model.values, "key", "left")
+    unknown = F.lit(round(model.unknown / UNIT)).cast("long")
+    single = F.when(F.col("single"), F.col("n")).otherwise(0).cast("long")
+    value = F.coalesce("value", F.when(F.col("single"), unknown).otherwise(0))
+    total = lambda c: F.sum(c).cast("long")
+    sums = found.groupBy("row", "doc_id").agg(
+        total(single).alias("n_tokens"), total(F.when(F.col("base").isNotNull(), single).otherwise(0)).alias("n_known"),
+        (total(single * F.coalesce("base", unknown)) * UNIT).alias("base_score"), (total(F.col("n") * value) * UNIT).alias("score"))
+    return sums.drop("row")
 
 
 def score_held_out(docs: DataFrame) -> DataFrame:

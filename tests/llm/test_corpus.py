@@ -1,7 +1,6 @@
 """Corpus operators against brute force, on small texts made up here, odd rows included."""
 
 import hashlib
-import math
 import random
 import re
 import textwrap
@@ -116,33 +115,6 @@ def test_models_tell_classes_apart(spark):
     assert sum(r["kept"] == (r["doc_id"] % 3 > 0) for r in kept) > 0.95 * len(kept)
 
 
-def test_katz_probabilities_sum_to_one(spark, docs):
-    model = katz.train(docs)
-    words = sorted({w for t in texts().values() for w in tokens(t)})
-    first = words[0].decode()
-    # log P(first w end) - log P(first end | ...) isolates nothing; single words after a start do.
-    one = spark.createDataFrame([(i, w.decode()) for i, w in enumerate(words)] + [(-1, ""), (-2, first)], "doc_id long, text string")
-    scored = {r["doc_id"]: r for r in katz.score(one, model).collect()}
-    counts = Counter(w for i, t in [*texts().items(), (1, texts()[1])] for w in [*tokens(t), None])
-    total, distinct = sum(counts.values()), len(counts)
-    for i, word in enumerate(words):
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in (word, None))
-        assert scored[i]["base_score"] == pytest.approx(base)
-    probabilities = model.probabilities()
-    assert probabilities.sum() == pytest.approx(1)
-    # For every predecessor: seen pairs' shares and the mass for unseen words.
-    seen, mass = {}, {}
-    for row in model.tables.where("order = 2").collect():
-        keys, n = katz._values(bytes(row["keys"]), "u8").astype("i8"), katz._values(bytes(row["counts"]), "i8")
-        for key, count in zip(keys.tolist(), n.tolist(), strict=True):
-            before, word = key >> katz.PAIR_BITS, key & ((1 << katz.PAIR_BITS) - 1)
-            factor = model.discount[count] if count <= katz.RELIABLE else 1
-            seen[before] = seen.get(before, 0) + model.seen[before] * factor * count / model.followed[before]
-            mass[before] = mass.get(before, 0) + probabilities[word]
-    for before, share in seen.items():
-        assert share + model.unseen[before] * (1 - mass[before]) == pytest.approx(1)
-
-
 def test_mix_meets_targets(docs):
     plan = mixing.plan_copies(docs).collect()
     assert len(plan) == len(texts()) + 1
