@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm import decontaminate, mixing, ngram_join, pseudonyms, quality_rules
 from shoplake.llm.queries import pseudonym_key
+from shoplake.llm.textbatch import free_name
 from shoplake.session import shared_dir
 
 
@@ -33,7 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in the place of personal data."""
-    return pseudonyms.replace_private(docs, pseudonym_key(spark)).select(*docs.columns)
+    kinds = free_name("private_kinds", docs.columns)
+    return pseudonyms.replace_private(docs, pseudonym_key(spark), kinds=kinds).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

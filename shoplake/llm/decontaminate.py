@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.textbatch import Texts, add_columns, mix, shingles, texts, words
+from shoplake.llm.textbatch import Texts, add_columns, free_name, mix, shingles, texts, words
 from shoplake.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -101,19 +101,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     item id that repeats is listed once.
     """
     kind = T.ArrayType(T.LongType())
-    result = docs
+    result, all_found = docs, free_name("_items", docs.columns)
     for k, block in enumerate(_blocks(benchmark)):
         items = _index(block)
         compute = lambda batch, items=items: [pa.array(_search(batch, items), pa.list_(pa.int64()))]
-        columns = None if keep is None else [*keep, *(["text"] if "text" not in keep else []), *(["_items"] if k else [])]
+        columns = None if keep is None else [*keep, *(["text"] if "text" not in keep else []), *([all_found] if k else [])]
         found = add_columns(cut_lineage(result) if k else result, [T.StructField("items", kind)], compute, keep=columns)
-        result = found.withColumn("_items", F.concat("_items", "items") if k else F.col("items"))
-    listed = F.array_sort(F.array_distinct("_items"))
+        result = found.withColumn(all_found, F.concat(all_found, "items") if k else F.col("items"))
+    listed = F.array_sort(F.array_distinct(all_found))
     return result.select(*(c for c in (keep or docs.columns) if c != "items"), listed.alias("items"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that contain no benchmark item."""
-    found = find_items(docs.withColumnRenamed("items", "_own_items") if "items" in docs.columns else docs, benchmark)
-    clean = found.where(F.size("items") == 0).drop("items")
-    return clean.withColumnRenamed("_own_items", "items").select(*docs.columns)
+    own = free_name("_own_items", docs.columns)
+    found = find_items(docs.withColumnRenamed("items", own), benchmark)
+    return found.where(F.size("items") == 0).drop("items").withColumnRenamed(own, "items").select(*docs.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shoplake.llm.textbatch import free_name
 from shoplake.session import cut_lineage
 
 WEIGHTS = (3, 1, 2)
@@ -85,8 +86,8 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Fully repeated rows share one number of copies.
     """
-    key = "row_key" if "row_key" not in docs.columns else "_row_key_of_mix"
-    taken = plan_copies(docs, seed).groupBy(F.col("row_key").alias(key)).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    key, copies, copy = (free_name(name, docs.columns) for name in ("_row_key", "_copies", "_copy"))
+    taken = plan_copies(docs, seed).groupBy(F.col("row_key").alias(key)).agg(F.max("copies").alias(copies)).where(F.col(copies) > 0)
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
-    joined = keyed.join(taken, key).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    joined = keyed.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
     return joined.select(*docs.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.components import connected_components
-from shoplake.llm.textbatch import Texts, add_columns, mix, shingles, texts, words
+from shoplake.llm.textbatch import Texts, add_columns, free_name, mix, shingles, texts, words
 from shoplake.session import cut_lineage
 
 #: N-grams in the prefixes of more classes than this may be left out within the slack.
@@ -72,7 +72,7 @@ def _slack(n: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, item (key of the set) and prefix for each row."""
+    """n_shingles, item (key of the set) and prefix for each row, with all its columns but the text."""
 
     def compute(batch: Texts) -> list:
         hashes, first, keys = _sets(batch, size)
@@ -83,7 +83,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return [n.astype(np.int64), keys.view(np.int64), pa.ListArray.from_arrays(offsets, hashes[chosen].view(np.int64))]
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("item", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))]
-    return add_columns(docs, fields, compute, keep=["doc_id"])
+    return add_columns(docs, fields, compute, keep=[c for c in docs.columns if c != "text"])
 
 
 def _blocks(classes: DataFrame, percent: int) -> DataFrame:
@@ -245,8 +245,8 @@ def _compare(size: int, percent: int, count: bool):
     return run
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: bool = True) -> DataFrame:
-    """doc_id, n_shingles, component_id and n_links for every row of `docs` (doc_id, text).
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, n_shingles, component_id and n_links for every row of `docs` (doc_id, text), and its columns `keep`.
 
     Two documents are linked if their sets of `size`-word n-grams (A-Z in lower case) have a Jaccard
     similarity of `percent` or more; component_id is the least doc_id reachable over links, a
@@ -257,7 +257,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: boo
     similar pair is visited for it; without `count` the column is left out, and pairs that are connected
     already are skipped.
     """
-    rows = cut_lineage(_prefixes(docs.select("doc_id", "text"), size, percent))
+    rows = cut_lineage(_prefixes(docs.select("doc_id", "text", *keep), size, percent))
     classes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
     classes = cut_lineage(classes)
     met = _blocks(classes, percent)
@@ -270,11 +270,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: boo
     sets = met.join(docs.select("doc_id", "text"), "doc_id").select(*columns, "text")
     found = cut_lineage(sets.groupBy("block").applyInArrow(_compare(size, percent, count), "a long, b long, n long"))
     links = found.where("b IS NOT NULL").select("a", "b")
-    # Components are named by the least doc_id of a class, which is the least of its documents.
+    # Classes are joined by their keys, as different texts may share a doc_id; a component is then
+    # named by the least doc_id of its classes, which is the least of their documents.
     names = classes.select("item", F.col("doc_id").alias("name"))
-    named = links.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b").select("from", "to")
-    components = connected_components(named)
-    labels = names.join(components, F.col("name") == F.col("node"), "left").select(F.col("item").alias("_item"), F.coalesce("component", "name").alias("component"))
+    others = connected_components(links)
+    members = others.union(others.select("component", "component").distinct())  # the least one itself
+    components = names.join(members, F.col("item") == F.col("node"))
+    named = components.groupBy("component").agg(F.min("name").alias("least"))
+    linked = components.join(cut_lineage(named), "component").select(F.col("item").alias("_item"), "least")
+    labels = names.join(linked, F.col("item") == F.col("_item"), "left").select(F.col("item").alias("_item"), F.coalesce("least", "name").alias("component"))
     if count:
         similar = found.where("n IS NOT NULL").groupBy(F.col("a").alias("_item")).agg(F.sum("n").alias("n"))
         labels = labels.join(documents.withColumnRenamed("item", "_item"), "_item").join(similar, "_item", "left")
@@ -282,14 +286,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count: boo
     joined = rows.join(cut_lineage(labels), (F.col("item") == F.col("_item")) & (F.col("n_shingles") > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     links_of = [F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")] if count else []
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), *links_of)
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), *links_of, *keep)
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones: that with the least doc_id, once.
 
-    Rows with a NULL doc_id can't be told apart and all stay.
+    Different texts that share a doc_id are told apart by a hash of the text, so none goes because of
+    another. Rows with a NULL doc_id can't be compared by id and all stay.
     """
-    dropped = similar_groups(docs, size, percent, count=False).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    content = free_name("_content", docs.columns)
+    keyed = docs.withColumn(content, F.xxhash64("text"))
+    groups = similar_groups(keyed, size, percent, count=False, keep=(content,))
+    dropped = groups.where("doc_id <> component_id").select("doc_id", content).distinct()
+    kept = keyed.where("doc_id IS NOT NULL").join(dropped, ["doc_id", content], "left_anti").dropDuplicates(["doc_id", content])
     return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shoplake.llm.textbatch import Texts, add_columns
+from shoplake.llm.textbatch import Texts, add_columns, free_name
 
 ROUNDS = 8
 #: Characters that stand for one another in a pseudonym.
@@ -224,8 +224,8 @@ def _candidates(batch: Texts) -> Iterator[bool]:
     return iter((sums[batch.offsets[1:]] > sums[batch.offsets[:-1]]).tolist())
 
 
-def replace_private(docs: DataFrame, key: bytes, keep: list[str] | None = None) -> DataFrame:
-    """Every row with its text rewritten and `private_kinds`, the kinds of the values replaced.
+def replace_private(docs: DataFrame, key: bytes, keep: list[str] | None = None, kinds: str = "private_kinds") -> DataFrame:
+    """Every row with its text rewritten and the column `kinds`, the kinds of the values replaced.
 
     NULL and empty texts become empty; texts without personal data stay as they are. `key`: up to
     64 bytes; keep it secret and the same for all corpora whose values should stay linked.
@@ -239,7 +239,8 @@ def replace_private(docs: DataFrame, key: bytes, keep: list[str] | None = None)
             new.append(pseudonymise(text, key) if candidate else (text, []))
         return [pa.array([x for x, _ in new], pa.string()), pa.array([k for _, k in new], pa.list_(pa.string()))]
 
-    fields = [T.StructField("_new_text", T.StringType()), T.StructField("private_kinds", T.ArrayType(T.StringType()))]
-    columns = [c for c in (docs.columns if keep is None else keep) if c != "private_kinds"]
+    columns = [c for c in (docs.columns if keep is None else keep) if c != kinds]
+    text = free_name("_new_text", [*columns, kinds])
+    fields = [T.StructField(text, T.StringType()), T.StructField(kinds, T.ArrayType(T.StringType()))]
     made = add_columns(docs, fields, compute, keep=[c for c in columns if c != "text"])
-    return made.withColumnRenamed("_new_text", "text").select(*columns, "private_kinds")
+    return made.withColumnRenamed(text, "text").select(*columns, kinds)

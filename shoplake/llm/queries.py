@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, decontaminate, katz, mixing, ngram_join, pseudonyms, quality_classifier, quality_rules, repeats
+from shoplake.session import shared_dir
+from shoplake.sources.tables import HadoopFS
 
-#: Names the session setting with the secret key of pseudonyms. Without it, a public trial key is used.
+#: Names the session setting with the secret key of pseudonyms.
 KEY_SETTING = "shoplake.pseudonym.key"
 
 
@@ -40,7 +43,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(KEY_SETTING, "trial key").encode()
+    """The key that the session sets, else one drawn at random once and kept in the shared folder.
+
+    So values stay linked between jobs that share the folder, and only who can read it can undo them.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if key:
+        return key.encode()
+    path = f"{shared_dir(spark)}/pseudonym-key"
+    files = HadoopFS(spark, path)
+    if not files.exists(path):
+        files.publish_text(path, secrets.token_hex(32))
+    return files.read_text(path).encode()
 
 
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:

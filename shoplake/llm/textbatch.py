@@ -163,6 +163,14 @@ def totals(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return sums[np.maximum(low, high)] - sums[low]
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """`name`, with as many underscores before it as it takes to differ from all `columns`."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(
     docs: DataFrame,
     fields: list[T.StructField],
