@@ -8,9 +8,13 @@ report reads stored tables that are current and evaluates the others as fused pl
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import activity, approx, baskets, events, graph, inventory, models, orders, quality, recommend, sales, touches
+from shoplake.operators import (
+    activity, approx, baskets, events, graph, inventory, models, orders, quality, recommend, sales, segments, spend, touches,
+)
 from shoplake.plans import quarantine, refresh
 from shoplake.plans.layers import SPECS, LayerFrames
 from shoplake.session import configure, cut_lineage, shared_dir
@@ -341,6 +345,16 @@ def revenue_by_last_touch(spark, source_dir):
     return touches.revenue_by_last_touch(_items(spark, source_dir), _events(spark, source_dir))
 
 
+def customer_segment_moves(spark, source_dir):
+    """Customers who move from one value segment to another each month, or stay."""
+    return segments.customer_segment_moves(_items(spark, source_dir))
+
+
+def customer_spend_forecast(spark, source_dir, as_of=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)):
+    """Expected spend of each buyer in the 90 days from ``as_of``; by default so that the forecast can be judged."""
+    return spend.customer_spend_forecast(_items(spark, source_dir), as_of)
+
+
 def product_recommendations(spark, source_dir):
     """Products for each buyer that similar buyers bought."""
     return recommend.product_recommendations(_items(spark, source_dir), _products(spark, source_dir))
