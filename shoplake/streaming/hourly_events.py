@@ -42,13 +42,26 @@ def hourly_counts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def accept_in_order(events: DataFrame, carried_max, lateness: _dt.timedelta = ALLOWED_LATENESS) -> DataFrame:
+def greatest_time_before(files: HadoopFS, folder: str, batch: DataFrame, batch_id: int) -> _dt.datetime | None:
+    """Greatest event time of all earlier batches; leaves that of this one in ``folder`` for the next."""
+    before = files.read_text(f"{folder}/{batch_id - 1}") if batch_id else ""
+    carried = _dt.datetime.fromisoformat(before) if before else None
+    if not files.exists(f"{folder}/{batch_id}"):  # else this batch is replayed
+        own = batch.agg(F.max(parse_datetime("created_at"))).first()[0]
+        known = [t for t in (carried, own) if t is not None]
+        files.publish_text(f"{folder}/{batch_id}", max(known).isoformat() if known else "")
+    return carried
+
+
+def accept_in_order(events: DataFrame, carried_max, lateness: _dt.timedelta = ALLOWED_LATENESS,
+                    columns: tuple[str, ...] = ("session_id", "event_type")) -> DataFrame:
     """Events with a time, not later than ``lateness`` behind the running maximum.
 
-    ``carried_max`` is the greatest event time before these events (or None).
+    ``carried_max`` is the greatest event time before these events (or None). ``columns``
+    are kept beside the id, the event time and its hour and month.
     """
     timed = deduplicate_events(events).withColumn("event_time", parse_datetime("created_at"))
-    ordered = after_running_max(timed.select("id", "event_time", "session_id", "event_type"),
+    ordered = after_running_max(timed.select("id", "event_time", *columns),
                                 "id", "event_time", "_before")
     before = F.col("_before")
     if carried_max is not None:
@@ -57,7 +70,7 @@ def accept_in_order(events: DataFrame, carried_max, lateness: _dt.timedelta = AL
         before.isNull() | (F.col("event_time") >= before - F.lit(lateness))
     )
     return ordered.where(keep).select(
-        "id", "event_time", "session_id", "event_type",
+        "id", "event_time", *columns,
         F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
         F.trunc("event_time", "month").alias("event_month"),
     )
@@ -75,12 +88,7 @@ def stream_hourly_event_counts(spark: SparkSession, events_path: str, root: str,
     greatest = f"{base}-greatest-time"  # one small file for each batch
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = files.read_text(f"{greatest}/{batch_id - 1}") if batch_id else ""
-        carried = _dt.datetime.fromisoformat(before) if before else None
-        if not files.exists(f"{greatest}/{batch_id}"):  # else this batch is replayed
-            own = batch.agg(F.max(parse_datetime("created_at"))).first()[0]
-            known = [t for t in (carried, own) if t is not None]
-            files.publish_text(f"{greatest}/{batch_id}", max(known).isoformat() if known else "")
+        carried = greatest_time_before(files, greatest, batch, batch_id)
         accepted = accept_in_order(batch, carried).persist()
         try:
             days = [r[0] for r in accepted.select(F.to_date("event_time")).distinct().collect()]

@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shoplake.operators import bronze, gold, silver
+from shoplake.streaming.carts import stream_abandoned_carts
 from shoplake.streaming.common import DatedStage
 from shoplake.streaming.daily_revenue import stream_daily_revenue
-from shoplake.streaming.hourly_events import stream_hourly_event_counts
+from shoplake.streaming.hourly_events import EVENT_SCHEMA, stream_hourly_event_counts
 from shoplake.streaming.upsert import ITEM_SCHEMA, latest_per_id, stream_order_items_upsert
 
 T = dt.datetime(2024, 1, 5, 12, 0)
@@ -125,3 +126,28 @@ def test_ranged_state_rewrites_only_touched_ranges(spark):
     assert {k for k in second if second[k] != first[k]} == {"0"}
     rows = {r["id"]: r["status"] for r in state.read().collect()}
     assert len(rows) == 30 and rows[5] == "Shipped"
+
+
+def test_late_purchase_withdraws_a_cart(spark):
+    base = tempfile.mkdtemp()
+    watched, args = f"{base}/in", (f"{base}/wh", f"{base}/ckpt")
+    os.makedirs(watched)
+    assert stream_abandoned_carts(spark, watched, *args).collect() == []
+
+    def event(n, user, place, session, hour, kind, uri="/"):
+        at = (T + dt.timedelta(hours=hour)).strftime("%Y-%m-%d %H:%M:%S")
+        return (n, user, place, session, at, "", "", "", "", "", "", uri, kind)
+
+    first = [
+        event(1, 1, 1, "a", 0, "product", "/product/7"), event(2, 1, 2, "a", 1, "cart"), event(3, 2, 1, "b", 1, "cart"),
+        event(4, 3, 1, "c", 1, "cart"), event(5, 3, 2, "c", 40, "purchase"), event(6, None, 1, "d", 1, "cart"),
+        event(7, 4, 1, "e", 30, "cart"), event(8, 5, 5, "f", 1, "cart"), event(9, 5, 1, "g", 26, "purchase"),
+    ]
+    add_file(spark, watched, first, EVENT_SCHEMA, "a")
+    found = lambda: {r["session_id"]: r["products"] for r in stream_abandoned_carts(spark, watched, *args).collect()}
+    assert found() == {"a": [7], "b": [], "f": []}
+    # user 2 bought in another session just 24 hours later; session a goes on; e's 24 hours end
+    second = [event(10, 2, 1, "h", 25, "purchase"), event(11, 1, 3, "a", 41, "product", "/product/3"), event(12, 9, 1, "i", 54, "home")]
+    add_file(spark, watched, second, EVENT_SCHEMA, "b")
+    assert found() == {"a": [3, 7], "e": [], "f": []}
+    assert found() == {"a": [3, 7], "e": [], "f": []}
