@@ -110,7 +110,8 @@ def match_notices(texts: DataFrame, templates: DataFrame) -> DataFrame:
     both = cut_lineage(texts.select("key", "text").union(named.select("notice", "text")).dropDuplicates(["key"]))
     counted = both.select("key", F.explode(_terms(F.col("text"))).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
     counted = cut_lineage(counted)
-    frequency = counted.groupBy("term").agg(F.count("*").alias("df"))
+    # Stored first, so that Spark can split a term that most texts have.
+    frequency = cut_lineage(counted.groupBy("term").agg(F.count("*").alias("df")))
     idf = F.log((F.lit(both.count()) + 1) / F.col("df")) + 1
     weighted = counted.join(frequency, "term").select("key", "term", (F.col("n") * idf).alias("weight"))
     norm = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
