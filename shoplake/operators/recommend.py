@@ -15,6 +15,8 @@ LATEST = 50
 SIMILAR = 50
 #: Chance pairs weigh less: this is added to the buyers that a pair could have had.
 DAMPING = 5
+#: Purchases whose lists of similar products one task opens; this bounds its memory, however many buyers there are.
+OPENED = 10_000
 
 
 def _first(rows: DataFrame, group: str, n: int, *order) -> DataFrame:
@@ -55,7 +57,7 @@ def product_recommendations(order_items: DataFrame, products: DataFrame) -> Data
     similar = latest.join(lists, "product_id").select("user_id", F.col("_list.similar_id").alias("product_id"), F.col("_list.similarity").alias("similarity"))
     filling = latest.select("user_id").distinct().select("user_id", sellers.alias("product_id"), F.transform(sellers, lambda _: F.lit(0.0)).alias("similarity"))
     owned = bought.select("user_id", F.array("product_id").alias("product_id"), F.array(F.lit(None).cast("double")).alias("similarity"))
-    of_buyer = similar.unionByName(filling).unionByName(owned).repartition("user_id")
+    of_buyer = similar.unionByName(filling).unionByName(owned).repartition(1 + latest.count() // OPENED, "user_id")
     candidates = of_buyer.select("user_id", F.inline(F.arrays_zip("product_id", "similarity"))).groupBy("user_id", "product_id")
     candidates = candidates.agg(F.sum("similarity").alias("score"), F.count_if(F.col("similarity").isNull()).alias("_owned"))
     place = F.nullif(F.array_position(sellers, F.col("product_id")), F.lit(0))

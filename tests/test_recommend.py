@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+from shoplake.operators import recommend
 from shoplake.operators.recommend import PER_BUYER, product_recommendations
 from shoplake.schemas import SOURCE_COLUMNS
 
@@ -36,10 +37,12 @@ def test_no_items_no_recommendations(spark):
     assert product_recommendations(spark.createDataFrame([], ITEM), spark.range(3)).collect() == []
 
 
-def test_candidates_are_not_shuffled_one_by_one(spark):
-    """Lists of candidates are taken apart, summed and ranked in the task that has all of a buyer's."""
+def test_candidates_are_not_shuffled_one_by_one(spark, monkeypatch):
+    """Lists of candidates are taken apart, summed and ranked in the task that has all of a buyer's, a bounded number in each."""
+    monkeypatch.setattr(recommend, "OPENED", 10)
     items = [(n, n, n % 7, n % 5, n, "Complete", dt.datetime(2024, 1, 1), None, None, None, 5.0) for n in range(40)]
     found = product_recommendations(spark.createDataFrame(items, ITEM), spark.range(5))
     steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
     ranking = next(k for k, line in enumerate(steps) if "HashAggregate(keys=[user_id" in line)
     assert not any("Exchange" in line for line in steps[:ranking])
+    assert ", 4), REPARTITION_BY_NUM" in next(line for line in steps if "Exchange" in line)  # 35 different purchases
