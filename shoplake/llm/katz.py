@@ -11,22 +11,28 @@ would add the logarithm of its own probability and the weights of the contexts b
 n-gram that is known adds the difference to that. So every n-gram has one number, its value, and
 the score of a text is the sum of the values of its n-grams. Counting and scoring are plain
 groupings and joins over all n-grams of all words.
+
+Most n-grams are rare, so there are nearly as many as words in the corpus. To shuffle them all at once
+would take many times the space of the texts. So the texts are read once for each of a few parts of
+the n-grams, and what one part took on disk is freed before the next. The values of the most frequent
+n-grams, a bounded number, are at hand in every task; only the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shoplake.llm.features import remainder
-from shoplake.llm.numbering import stored
-from shoplake.llm.textbatch import Texts, slices, words
+from shoplake.llm.numbering import stored_for_now
+from shoplake.llm.textbatch import Texts, slices, totals, words
 
 #: Words of the longest n-grams.
 ORDER = 2
@@ -36,7 +42,28 @@ END = np.uint64(0x2545F4914F6CDD1D)
 #: N-grams that a task counts before it hands them on.
 GATHER = 4_000_000
 #: Values are whole multiples of this, so that sums don't depend on their order.
-UNIT = 2.0**-30
+UNIT = 2.0**-26
+#: Parts of the n-grams that are counted and looked up one after the other; a power of 2.
+PARTS = 4
+#: N-grams whose values every task has at hand, at most, and places in its table of them.
+FREQUENT = 1 << 18
+PLACES = 1 << 21
+
+
+class Frequent:
+    """Values of frequent n-grams by the low bits of their keys; of those that share a place, one is kept."""
+
+    def __init__(self, keys: np.ndarray, value: np.ndarray, base: np.ndarray):
+        at = (keys & np.uint64(PLACES - 1)).astype(np.int64)
+        self.keys = ~np.arange(PLACES, dtype=np.uint64)  # no key has these low bits at this place
+        self.value, self.base = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
+        at, first = np.unique(at, return_index=True)
+        self.keys[at], self.value[at], self.base[at] = keys[first], value[first], base[first]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether the key is there."""
+        at = (keys & np.uint64(PLACES - 1)).astype(np.int64)
+        return at, self.keys[at] == keys
 
 
 @dataclass
@@ -46,11 +73,11 @@ class Model:
     tokens: int
     distinct: int
     unknown: float
-    #: key, value, base for each n-gram; `base` is a single word's own log10 probability.
+    #: key, n, value, base for each n-gram: how often it occurs, and in units of UNIT its value and a
+    #: single word's own log10 probability.
     values: DataFrame
-    #: By order from 2 on: context, shorter, key, logp of each n-gram, and context, weight.
-    grams: dict[int, DataFrame]
-    weights: dict[int, DataFrame]
+    #: Keys, values and bases (0 for longer n-grams) of the most frequent ones.
+    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _rotation(order: int) -> int:
@@ -92,26 +119,32 @@ def _key(order: int) -> Column:
     return F.col("context").bitwiseXOR(turned)
 
 
-def _counts(docs: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram of `order` words occurs: context, shorter, n. For single words `shorter` is the word."""
+def _counts(docs: DataFrame, order: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """How often each n-gram of `order` words occurs: context, shorter, n. For single words `shorter` is the word.
+
+    Only the n-grams of one of `parts` parts are counted; those with the same context are in the same part.
+    """
 
-    def count(parts: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch({"context": pairs["context"].view(np.int64), "shorter": pairs["shorter"].view(np.int64), "n": n.astype(np.int64)})
+    def count(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, context, shorter = (np.concatenate(x) for x in zip(*pieces))
+        by = np.argsort(keys)
+        keys = keys[by]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+        at = by[first]
+        return pa.record_batch({"context": context[at].view(np.int64), "shorter": shorter[at].view(np.int64), "n": np.diff(first, append=len(keys))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        pieces, size = [], 0
         for _, batch in slices(batches, "text"):
             *_, (n, _, keys, context, shorter) = _ngrams(batch, order)
-            pairs = np.empty(len(keys), dtype=[("context", np.uint64), ("shorter", np.uint64)])
-            pairs["context"], pairs["shorter"] = context, keys if n == 1 else shorter
-            parts.append(pairs)
-            size += len(pairs)
+            some = context & np.uint64(parts - 1) == np.uint64(part)
+            pieces.append((keys[some], context[some], (keys if n == 1 else shorter)[some]))
+            size += len(pieces[-1][0])
             if size > GATHER:
-                yield count(parts)
-                parts, size = [], 0
-        if parts:
-            yield count(parts)
+                yield count(pieces)
+                pieces, size = [], 0
+        if pieces:
+            yield count(pieces)
 
     rows = docs.select("text").mapInArrow(run, "context long, shorter long, n long")
     return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
@@ -132,67 +165,112 @@ def discounts(having: dict[int, int]) -> list[float]:
     return factors
 
 
-def _extend(counts: DataFrame, order: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Probabilities of the n-grams of `order`, and the weights of their contexts.
+def _whole(column: Column) -> Column:
+    return F.round(column / UNIT).cast("int")
+
 
-    `shorter` has key and logp of the n-grams that are one word shorter. What very frequent words
-    and contexts are joined with is stored first, so that Spark can split them.
+def _extend(docs: DataFrame, order: int, shorter: DataFrame, keep: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """The columns `keep` of the n-grams of `order` words, and the weights of their contexts.
+
+    `shorter` has key and logp of the n-grams that are one word shorter; `keep` may use key, n, logp and
+    value. What very frequent words and contexts are joined with is stored first, so that Spark can
+    split them.
     """
-    few = counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("grams")).collect()
+    counted = [stored_for_now(_counts(docs, order, part, PARTS)) for part in range(PARTS)]
+    few = reduce(DataFrame.union, [counts for counts, _ in counted]).where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("grams")).collect()
     factors = F.lit(discounts({r["n"]: r["grams"] for r in few}))
     kept = F.col("n") * F.when(F.col("n") > RELIABLE, 1.0).otherwise(F.get(factors, F.least("n", F.lit(RELIABLE)).cast("int")))
-    joined = stored(counts.join(shorter.select(F.col("key").alias("shorter"), F.col("logp").alias("lower")), "shorter").withColumn("kept", kept))
-    sums = joined.groupBy("context").agg(F.sum("n").alias("followed"), F.sum("kept").alias("all_kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("seen"))
-    # Without small counts nothing is freed: then one more word is assumed to have been unseen.
-    followed = F.when(F.col("all_kept") < F.col("followed"), F.col("followed")).otherwise(F.col("followed") + 1)
-    sums = sums.withColumn("of", followed)
-    weights = stored(sums.select("context", "of", F.log10((1 - F.col("all_kept") / F.col("of")) / (1 - F.col("seen"))).alias("weight")))
-    logp = F.log10(F.col("kept") / F.col("of"))
-    grams = joined.join(weights, "context").select("context", "shorter", _key(order).alias("key"), logp.alias("logp"), (logp - F.col("weight") - F.col("lower")).alias("value"))
-    return stored(grams), weights
+    grams, weights = [], []
+    for counts, forget_counts in counted:
+        joined, forget_joined = stored_for_now(counts.join(shorter.select(F.col("key").alias("shorter"), F.col("logp").alias("lower")).hint("shuffle_hash"), "shorter"))
+        forget_counts()
+        sums = joined.groupBy("context").agg(F.sum("n").alias("followed"), F.sum(kept).alias("all_kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("seen"))
+        # Without small counts nothing is freed: then one more word is assumed to have been unseen.
+        followed = F.when(F.col("all_kept") < F.col("followed"), F.col("followed")).otherwise(F.col("followed") + 1)
+        sums = sums.withColumn("of", followed)
+        weight, _ = stored_for_now(sums.select("context", "of", F.log10((1 - F.col("all_kept") / F.col("of")) / (1 - F.col("seen"))).alias("weight")))
+        longer = joined.join(weight.hint("shuffle_hash"), "context").select(_key(order).alias("key"), "n", F.log10(kept / F.col("of")).alias("logp"), "weight", "lower")
+        longer = longer.withColumn("value", F.col("logp") - F.col("weight") - F.col("lower"))
+        grams.append(stored_for_now(longer.select(*keep))[0])
+        weights.append(weight)
+        forget_joined()
+    return reduce(DataFrame.union, grams), reduce(DataFrame.union, weights)
+
+
+def _most_frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, values and bases of all n-grams above a count, chosen so that they are FREQUENT at most."""
+    level = F.ceil(F.log2("n") * 16)
+    least, size = None, 0
+    for at, grams in sorted(values.groupBy(level.alias("level")).count().collect(), reverse=True):
+        size += grams
+        if size > FREQUENT:
+            break
+        least = at
+    chosen = values.where(level >= least if least is not None else F.lit(False))
+    table = chosen.select("key", "value", F.coalesce("base", F.lit(0)).alias("base")).toArrow()
+    keys, value, base = (table.column(c).to_numpy() for c in ("key", "value", "base"))
+    return keys.view(np.uint64), value, base
 
 
 def train(docs: DataFrame, order: int = ORDER) -> Model:
     """Count all n-grams of up to `order` words of all texts. A NULL text is an empty one."""
-    single = stored(_counts(docs, 1).select(F.col("shorter").alias("key"), "n"))
+    single, _ = stored_for_now(_counts(docs, 1).select(F.col("shorter").alias("key"), "n"))
     tokens, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     share = lambda n: F.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
     logp = share(F.col("n"))
-    table = single.select("key", logp.alias("logp"), logp.alias("value"), logp.alias("base"))
-    grams, weights, values = {}, {}, []
+    table = single.select("key", "n", logp.alias("logp"), logp.alias("value"), logp.alias("base"))
+    whole = [F.col("key"), F.col("n"), _whole(F.col("value")).alias("value")]
+    values = []
     for n in range(2, order + 1):
-        longer, weights[n] = _extend(stored(_counts(docs, n)), n, table)
-        grams[n] = longer
+        last = n == order
+        longer, weights = _extend(docs, n, table.select("key", "logp"), whole if last else [F.col(c) for c in ("key", "n", "logp", "value")])
         # A known n-gram is also the context of what follows it.
-        context = weights[n].select(F.col("context").alias("key"), "weight")
-        values.append(table.join(context, "key", "left").select("key", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value"), "base"))
-        table = longer.select("key", "logp", "value", F.lit(None).cast("double").alias("base"))
-    values.append(table.select("key", "value", "base"))
-    whole = lambda c: F.round(F.col(c) / UNIT).cast("long").alias(c)
-    every = values[0]
-    for more in values[1:]:
-        every = every.union(more)
+        context = weights.select(F.col("context").alias("key"), "weight")
+        shorter = table.join(context, "key", "left").withColumn("value", F.col("value") + F.coalesce("weight", F.lit(0.0)))
+        values.append(stored_for_now(shorter.select(*whole, _whole(F.col("base")).alias("base")))[0])
+        table = longer.withColumn("base", F.lit(None).cast("int" if last else "double"))
+    if order == 1:
+        table = table.select(*whole, _whole(F.col("base")).alias("base"))
+    every = reduce(DataFrame.union, [*values, table])
     unknown = float(np.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
-    return Model(order, int(tokens), int(distinct), unknown, stored(every.select("key", whole("value"), whole("base"))), grams, weights)
+    return Model(order, int(tokens), int(distinct), unknown, every, _most_frequent(every))
+
+
+def _asked(docs: DataFrame, model: Model, part: int) -> DataFrame:
+    """id, key: every occurrence of an n-gram of one part that isn't among the most frequent."""
+    order, frequent = model.order, model.frequent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Frequent(*frequent)
+        for batch, content in slices(batches, "text"):
+            ids = batch.column("id").to_numpy()
+            for _, text, keys, _, _ in _ngrams(content, order):
+                some = np.flatnonzero(keys & np.uint64(PARTS - 1) == np.uint64(part))
+                some = some[~table.find(keys[some])[1]]
+                yield pa.record_batch({"id": ids[text[some]], "key": keys[some].view(np.int64)})
+
+    return docs.select("id", "text").mapInArrow(run, "id long, key long")
 
 
-def _asked(docs: DataFrame, order: int) -> DataFrame:
-    """row, doc_id, key, n, single: how often each n-gram occurs in each text, `row` numbering the texts."""
+def _at_hand(docs: DataFrame, model: Model) -> DataFrame:
+    """id, doc_id, n_tokens of every text; known, base and value add up what its most frequent n-grams give."""
+    order, frequent = model.order, model.frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        table = Frequent(*frequent)
         for batch, content in slices(batches, "text"):
-            ids = batch.column("doc_id")
+            known, base, value = np.zeros((3, len(content)), np.int64)
             for n, text, keys, _, _ in _ngrams(content, order):
-                pairs = np.empty(len(keys), dtype=[("text", np.int64), ("key", np.uint64)])
-                pairs["text"], pairs["key"] = text, keys
-                pairs, times = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs["text"] + row), ids.take(pa.array(pairs["text"])), pa.array(pairs["key"].view(np.int64)), pa.array(times.astype(np.int32)), pa.array(np.full(len(times), n == 1))],
-                    ["row", "doc_id", "key", "n", "single"])
-            row += len(content)
+                first = np.searchsorted(text, np.arange(len(content) + 1))
+                at, there = table.find(keys)
+                add = lambda x: totals(np.where(there, x, 0), first[:-1], first[1:])
+                value += add(table.value[at])
+                if n == 1:
+                    n_tokens = np.diff(first)
+                    known, base = add(1), add(table.base[at])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("doc_id"), *map(pa.array, (n_tokens, known, base, value))], ["id", "doc_id", "n_tokens", "known", "base", "value"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, n int, single boolean")
+    return docs.select("id", "doc_id", "text").mapInArrow(run, f"id long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base long, value long")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -202,15 +280,20 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens, c being a token's training count, N all
     training tokens and V the distinct ones; `n_known` counts tokens with c > 0.
     """
-    found = _asked(docs, model.order).join(model.values, "key", "left")
-    unknown = F.lit(round(model.unknown / UNIT)).cast("long")
-    single = F.when(F.col("single"), F.col("n")).otherwise(0).cast("long")
-    value = F.coalesce("value", F.when(F.col("single"), unknown).otherwise(0))
-    total = lambda c: F.sum(c).cast("long")
-    sums = found.groupBy("row", "doc_id").agg(
-        total(single).alias("n_tokens"), total(F.when(F.col("base").isNotNull(), single).otherwise(0)).alias("n_known"),
-        (total(single * F.coalesce("base", unknown)) * UNIT).alias("base_score"), (total(F.col("n") * value) * UNIT).alias("score"))
-    return sums.drop("row")
+    # Rows are told apart by what they hold, as they may come in another order for the next part.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("id"))
+    found = []
+    for part in range(PARTS):
+        values = model.values.where(F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part)
+        sums = _asked(docs, model, part).join(values.hint("shuffle_hash"), "key").groupBy("id").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
+        found.append(stored_for_now(sums)[0])
+    joined = reduce(DataFrame.union, found).groupBy("id").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "value")))
+    rows = _at_hand(docs, model).withColumn("copies", F.count("*").over(W.partitionBy("id"))).join(joined, "id", "left")
+    # Equal rows have added to the same sums, each the same.
+    total = lambda c: F.col(c) + F.coalesce(F.expr(f"more_{c} div copies"), F.lit(0))
+    rows = rows.select("doc_id", "n_tokens", total("known").alias("n_known"), total("base").alias("base"), total("value").alias("value"))
+    unknown = (F.col("n_tokens") - F.col("n_known")) * F.lit(round(model.unknown / UNIT)).cast("long")
+    return rows.select("doc_id", "n_tokens", "n_known", ((F.col("base") + unknown) * UNIT).alias("base_score"), ((F.col("value") + unknown) * UNIT).alias("score"))
 
 
 def score_held_out(docs: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from shoplake.llm import katz
+from shoplake.session import shared_dir
 
 START = None  # an end stands before and behind each text
 
@@ -58,8 +60,10 @@ class Plain:
         return sum(math.log10(self.chance(row[at], tuple(row[max(0, at - self.order + 1) : at]))) for at in range(1, len(row)))
 
 
+@pytest.mark.parametrize("frequent", [40, katz.FREQUENT])
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_the_recursion(spark, order):
+def test_scores_match_the_recursion(spark, monkeypatch, order, frequent):
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
     training, others = made_up_texts(1, 60), [*made_up_texts(2, 30), "w1 never-seen w2", "never-seen"]
     plain = Plain(training, order)
     for history in [(START,), ("w1",), ("w0", "w0")][:order]:
@@ -81,3 +85,13 @@ def test_repeated_ids_and_empty_tables(spark):
     got = sorted((r["doc_id"] or 0, r["n_tokens"]) for r in katz.score_held_out(rows).collect())
     assert got == [(0, 2), (1, 2), (1, 3), (1, 3)]
     assert katz.score_held_out(rows.limit(0)).collect() == []
+
+
+def test_training_leaves_each_pair_on_disk_once(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("rows-*"))
+    texts = made_up_texts(3, 100)
+    katz.train(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    pairs = len(Plain(texts, 2).counts[2])
+    left = sum(spark.read.parquet(str(path)).count() for path in set(folder.glob("rows-*")) - before)
+    assert pairs <= left < 2 * pairs
