@@ -14,13 +14,14 @@ groupings and joins over all n-grams of all words.
 
 Most n-grams are rare, so there are nearly as many as words in the corpus. To shuffle them all at once
 would take many times the space of the texts. So the texts are read once for each of a few parts of
-the n-grams, and what one part took on disk is freed before the next. The values of the most frequent
-n-grams, a bounded number, are at hand in every task; only the others are joined.
+the n-grams, and what one part took on disk is freed before the next. What is known of the most frequent
+n-grams, a bounded number, is at hand in every task, in training as in scoring. As most words of a text are
+frequent ones, few rows are left to shuffle for a join, and none of them has a key that many others share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,15 +40,18 @@ ORDER = 2
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 END = np.uint64(0x2545F4914F6CDD1D)
+#: Bytes of text that are worked on at once, few enough for a processor's cache.
+PIECE = 1 << 19
 #: N-grams that a task counts before it hands them on.
 GATHER = 4_000_000
 #: Values are whole multiples of this, so that sums don't depend on their order.
 UNIT = 2.0**-26
-#: Parts of the n-grams that are counted and looked up one after the other; a power of 2.
-PARTS = 4
+#: Parts of the n-grams that are counted, and that are looked up, one after the other.
+COUNTED_PARTS = 2
+ASKED_PARTS = 3
 #: N-grams whose values every task has at hand, at most, and places in its table of them.
-FREQUENT = 1 << 18
-PLACES = 1 << 21
+FREQUENT = 1 << 19
+PLACES = 1 << 22
 
 
 class Frequent:
@@ -56,9 +60,10 @@ class Frequent:
     def __init__(self, keys: np.ndarray, value: np.ndarray, base: np.ndarray):
         at = (keys & np.uint64(PLACES - 1)).astype(np.int64)
         self.keys = ~np.arange(PLACES, dtype=np.uint64)  # no key has these low bits at this place
-        self.value, self.base = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
-        at, first = np.unique(at, return_index=True)
-        self.keys[at], self.value[at], self.base[at] = keys[first], value[first], base[first]
+        self.value, self.base = np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
+        self.keys[at] = keys
+        kept = self.keys[at] == keys
+        self.value[at[kept]], self.base[at[kept]] = value[kept], base[kept]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each key, and whether the key is there."""
@@ -112,6 +117,11 @@ def _ngrams(batch: Texts, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         keys = longer
 
 
+def _in_part(keys: np.ndarray, part: int, parts: int) -> np.ndarray:
+    """Whether each key is in a part; in SQL, pmod(key, parts) = part."""
+    return keys.view(np.int64) % parts == part
+
+
 def _key(order: int) -> Column:
     """The key of an n-gram from its context and its shorter n-gram, as in `_ngrams`."""
     turn = _rotation(order)
@@ -125,26 +135,23 @@ def _counts(docs: DataFrame, order: int, part: int = 0, parts: int = 1) -> DataF
     Only the n-grams of one of `parts` parts are counted; those with the same context are in the same part.
     """
 
-    def count(pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, context, shorter = (np.concatenate(x) for x in zip(*pieces))
-        by = np.argsort(keys)
-        keys = keys[by]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        at = by[first]
-        return pa.record_batch({"context": context[at].view(np.int64), "shorter": shorter[at].view(np.int64), "n": np.diff(first, append=len(keys))})
+    def count(pieces: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        context, shorter = (np.concatenate(x).view(np.int64) for x in zip(*pieces))
+        grams = pa.table({"context": context, "shorter": shorter}).group_by(["context", "shorter"], use_threads=False)
+        yield from grams.aggregate([([], "count_all")]).rename_columns(["context", "shorter", "n"]).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, size = [], 0
-        for _, batch in slices(batches, "text"):
+        for _, batch in slices(batches, "text", PIECE):
             *_, (n, _, keys, context, shorter) = _ngrams(batch, order)
-            some = context & np.uint64(parts - 1) == np.uint64(part)
-            pieces.append((keys[some], context[some], (keys if n == 1 else shorter)[some]))
+            some = _in_part(context, part, parts)
+            pieces.append((context[some], (keys if n == 1 else shorter)[some]))
             size += len(pieces[-1][0])
             if size > GATHER:
-                yield count(pieces)
+                yield from count(pieces)
                 pieces, size = [], 0
         if pieces:
-            yield count(pieces)
+            yield from count(pieces)
 
     rows = docs.select("text").mapInArrow(run, "context long, shorter long, n long")
     return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
@@ -166,47 +173,65 @@ def discounts(having: dict[int, int]) -> list[float]:
 
 
 def _whole(column: Column) -> Column:
-    return F.round(column / UNIT).cast("int")
+    return F.rint(column / UNIT).cast("int")
+
+
+def _least_frequent(grams: DataFrame) -> int:
+    """The least count for which FREQUENT n-grams at most occur as often; twice or more in any case."""
+    level = F.floor(F.log2("n") * 16)
+    least, size = 1 << 62, 0
+    levels = grams.where(F.col("n") > 1).groupBy(level.alias("level")).agg(F.count("*"), F.min("n")).collect()
+    for _, more, n in sorted(levels, reverse=True):
+        size += more
+        if size > FREQUENT:
+            break
+        least = n
+    return least
+
 
+def _attach(rows: DataFrame, table: DataFrame, on: str, frequent: Column) -> tuple[DataFrame, DataFrame]:
+    """`rows` joined with `table` on the column `on`: those that meet its few `frequent` rows, and the others.
+
+    Only the others are shuffled.
+    """
+    few = F.broadcast(table.where(frequent))
+    return rows.join(few, on), rows.join(few, on, "left_anti").join(table.where(~frequent).hint("shuffle_hash"), on)
 
-def _extend(docs: DataFrame, order: int, shorter: DataFrame, keep: list[Column]) -> tuple[DataFrame, DataFrame]:
-    """The columns `keep` of the n-grams of `order` words, and the weights of their contexts.
 
-    `shorter` has key and logp of the n-grams that are one word shorter; `keep` may use key, n, logp and
-    value. What very frequent words and contexts are joined with is stored first, so that Spark can
-    split them.
+def _extend(docs: DataFrame, order: int, shorter: DataFrame, keep: list[Column]) -> tuple[DataFrame, DataFrame, list[Callable[[], None]]]:
+    """The columns `keep` of the n-grams of `order` words, the weights of their contexts, and what forgets the weights.
+
+    `shorter` has key, n and logp of the n-grams that are one word shorter; `keep` may use key, n, logp and value.
     """
-    counted = [stored_for_now(_counts(docs, order, part, PARTS)) for part in range(PARTS)]
+    counted = [stored_for_now(_counts(docs, order, part, COUNTED_PARTS)) for part in range(COUNTED_PARTS)]
     few = reduce(DataFrame.union, [counts for counts, _ in counted]).where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("grams")).collect()
     factors = F.lit(discounts({r["n"]: r["grams"] for r in few}))
     kept = F.col("n") * F.when(F.col("n") > RELIABLE, 1.0).otherwise(F.get(factors, F.least("n", F.lit(RELIABLE)).cast("int")))
+    least = _least_frequent(shorter)
+    lower = shorter.select(F.col("key").alias("shorter"), F.col("n").alias("of_shorter"), F.col("logp").alias("lower"))
     grams, weights = [], []
     for counts, forget_counts in counted:
-        joined, forget_joined = stored_for_now(counts.join(shorter.select(F.col("key").alias("shorter"), F.col("logp").alias("lower")).hint("shuffle_hash"), "shorter"))
-        forget_counts()
+        near, far = _attach(counts, lower, "shorter", F.col("of_shorter") >= least)
+        far, forget_far = stored_for_now(far.select("context", "shorter", "n", "lower"))
+        joined = near.select(*far.columns).union(far)
         sums = joined.groupBy("context").agg(F.sum("n").alias("followed"), F.sum(kept).alias("all_kept"), F.sum(F.pow(F.lit(10.0), "lower")).alias("seen"))
         # Without small counts nothing is freed: then one more word is assumed to have been unseen.
         followed = F.when(F.col("all_kept") < F.col("followed"), F.col("followed")).otherwise(F.col("followed") + 1)
         sums = sums.withColumn("of", followed)
-        weight, _ = stored_for_now(sums.select("context", "of", F.log10((1 - F.col("all_kept") / F.col("of")) / (1 - F.col("seen"))).alias("weight")))
-        longer = joined.join(weight.hint("shuffle_hash"), "context").select(_key(order).alias("key"), "n", F.log10(kept / F.col("of")).alias("logp"), "weight", "lower")
+        weights.append(stored_for_now(sums.select("context", "of", F.log10((1 - F.col("all_kept") / F.col("of")) / (1 - F.col("seen"))).alias("weight"))))
+        # A context is followed as often as it occurs, at most, so no more contexts than n-grams are frequent.
+        near, far = _attach(joined, weights[-1][0], "context", F.col("of") > least)
+        longer = near.union(far).select(_key(order).alias("key"), "n", F.log10(kept / F.col("of")).alias("logp"), "weight", "lower")
         longer = longer.withColumn("value", F.col("logp") - F.col("weight") - F.col("lower"))
-        grams.append(stored_for_now(longer.select(*keep))[0])
-        weights.append(weight)
-        forget_joined()
-    return reduce(DataFrame.union, grams), reduce(DataFrame.union, weights)
+        grams.append(stored_for_now(longer.select(*keep)))
+        forget_counts()
+        forget_far()
+    return reduce(DataFrame.union, [rows for rows, _ in grams]), reduce(DataFrame.union, [rows for rows, _ in weights]), [forget for _, forget in weights]
 
 
 def _most_frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, values and bases of all n-grams above a count, chosen so that they are FREQUENT at most."""
-    level = F.ceil(F.log2("n") * 16)
-    least, size = None, 0
-    for at, grams in sorted(values.groupBy(level.alias("level")).count().collect(), reverse=True):
-        size += grams
-        if size > FREQUENT:
-            break
-        least = at
-    chosen = values.where(level >= least if least is not None else F.lit(False))
+    """Keys, values and bases of the most frequent n-grams, FREQUENT at most."""
+    chosen = values.where(F.col("n") >= _least_frequent(values))
     table = chosen.select("key", "value", F.coalesce("base", F.lit(0)).alias("base")).toArrow()
     keys, value, base = (table.column(c).to_numpy() for c in ("key", "value", "base"))
     return keys.view(np.uint64), value, base
@@ -223,12 +248,14 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     values = []
     for n in range(2, order + 1):
         last = n == order
-        longer, weights = _extend(docs, n, table.select("key", "logp"), whole if last else [F.col(c) for c in ("key", "n", "logp", "value")])
+        longer, weights, forget = _extend(docs, n, table.select("key", "n", "logp"), whole if last else [F.col(c) for c in ("key", "n", "logp", "value")])
         # A known n-gram is also the context of what follows it.
         context = weights.select(F.col("context").alias("key"), "weight")
         shorter = table.join(context, "key", "left").withColumn("value", F.col("value") + F.coalesce("weight", F.lit(0.0)))
         values.append(stored_for_now(shorter.select(*whole, _whole(F.col("base")).alias("base")))[0])
         table = longer.withColumn("base", F.lit(None).cast("int" if last else "double"))
+        for each in forget:
+            each()
     if order == 1:
         table = table.select(*whole, _whole(F.col("base")).alias("base"))
     every = reduce(DataFrame.union, [*values, table])
@@ -242,10 +269,10 @@ def _asked(docs: DataFrame, model: Model, part: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Frequent(*frequent)
-        for batch, content in slices(batches, "text"):
+        for batch, content in slices(batches, "text", PIECE):
             ids = batch.column("id").to_numpy()
             for _, text, keys, _, _ in _ngrams(content, order):
-                some = np.flatnonzero(keys & np.uint64(PARTS - 1) == np.uint64(part))
+                some = np.flatnonzero(_in_part(keys, part, ASKED_PARTS))
                 some = some[~table.find(keys[some])[1]]
                 yield pa.record_batch({"id": ids[text[some]], "key": keys[some].view(np.int64)})
 
@@ -258,7 +285,7 @@ def _at_hand(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Frequent(*frequent)
-        for batch, content in slices(batches, "text"):
+        for batch, content in slices(batches, "text", PIECE):
             known, base, value = np.zeros((3, len(content)), np.int64)
             for n, text, keys, _, _ in _ngrams(content, order):
                 first = np.searchsorted(text, np.arange(len(content) + 1))
@@ -283,8 +310,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     # Rows are told apart by what they hold, as they may come in another order for the next part.
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("id"))
     found = []
-    for part in range(PARTS):
-        values = model.values.where(F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part)
+    for part in range(ASKED_PARTS):
+        values = model.values.where(F.pmod("key", F.lit(ASKED_PARTS)) == part)
         sums = _asked(docs, model, part).join(values.hint("shuffle_hash"), "key").groupBy("id").agg(F.count("base").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
         found.append(stored_for_now(sums)[0])
     joined = reduce(DataFrame.union, found).groupBy("id").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "value")))

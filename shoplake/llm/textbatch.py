@@ -62,15 +62,15 @@ def texts(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """The batches cut so that no piece holds much more than SLICE_BYTES of `column`."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int | None = None) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The batches cut so that no piece holds much more than `size` bytes of `column`, SLICE_BYTES by default."""
     for batch in batches:
         if not batch.num_rows:
             continue
         whole = texts(batch.column(column))
         begin = 0
         while begin < len(whole):
-            limit = whole.offsets[begin] + SLICE_BYTES
+            limit = whole.offsets[begin] + (size or SLICE_BYTES)
             end = max(begin + 1, int(np.searchsorted(whole.offsets, limit, side="right")) - 1)
             low, high = whole.offsets[begin], whole.offsets[end]
             yield batch.slice(begin, end - begin), Texts(whole.data[low:high], whole.offsets[begin : end + 1] - low)
@@ -109,11 +109,16 @@ def range_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mix((prefix[end] - prefix[start]) * powers(BASE_INVERSE, len(prefix))[start])
 
 
+def _mapped(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """table[data] for bytes, several times as fast."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), dtype=table.dtype)
+
+
 def words(batch: Texts, lower: bool = True) -> Words:
     """The words of every text, A-Z in lower case if asked for."""
-    data = LOWER[batch.data] if lower else batch.data
+    data = _mapped(batch.data, LOWER) if lower else batch.data
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = _mapped(data, ~SPACE)
     change = inside[1:] != inside[:-1]
     change[batch.offsets] |= inside[1:][batch.offsets] | inside[:-1][batch.offsets]
     # A word may touch the next text's first word: there one ends and another begins.

@@ -95,3 +95,17 @@ def test_training_leaves_each_pair_on_disk_once(spark):
     pairs = len(Plain(texts, 2).counts[2])
     left = sum(spark.read.parquet(str(path)).count() for path in set(folder.glob("rows-*")) - before)
     assert pairs <= left < 2 * pairs
+
+
+def test_texts_are_read_seven_times_at_most(spark):
+    texts, read = made_up_texts(4, 50), spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    docs = rows.mapInArrow(watched, rows.schema)
+    assert len(katz.score(docs, katz.train(docs)).collect()) == len(texts)
+    assert read.value <= 7 * len(texts)
